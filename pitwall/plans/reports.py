@@ -292,3 +292,172 @@ def kpi_tiles(kpis: DataFrame) -> DataFrame:
     return kpis.select(*[
         F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in kpis.columns
     ])
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their names,
+# used by the tests to check the reports with their default parameters.
+def _with_models() -> str:
+    from pitwall.plans.models import BASE_TABLES_SQL
+
+    return BASE_TABLES_SQL
+
+
+_REPORT_BASE_SQL = _with_models() + """,
+bounds AS (
+    SELECT min(season_year) AS min_year, max(season_year) AS max_year
+    FROM mart_driver_constructor_performance WHERE season_year < year(current_date)
+),
+rng AS (SELECT greatest(min_year, max_year - 10) AS start_year, max_year AS end_year FROM bounds),
+in_range AS (
+    SELECT m.* FROM mart_driver_constructor_performance m, rng
+    WHERE m.season_year BETWEEN rng.start_year AND rng.end_year
+),
+featured_race AS (SELECT min(race_id) AS race_id FROM races WHERE year = 2023),
+featured_circuit AS (
+    SELECT circuit_name FROM dim_race WHERE race_id = (SELECT race_id FROM featured_race)
+),
+detail AS (
+    SELECT d.driver_full_name, c.name AS constructor_name, f.grid,
+           f.position_order AS finish_position, f.points, f.finish_position_delta,
+           p.pit_stop_count, p.total_pit_stop_ms, s.status AS status_description,
+           f.driver_id
+    FROM fact f
+    JOIN dim_driver d ON d.driver_id = f.driver_id
+    JOIN constructors c ON c.constructor_id = f.constructor_id
+    JOIN race_status s ON s.status_id = f.status_id
+    LEFT JOIN mart_pitstop_impact p ON p.race_id = f.race_id AND p.driver_id = f.driver_id
+    WHERE f.race_id = (SELECT race_id FROM featured_race)
+),
+winners AS (
+    SELECT f.season_year, r.race_name, r.circuit_name, d.driver_full_name AS winner_driver,
+           c.name AS winner_constructor, f.points AS winner_points, r.race_round, r.race_id
+    FROM fact f
+    JOIN dim_race r ON r.race_id = f.race_id
+    JOIN dim_driver d ON d.driver_id = f.driver_id
+    JOIN constructors c ON c.constructor_id = f.constructor_id, rng
+    WHERE f.position_order = 1 AND f.season_year BETWEEN rng.start_year AND rng.end_year
+      AND r.circuit_name = (SELECT circuit_name FROM featured_circuit)
+),
+kpis AS (
+    SELECT CAST(sum(total_points) AS DECIMAL(28,2)) AS total_points,
+           CAST(sum(wins) AS BIGINT) AS total_wins, CAST(sum(podiums) AS BIGINT) AS total_podiums,
+           count(DISTINCT driver_id) AS distinct_drivers,
+           count(DISTINCT constructor_id) AS distinct_constructors
+    FROM in_range
+)
+"""
+
+YEAR_BOUNDS_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT CAST(min_year AS INTEGER) AS min_year, CAST(max_year AS INTEGER) AS max_year FROM bounds"""
+
+DRIVER_OPTIONS_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT DISTINCT driver_full_name FROM in_range ORDER BY driver_full_name"""
+
+CONSTRUCTOR_OPTIONS_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT DISTINCT constructor_name FROM in_range ORDER BY constructor_name"""
+
+CIRCUIT_OPTIONS_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT DISTINCT circuit_name FROM dim_race
+WHERE race_id IN (SELECT p.race_id FROM mart_pitstop_impact p, rng
+                  WHERE p.season_year BETWEEN rng.start_year AND rng.end_year)
+ORDER BY circuit_name NULLS LAST"""
+
+DRIVER_POINTS_TREND_SQL = f"""WITH {_REPORT_BASE_SQL},
+names AS (SELECT DISTINCT driver_full_name FROM in_range ORDER BY driver_full_name LIMIT 5)
+SELECT season_year, driver_full_name, CAST(sum(total_points) AS DECIMAL(28,2)) AS total_points
+FROM in_range WHERE driver_full_name IN (SELECT driver_full_name FROM names)
+GROUP BY season_year, driver_full_name
+ORDER BY season_year, total_points DESC, driver_full_name"""
+
+CONSTRUCTOR_COMPARISON_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT constructor_name, CAST(sum(total_points) AS DECIMAL(28,2)) AS total_points,
+       CAST(sum(wins) AS BIGINT) AS wins
+FROM mart_driver_constructor_performance
+WHERE season_year = (SELECT end_year FROM rng)
+GROUP BY constructor_name
+ORDER BY total_points DESC, wins DESC, constructor_name LIMIT 50"""
+
+PITSTOP_SCATTER_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT p.season_year, r.race_name, r.circuit_name, d.driver_full_name,
+       c.name AS constructor_name, p.pit_stop_count, p.total_pit_stop_ms,
+       p.adjusted_finish_gain, p.points
+FROM mart_pitstop_impact p
+JOIN dim_race r ON r.race_id = p.race_id
+JOIN dim_driver d ON d.driver_id = p.driver_id
+JOIN constructors c ON c.constructor_id = p.constructor_id, rng
+WHERE p.season_year BETWEEN rng.start_year AND rng.end_year
+  AND p.adjusted_finish_gain IS NOT NULL AND p.total_pit_stop_ms IS NOT NULL
+ORDER BY p.season_year DESC, p.adjusted_finish_gain DESC, p.race_id, p.driver_id
+LIMIT 5000"""
+
+SUMMARY_KPIS_SQL = f"""WITH {_REPORT_BASE_SQL} SELECT * FROM kpis"""
+
+OVERPERFORMER_LEADERBOARD_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT d.driver_full_name, count(*) AS races_with_quali_data,
+       avg(q.qualify_to_finish_delta) AS avg_finish_gain,
+       count(*) FILTER (WHERE q.qualify_to_finish_delta > 0) AS gain_races
+FROM mart_quali_vs_finish q
+JOIN dim_driver d ON d.driver_id = q.driver_id
+JOIN dim_race r ON r.race_id = q.race_id
+JOIN constructors c ON c.constructor_id = q.constructor_id, rng
+WHERE q.season_year BETWEEN rng.start_year AND rng.end_year
+GROUP BY d.driver_full_name
+HAVING count(*) >= 8
+ORDER BY avg_finish_gain DESC, gain_races DESC, d.driver_full_name
+LIMIT 12"""
+
+RACE_OPTIONS_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT race_id, race_name || ' - ' || circuit_name AS race_label
+FROM dim_race WHERE season_year = (SELECT end_year FROM rng)
+ORDER BY race_round, race_id"""
+
+RACE_DETAIL_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT * EXCLUDE (driver_id) FROM detail
+ORDER BY finish_position ASC NULLS LAST, points DESC, driver_id"""
+
+_CHAMPIONSHIP_SQL = """
+SELECT CAST(dense_rank() OVER (ORDER BY total_points DESC, wins DESC) AS INTEGER) AS standing_position,
+       {name}, total_points, wins, podiums
+FROM (SELECT {key}, any_value({name}) AS {name},
+             CAST(sum(total_points) AS DECIMAL(28,2)) AS total_points,
+             CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(podiums) AS BIGINT) AS podiums
+      FROM mart_driver_constructor_performance
+      WHERE season_year = (SELECT end_year FROM rng)
+      GROUP BY {key})
+ORDER BY standing_position, {name}, {key}
+LIMIT 50"""
+
+DRIVER_CHAMPIONSHIP_SQL = f"WITH {_REPORT_BASE_SQL}" + _CHAMPIONSHIP_SQL.format(
+    name="driver_full_name", key="driver_id")
+
+CONSTRUCTOR_CHAMPIONSHIP_SQL = f"WITH {_REPORT_BASE_SQL}" + _CHAMPIONSHIP_SQL.format(
+    name="constructor_name", key="constructor_id")
+
+TEAM_POINTS_TREND_SQL = f"""WITH {_REPORT_BASE_SQL},
+names AS (SELECT DISTINCT constructor_name FROM in_range ORDER BY constructor_name LIMIT 5)
+SELECT season_year, constructor_name, CAST(sum(total_points) AS DECIMAL(28,2)) AS total_points,
+       CAST(sum(wins) AS BIGINT) AS wins
+FROM in_range WHERE constructor_name IN (SELECT constructor_name FROM names)
+GROUP BY season_year, constructor_name
+ORDER BY season_year, total_points DESC, constructor_name"""
+
+CIRCUIT_WINNERS_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT season_year, race_name, circuit_name, winner_driver, winner_constructor, winner_points
+FROM winners ORDER BY season_year DESC, race_round, race_id"""
+
+CIRCUIT_DOMINANCE_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT winner_constructor, count(*) AS wins FROM winners
+GROUP BY winner_constructor ORDER BY wins DESC, winner_constructor"""
+
+GRID_FINISH_SLOPE_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT driver_full_name, 'Grid' AS stage, grid AS position FROM detail
+WHERE grid IS NOT NULL AND finish_position IS NOT NULL AND finish_position <= 20
+UNION ALL
+SELECT driver_full_name, 'Finish' AS stage, finish_position AS position FROM detail
+WHERE grid IS NOT NULL AND finish_position IS NOT NULL AND finish_position <= 20"""
+
+KPI_TILES_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT CAST(trunc(coalesce(total_points, 0)) AS BIGINT) AS total_points,
+       coalesce(total_wins, 0) AS total_wins, coalesce(total_podiums, 0) AS total_podiums,
+       distinct_drivers, distinct_constructors
+FROM kpis"""
