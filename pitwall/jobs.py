@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import first_per_key, one_per_key
-from pitwall.plans import analyses, models, reports
+from pitwall.plans import analyses, approx, laps, models, reports, standings
 from pitwall.sources.raw import RaceTables
 
 # The season whose first race picks the race and circuit of single-race reports.
@@ -298,3 +298,67 @@ def grid_finish_slope(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.kpi_tiles(summary_kpis(spark, folder))
+
+
+# Lap timing ----------------------------------------------------------------------
+
+def stint_summary(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return laps.stint_summary(b.lap_times, b.raw("pit_stops"))
+
+
+def fastest_lap_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return laps.fastest_lap_reconciliation(b.results, b.lap_times)
+
+
+def position_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.position_changes(Base(spark, folder).lap_times)
+
+
+def gap_to_leader(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.gap_to_leader(Base(spark, folder).lap_times)
+
+
+def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return laps.circuit_lap_records(b.lap_times, b.races)
+
+
+# Championships and careers -------------------------------------------------------
+
+def standings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return standings.standings_reconciliation(b.driver_standings, b.fact, b.raw("sprint_results"),
+                                              b.races)
+
+
+def season_points_with_sprints(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return standings.season_points_with_sprints(b.fact, b.raw("sprint_results"), b.races)
+
+
+def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return standings.driver_career_summary(b.fact, b.stg_qualifying, b.drivers)
+
+
+def teammate_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return standings.teammate_head_to_head(Base(spark, folder).fact)
+
+
+# Approximate aggregates -----------------------------------------------------------
+
+def approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return approx.lap_time_quantiles(b.lap_times, b.races)
+
+
+def approx_pit_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return approx.pit_duration_quantiles(b.pit_stops, b.races)
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return approx.distinct_entrants_per_season(b.raw("results"), b.races)
