@@ -64,7 +64,7 @@ def decimal_violation(c: Column, precision: int, scale: int) -> Column:
 
 def coerce_date(c: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Date in the given format; an impossible date becomes null."""
-    return F.try_to_date(c, F.lit(fmt))
+    return F.try_to_date(c, fmt)
 
 
 def valid_time_of_day(c: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import first_per_key, one_per_key
-from pitwall.plans import analyses, approx, laps, models, reports, standings
+from pitwall.plans import analyses, approx, laps, models, reports, standings, warehouse
 from pitwall.sources.raw import RaceTables
 
 # The season whose first race picks the race and circuit of single-race reports.
@@ -362,3 +362,63 @@ def approx_pit_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame
 def approx_distinct_drivers_per_season(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
     return approx.distinct_entrants_per_season(b.raw("results"), b.races)
+
+
+# Warehouse ------------------------------------------------------------------------
+
+def _reduced_base(b: Base) -> dict[str, DataFrame]:
+    return {
+        "seasons": b.seasons, "circuits": b.circuits, "drivers": b.drivers,
+        "constructors": b.constructors, "status": b.status, "races": b.races,
+        "results": b.results, "qualifying": b.qualifying, "pit_stops": b.pit_stops,
+    }
+
+
+def build_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Build and test every model from the raw tables of ``folder``; the warehouse is
+    written to ``location`` (a new folder under the checkpoint directory by default)."""
+    location = location or warehouse.work_dir(spark, "warehouse")
+    return warehouse.build_warehouse(spark, _reduced_base(Base(spark, folder)), location)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 41 data tests: base-table keys as delivered, models from reduced tables."""
+    b = Base(spark, folder)
+    delivered = {"seasons": b.seasons, "circuits": b.circuits, "drivers": b.drivers,
+                 "constructors": b.constructors, "status": b.status, "races": b.races,
+                 "results": b.raw("results")}
+    return warehouse.quality_report(delivered, warehouse.built_models(_reduced_base(b)))
+
+
+def cluster_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Lay out results, qualifying and pit stops bucketed on (race_id, driver_id) and
+    return the pit-strategy join computed over those copies."""
+    b = Base(spark, folder)
+    location = location or warehouse.work_dir(spark, "clustered")
+    return warehouse.cluster_tables(spark, b.results, b.qualifying, b.pit_stops, b.races, location)
+
+
+# Wins per driver in one season, with the season bound as a named parameter.
+SEASON_WINS_SQL = """
+SELECT f.season_year, d.driver_full_name, count(*) AS wins
+FROM fact_race_results f JOIN dim_driver d ON d.driver_id = f.driver_id
+WHERE f.season_year = :season AND f.position_order = 1
+GROUP BY f.season_year, d.driver_full_name
+"""
+
+
+def sql_query(spark: SparkSession, folder: str, sql: str = SEASON_WINS_SQL,
+              params: dict | None = None, schema: str = "marts") -> DataFrame:
+    """Run parameterised SQL over the raw tables (schema ``public``) and the models
+    (schema ``marts``), names resolving in ``schema`` first. The default query counts
+    wins per driver in the last season before today."""
+    b = Base(spark, folder)
+    models_ = warehouse.built_models(_reduced_base(b))
+    schemas = {
+        "public": {name: b.raw(name) for name in ("seasons", "circuits", "drivers", "constructors",
+                                                  "races", "results", "qualifying", "pit_stops")},
+        "marts": {n: df for n, df in models_.items() if not n.startswith("stg_")},
+    }
+    if params is None:
+        params = {"season": Dashboard(spark, folder).end}
+    return warehouse.sql_query(spark, sql, params, schemas, schema)
