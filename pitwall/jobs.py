@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import first_per_key, one_per_key
-from pitwall.plans import analyses, approx, laps, models, reports, standings, warehouse
+from pitwall.plans import (analyses, approx, laps, models, prediction, ratings, reports,
+                           standings, warehouse)
 from pitwall.sources.raw import RaceTables
 
 # The season whose first race picks the race and circuit of single-race reports.
@@ -422,3 +423,23 @@ def sql_query(spark: SparkSession, folder: str, sql: str = SEASON_WINS_SQL,
     if params is None:
         params = {"season": Dashboard(spark, folder).end}
     return warehouse.sql_query(spark, sql, params, schemas, schema)
+
+
+# Ratings and prediction -------------------------------------------------------------
+
+def driver_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return ratings.elo_ratings(b.fact, b.races)
+
+
+def finish_position_model(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return prediction.predict_finish(b.fact, b.stg_qualifying, b.races)
+
+
+def finish_position_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute error of the finish model and of the baseline on later seasons."""
+    b = Base(spark, folder)
+    fact = b.fact
+    return prediction.prediction_errors(
+        prediction.predict_finish(fact, b.stg_qualifying, b.races), fact)
