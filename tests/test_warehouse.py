@@ -55,20 +55,21 @@ def test_build_writes_every_model_and_partitions_by_season(spark, tmp_path):
 def test_clustered_join_needs_no_exchange_on_its_keys(spark, tmp_path):
     folder = data_dir("sf0.01")
     b = jobs.Base(spark, folder)
-    joined = W.cluster_tables(spark, b.results, b.qualifying, b.pit_stops, b.races,
-                              str(tmp_path), buckets=8)
-    assert_same(joined, duck(folder), analyses.PIT_STRATEGY_JOIN_SQL)
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
+        joined = W.cluster_tables(spark, b.results, b.qualifying, b.pit_stops, b.races,
+                                  str(tmp_path), buckets=8)
         plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert_same(joined, duck(folder), analyses.PIT_STRATEGY_JOIN_SQL)
     finally:
         for k, v in saved.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert all("driver_id" not in line for line in exchanges), exchanges
