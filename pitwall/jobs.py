@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.dedupe import first_per_key, one_per_key
 from pitwall.plans import (analyses, approx, laps, models, prediction, ratings, reports,
                            standings, warehouse)
-from pitwall.sources.raw import RaceTables
+from pitwall.sources.raw import FILE_ORDER, RaceTables
 
 # The season whose first race picks the race and circuit of single-race reports.
 FEATURED_SEASON = 2023
@@ -65,11 +65,24 @@ class Base:
 
     @property
     def results(self) -> DataFrame:
-        return first_per_key(self.tables.raw("results", with_order=True), ["result_id"])
+        return self.results_with()
+
+    def results_with(self, *columns: str) -> DataFrame:
+        """Results reduced to the first row per id, keeping only ``columns`` (all by
+        default). Naming the columns matters: the reduction packs the kept columns into
+        one value per row, which the optimizer cannot prune afterwards."""
+        raw = self.tables.raw("results", with_order=True)
+        if columns:
+            keep = ["result_id"] + [c for c in columns if c != "result_id"]
+            raw = raw.select(*keep, FILE_ORDER)
+        return first_per_key(raw, ["result_id"])
 
     @property
     def qualifying(self) -> DataFrame:
-        return one_per_key(self.raw("qualifying"), ["qualify_id"])
+        # Copies agree in every column, so (race, driver, qualify_id) is the same key
+        # as qualify_id; clustering on (race, driver) serves the joins that follow.
+        return one_per_key(self.raw("qualifying"), ["race_id", "driver_id", "qualify_id"],
+                           cluster_by=["race_id", "driver_id"])
 
     @property
     def sprint_results(self) -> DataFrame:
@@ -77,7 +90,8 @@ class Base:
 
     @property
     def pit_stops(self) -> DataFrame:
-        return one_per_key(self.raw("pit_stops"), ["race_id", "driver_id", "stop"])
+        return one_per_key(self.raw("pit_stops"), ["race_id", "driver_id", "stop"],
+                           cluster_by=["race_id", "driver_id"])
 
     @property
     def driver_standings(self) -> DataFrame:
@@ -118,12 +132,20 @@ class Base:
 
 
 class Dashboard(Base):
-    """Base tables plus the dashboard's default parameters, looked up once."""
+    """Base tables plus the dashboard's default parameters, looked up once.
+
+    The fact is cached: the default season range is looked up from it before the
+    report itself runs over it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: dt.date | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        return models.fact_race_results(self.results, self.races).cache()
+
     @cached_property
     def bounds(self) -> tuple[int, int]:
         row = reports.year_bounds(self.season_mart, self.as_of).first()
@@ -185,25 +207,31 @@ def mart_driver_constructor_performance(spark: SparkSession, folder: str) -> Dat
 
 # Analyses -----------------------------------------------------------------------
 
+_ENTRY = ("race_id", "driver_id", "constructor_id", "grid", "position_order", "points")
+
+
 def season_overperformers(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return analyses.season_overperformers(b.results, b.races, b.drivers, b.qualifying)
+    return analyses.season_overperformers(b.results_with(*_ENTRY), b.races, b.drivers,
+                                          b.qualifying)
 
 
 def pit_strategy_join(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return analyses.pit_strategy_join(b.results, b.races, b.qualifying, b.pit_stops)
+    return analyses.pit_strategy_join(b.results_with(*_ENTRY), b.races, b.qualifying,
+                                      b.pit_stops)
 
 
 def pit_strategy_impact(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return analyses.pit_strategy_impact(b.results, b.races, b.drivers, b.constructors,
-                                        b.qualifying, b.pit_stops)
+    return analyses.pit_strategy_impact(b.results_with(*_ENTRY), b.races, b.drivers,
+                                        b.constructors, b.qualifying, b.pit_stops)
 
 
 def constructor_circuit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return analyses.constructor_circuit_consistency(b.results, b.races, b.circuits, b.constructors)
+    return analyses.constructor_circuit_consistency(b.results_with(*_ENTRY), b.races,
+                                                    b.circuits, b.constructors)
 
 
 # Reports ------------------------------------------------------------------------
@@ -310,7 +338,8 @@ def stint_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def fastest_lap_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return laps.fastest_lap_reconciliation(b.results, b.lap_times)
+    return laps.fastest_lap_reconciliation(
+        b.results_with("race_id", "driver_id", "fastest_lap", "fastest_lap_time"), b.lap_times)
 
 
 def position_changes(spark: SparkSession, folder: str) -> DataFrame:

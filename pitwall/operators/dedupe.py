@@ -69,6 +69,13 @@ def desc(c: str | Column, nulls_last: bool = True) -> tuple[Column, bool, bool]:
     return (F.col(c) if isinstance(c, str) else c, False, nulls_last)
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose rows with equal keys are copies."""
+def one_per_key(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
+    """One row per key for tables whose rows with equal keys are copies.
+
+    With ``cluster_by`` (a subset of the key) the rows are first hash-partitioned on
+    those columns, so the dedupe and any later aggregate or join on them share one
+    shuffle.
+    """
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     return df.dropDuplicates(list(keys))
