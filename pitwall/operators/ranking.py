@@ -1,7 +1,21 @@
 """Ranks within groups: rank, dense rank, row number and n-tiles.
 
-Every ranked report goes through these helpers, so the way ranks are computed is
-decided in one place.
+A plain window sends each group to one task. That is fine for small groups (one
+season's team totals) and for top-k filters, where Spark cuts every group to its top
+rows inside each task before the shuffle. A rank over every row of a large group (all
+entries of a season) would put the whole group in one task, so :func:`rank_within`
+and :func:`ntile_within` use ordered ranges instead:
+
+1. range-partition the rows on (group, sort keys), so each partition holds a
+   contiguous slice of the sort order and equal keys land in the same slice;
+2. rank each row within its slice and group (a window over one slice), and write
+   the result once, since slice numbers come from sampled bounds;
+3. count rows per (slice, group) - a table of at most partitions + groups rows - and
+   turn the counts into each slice's offset within its group;
+4. add the offset to the local rank.
+
+Ranks with gaps, row numbers and n-tiles follow exactly; dense ranks need distinct
+keys per slice and are left to the plain window.
 """
 
 from __future__ import annotations
@@ -12,34 +26,77 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _METHODS = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}
+_SLICE, _LOCAL, _N, _BEFORE, _TOTAL = "_slice", "_local", "_n", "_before", "_total"
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
+def window_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
                 method: str = "rank") -> DataFrame:
-    """Add ``out``: ``method`` over ``order`` within each ``group``.
-
-    ``rank`` leaves gaps after ties, ``dense_rank`` does not, and ``row_number``
-    numbers rows 1 to n; give it a total order for a deterministic result.
-    """
+    """Add ``out`` with a plain window; for small groups."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(out, _METHODS[method]().over(w))
 
 
+def _sliced(df: DataFrame, group: Sequence[str], order: Sequence[Column], method: str,
+            slices: int | None) -> DataFrame:
+    """Rows with their slice, local rank, and the slice's offset and group size."""
+    spark = df.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in group], *order)
+    ranged = ranged.withColumn(_SLICE, F.spark_partition_id())
+    # The slice of a row depends on sampled range bounds, so the locally ranked rows
+    # are written once (a reliable checkpoint in the session's checkpoint directory)
+    # and both the counts and the final join read that one copy.
+    local = ranged.withColumn(
+        _LOCAL, _METHODS[method]().over(Window.partitionBy(_SLICE, *group).orderBy(*order))
+    ).checkpoint()
+    counts = local.groupBy(_SLICE, *group).agg(F.count(F.lit(1)).alias(_N))
+    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        _SLICE, *group,
+        F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE),
+        F.sum(_N).over(Window.partitionBy(*group)).alias(_TOTAL),
+    )
+    return local.join(offsets, [_SLICE, *group])
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
+                method: str = "rank", slices: int | None = None) -> DataFrame:
+    """Add ``out``: ``method`` (``rank`` or ``row_number``) over ``order`` within each
+    ``group``, computed over ordered slices so no group is held by one task.
+
+    ``row_number`` needs a total order (end ``order`` with unique columns) for a
+    deterministic result.
+    """
+    if method == "dense_rank":
+        return window_rank(df, group, order, out, method)
+    sliced = _sliced(df, group, order, method, slices)
+    return sliced.withColumn(out, (F.col(_LOCAL) + F.col(_BEFORE)).cast("int")).drop(
+        _SLICE, _LOCAL, _BEFORE, _TOTAL)
+
+
 def top_ranks(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
               limit: int, method: str = "rank") -> DataFrame:
     """Rows whose rank within the group is at most ``limit``, ties kept.
 
-    Filtering on the rank right after computing it lets Spark cut each group to its
-    top rows inside every task before the shuffle.
+    Filtering on the rank right after a plain window lets Spark cut each group to its
+    top rows inside every task before the shuffle, so a large group is never held
+    whole.
     """
-    return rank_within(df, group, order, out, method).filter(F.col(out) <= limit)
+    return window_rank(df, group, order, out, method).filter(F.col(out) <= limit)
 
 
 def ntile_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
-                 out: str) -> DataFrame:
+                 out: str, slices: int | None = None) -> DataFrame:
     """Cut each group, in ``order``, into ``n`` consecutive buckets.
 
-    Bucket sizes differ by at most one and the earlier buckets are the larger.
+    Bucket sizes differ by at most one and the earlier buckets are the larger, as SQL
+    ``ntile`` does; the bucket follows from a row's number and its group's size.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(out, F.ntile(n).over(w))
+    sliced = _sliced(df, group, order, "row_number", slices)
+    i = F.col(_LOCAL) + F.col(_BEFORE) - 1          # 0-based row number
+    size, rem = F.floor(F.col(_TOTAL) / n), F.col(_TOTAL) % n
+    big = rem * (size + 1)                           # rows in the larger buckets
+    bucket = F.when(i < big, F.floor(i / (size + 1))).otherwise(
+        rem + F.floor((i - big) / F.greatest(size, F.lit(1))))
+    return sliced.withColumn(out, (bucket + 1).cast("int")).drop(
+        _SLICE, _LOCAL, _BEFORE, _TOTAL)

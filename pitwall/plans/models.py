@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import full_name
 from pitwall.operators.dedupe import asc, best_per_key, desc
 from pitwall.operators.pits import pit_totals
-from pitwall.operators.ranking import rank_within
+from pitwall.operators.ranking import rank_within, window_rank
 
 SESSION_COLUMNS = (
     "fp1_date", "fp1_time", "fp2_date", "fp2_time", "fp3_date", "fp3_time",
@@ -249,8 +249,9 @@ def mart_driver_constructor_performance(fact: DataFrame, drivers: DataFrame,
     """
     order = [F.col("total_points").desc_nulls_first(), F.col("wins").desc_nulls_first()]
     totals = season_driver_totals(fact)
-    ranked = rank_within(totals, ["season_year"], order, "driver_rank_in_season")
-    ranked = rank_within(ranked, ["season_year", "constructor_id"], order,
+    # Totals per driver and team are few per season, so plain windows serve.
+    ranked = window_rank(totals, ["season_year"], order, "driver_rank_in_season")
+    ranked = window_rank(ranked, ["season_year", "constructor_id"], order,
                          "constructor_internal_driver_rank")
     names = dim_driver(drivers).select("driver_id", "driver_full_name")
     teams = constructors.select("constructor_id", F.col("name").alias("constructor_name"))
