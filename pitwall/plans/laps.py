@@ -2,8 +2,11 @@
 
 Per-car windows are partitioned by (race_id, driver_id) and per-lap windows by
 (race_id, lap); such a partition holds at most one race's laps, however large the
-table grows. Aggregations that can meet a hot key (a circuit, a long-career driver)
-are plain grouped aggregates, which Spark combines map-side before the shuffle.
+table grows. Lap rows are hash-partitioned once on race_id, which satisfies the lap
+dedupe, the per-car windows and the per-lap windows alike, so each job shuffles the
+lap data once. Aggregations that can meet a hot key (a circuit, a long-career
+driver) are plain grouped aggregates, which Spark combines map-side before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ _CAR = ["race_id", "driver_id"]
 
 
 def timed_laps(lap_times: DataFrame) -> DataFrame:
-    """One row per (race_id, driver_id, lap) for laps with a number.
+    """One row per (race_id, driver_id, lap) for laps with a number, partitioned by
+    race.
 
     Repeated laps keep the smallest non-null milliseconds and the smallest position.
     """
     return (
         lap_times.filter(F.col("lap").isNotNull())
+        .repartition("race_id")
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.min("milliseconds").alias("milliseconds"), F.min("position").alias("position"))
     )
@@ -36,7 +41,8 @@ def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     laps = timed_laps(lap_times)
     # The stop laps of one car in one race: a handful of values per car.
-    stops = pit_stops.groupBy(*_CAR).agg(F.array_sort(F.collect_set("lap")).alias("stop_laps"))
+    stops = (pit_stops.repartition("race_id").groupBy(*_CAR)
+             .agg(F.array_sort(F.collect_set("lap")).alias("stop_laps")))
     with_stint = laps.join(stops, _CAR, "left").withColumn(
         "stint",
         (F.lit(1) + F.coalesce(F.size(F.filter("stop_laps", lambda s: s < F.col("lap"))), F.lit(0)))
