@@ -177,6 +177,50 @@ class Dashboard(Base):
 
 # Warehouse models ---------------------------------------------------------------
 
+def stg_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_seasons(Base(spark, folder).seasons)
+
+
+def stg_circuits(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_circuits(Base(spark, folder).circuits)
+
+
+def stg_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_drivers(Base(spark, folder).drivers)
+
+
+def stg_constructors(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_constructors(Base(spark, folder).constructors)
+
+
+def stg_status(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_status(Base(spark, folder).status)
+
+
+def stg_races(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_races(Base(spark, folder).races)
+
+
+def stg_results(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_results(Base(spark, folder).results)
+
+
+def stg_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stg_pit_stops(Base(spark, folder).pit_stops)
+
+
+def dim_circuit(spark: SparkSession, folder: str) -> DataFrame:
+    return models.dim_circuit(Base(spark, folder).circuits)
+
+
+def dim_constructor(spark: SparkSession, folder: str) -> DataFrame:
+    return models.dim_constructor(Base(spark, folder).constructors)
+
+
+def dim_status(spark: SparkSession, folder: str) -> DataFrame:
+    return models.dim_status(Base(spark, folder).status)
+
+
 def stg_qualifying(spark: SparkSession, folder: str) -> DataFrame:
     return Base(spark, folder).stg_qualifying
 

@@ -370,3 +370,34 @@ MART_PITSTOP_IMPACT_SQL = f"WITH {BASE_TABLES_SQL} SELECT * FROM mart_pitstop_im
 MART_DRIVER_CONSTRUCTOR_PERFORMANCE_SQL = (
     f"WITH {BASE_TABLES_SQL} SELECT * FROM mart_driver_constructor_performance"
 )
+
+STG_SEASONS_SQL = "SELECT year AS season_year, url AS season_url FROM seasons"
+STG_CIRCUITS_SQL = """
+SELECT circuit_id, circuit_ref, name AS circuit_name, location AS circuit_location,
+       country AS circuit_country, lat AS circuit_latitude, lng AS circuit_longitude,
+       alt AS circuit_altitude, url AS circuit_url
+FROM circuits"""
+STG_DRIVERS_SQL = f"WITH {BASE_TABLES_SQL} SELECT * EXCLUDE (driver_full_name) FROM dim_driver"
+STG_CONSTRUCTORS_SQL = """
+SELECT constructor_id, constructor_ref, name AS constructor_name,
+       nationality AS constructor_nationality, url AS constructor_url
+FROM constructors"""
+STG_STATUS_SQL = "SELECT status_id, status AS status_description FROM race_status"
+STG_RACES_SQL = """
+SELECT race_id, year AS season_year, round AS race_round, circuit_id, name AS race_name,
+       date AS race_date, time AS race_time, url AS race_url, fp1_date, fp1_time, fp2_date,
+       fp2_time, fp3_date, fp3_time, quali_date, quali_time, sprint_date, sprint_time
+FROM races"""
+STG_RESULTS_SQL = f"""WITH {BASE_TABLES_SQL}
+SELECT result_id, race_id, driver_id, constructor_id, number AS driver_number, grid, position,
+       position_text, position_order, CAST(points AS DECIMAL(8,2)) AS points, laps,
+       time AS result_time, milliseconds, fastest_lap, rank AS fastest_lap_rank,
+       fastest_lap_time, fastest_lap_speed, status_id
+FROM results_first"""
+STG_PIT_STOPS_SQL = f"""WITH {BASE_TABLES_SQL}
+SELECT race_id, driver_id, stop AS stop_number, lap, time AS stop_time,
+       duration AS stop_duration, milliseconds AS stop_milliseconds
+FROM pit_one"""
+DIM_CIRCUIT_SQL = STG_CIRCUITS_SQL
+DIM_CONSTRUCTOR_SQL = STG_CONSTRUCTORS_SQL
+DIM_STATUS_SQL = STG_STATUS_SQL

@@ -6,6 +6,17 @@ from pitwall import jobs
 from pitwall.plans import analyses, models
 
 CASES = {
+    "stg_seasons": (jobs.stg_seasons, models.STG_SEASONS_SQL),
+    "stg_circuits": (jobs.stg_circuits, models.STG_CIRCUITS_SQL),
+    "stg_drivers": (jobs.stg_drivers, models.STG_DRIVERS_SQL),
+    "stg_constructors": (jobs.stg_constructors, models.STG_CONSTRUCTORS_SQL),
+    "stg_status": (jobs.stg_status, models.STG_STATUS_SQL),
+    "stg_races": (jobs.stg_races, models.STG_RACES_SQL),
+    "stg_results": (jobs.stg_results, models.STG_RESULTS_SQL),
+    "stg_pit_stops": (jobs.stg_pit_stops, models.STG_PIT_STOPS_SQL),
+    "dim_circuit": (jobs.dim_circuit, models.DIM_CIRCUIT_SQL),
+    "dim_constructor": (jobs.dim_constructor, models.DIM_CONSTRUCTOR_SQL),
+    "dim_status": (jobs.dim_status, models.DIM_STATUS_SQL),
     "stg_qualifying": (jobs.stg_qualifying, models.STG_QUALIFYING_SQL),
     "dim_driver": (jobs.dim_driver, models.DIM_DRIVER_SQL),
     "dim_race": (jobs.dim_race, models.DIM_RACE_SQL),
