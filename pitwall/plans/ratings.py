@@ -2,7 +2,7 @@
 
 The update of a race needs every participant's rating just before it, and a long
 career links each race to the one before, so races are processed in date order. The
-work is cut into chunks of consecutive races holding at most ``chunk_rows`` fact rows;
+work is cut into chunks of consecutive races holding about ``chunk_rows`` fact rows;
 each chunk runs in one task (numpy over the chunk's races), starting from the ratings
 its drivers had after the previous chunk. Ratings travel between chunks as a small
 DataFrame, one row per driver seen so far, and its lineage is cut with ``checkpoint``
@@ -11,9 +11,11 @@ so a lost executor recomputes at most a few chunks.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rating every driver starts from, the update factor, and the logistic scale.
@@ -43,8 +45,8 @@ def _chunk_runner():
         prior = rows[rows["kind"] == 0]
         state = {int(d): [r, int(n), p] for d, r, n, p in
                  zip(prior["driver_id"], prior["rating"], prior["races_rated"], prior["peak_rating"])}
-        entries = rows[rows["kind"] == 1].sort_values(["race_order", "driver_id"])
-        for _, race in entries.groupby("race_order", sort=True):
+        entries = rows[rows["kind"] == 1].sort_values(["date", "race_id", "driver_id"])
+        for _, race in entries.groupby(["date", "race_id"], sort=True):
             drivers = race["driver_id"].astype("int64").to_numpy()
             for d in drivers:
                 state.setdefault(int(d), [START, 0, None])
@@ -77,28 +79,23 @@ def elo_ratings(fact: DataFrame, races: DataFrame, chunk_rows: int = 250_000,
     spark = fact.sparkSession
     entries = fact.select("race_id", "driver_id", "position_order").join(
         races.select("race_id", "date"), "race_id")
-    per_race = entries.groupBy("race_id", "date").agg(F.count(F.lit(1)).alias("n"))
-    # One row per race: the ordered window over races is as large as the race list.
-    ordered = Window.orderBy("date", "race_id")
-    per_race = per_race.select(
-        "race_id",
-        F.row_number().over(ordered).cast("long").alias("race_order"),
-        F.floor(F.coalesce(F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)) / chunk_rows).cast("long").alias("g"),
-    )
-    rows = entries.join(per_race, "race_id").select(
-        "g", F.lit(1).alias("kind"), "race_order", "race_id", "driver_id", "position_order",
+    # Range-partitioning the entries on (date, race_id) cuts the history into slices
+    # of consecutive races of about chunk_rows rows each, a race never split; the
+    # slice number is fixed by writing the rows once.
+    chunks = max(1, math.ceil(entries.count() / chunk_rows))
+    rows = entries.repartitionByRange(chunks, "date", "race_id").select(
+        F.spark_partition_id().cast("long").alias("g"), F.lit(1).alias("kind"), "date",
+        "race_id", "driver_id", "position_order",
         F.lit(None).cast("double").alias("rating"), F.lit(None).cast("long").alias("races_rated"),
         F.lit(None).cast("double").alias("peak_rating"),
     ).checkpoint()
-    chunks = rows.agg(F.max("g")).first()[0]
     run_chunk = _chunk_runner()
     state = spark.createDataFrame([], STATE_SCHEMA)
-    for g in range(0 if chunks is None else chunks + 1):
+    for g in range(chunks):
         chunk = rows.filter(F.col("g") == g)
         prior = state.join(chunk.select("driver_id").distinct(), "driver_id", "left_semi").select(
             F.lit(g).cast("long").alias("g"), F.lit(0).alias("kind"),
-            F.lit(None).cast("long").alias("race_order"), F.lit(None).cast("long").alias("race_id"),
+            F.lit(None).cast("date").alias("date"), F.lit(None).cast("long").alias("race_id"),
             "driver_id", F.lit(None).cast("int").alias("position_order"),
             "rating", "races_rated", "peak_rating",
         )
