@@ -516,3 +516,54 @@ def finish_position_errors(spark: SparkSession, folder: str) -> DataFrame:
     fact = b.fact
     return prediction.prediction_errors(
         prediction.predict_finish(fact, b.stg_qualifying, b.races), fact)
+
+
+class BuiltWarehouse:
+    """Reports over a warehouse written by ``build_warehouse``.
+
+    The fact and marts are read as stored, partitioned by season, so a report's season
+    range prunes whole partitions at the scan instead of recomputing the models from
+    the raw tables. Dimensions and lookups come from the same warehouse, and the
+    season-mart columns are the same as those computed from raw tables, so every
+    function of :mod:`pitwall.plans.reports` applies unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, base: Base | None = None):
+        self.spark = spark
+        self.location = location
+        self.base = base
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(warehouse.table_path(self.location, name))
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.table("fact_race_results")
+
+    @property
+    def season_mart(self) -> DataFrame:
+        return self.table("mart_driver_constructor_performance")
+
+    @property
+    def quali_mart(self) -> DataFrame:
+        return self.table("mart_quali_vs_finish")
+
+    @property
+    def pit_mart(self) -> DataFrame:
+        return self.table("mart_pitstop_impact")
+
+    @property
+    def dim_race(self) -> DataFrame:
+        return self.table("dim_race")
+
+    @property
+    def dim_driver(self) -> DataFrame:
+        return self.table("dim_driver")
+
+    @property
+    def constructors(self) -> DataFrame:
+        return self.table("dim_constructor").withColumnRenamed("constructor_name", "name")
+
+    @property
+    def status(self) -> DataFrame:
+        return self.table("dim_status").withColumnRenamed("status_description", "status")

@@ -73,3 +73,21 @@ def test_clustered_join_needs_no_exchange_on_its_keys(spark, tmp_path):
     assert "SortMergeJoin" in plan
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert all("driver_id" not in line for line in exchanges), exchanges
+
+
+def test_reports_over_a_built_warehouse_prune_seasons(spark, tmp_path):
+    from pitwall.plans import models, reports
+
+    base = golden(spark)
+    W.build_warehouse(spark, base, str(tmp_path))
+    built = jobs.BuiltWarehouse(spark, str(tmp_path))
+    trend = reports.team_points_trend(built.season_mart, 2020, 2020, [])
+    plan = trend._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season_year" in plan
+    fact = models.fact_race_results(base["results"], base["races"])
+    fresh = models.mart_driver_constructor_performance(fact, base["drivers"], base["constructors"])
+    assert sorted(map(tuple, trend.collect())) == sorted(
+        map(tuple, reports.team_points_trend(fresh, 2020, 2020, []).collect()))
+    detail = reports.race_detail(built.fact, built.dim_driver, built.constructors, built.status,
+                                 built.pit_mart, 10)
+    assert [r.driver_full_name for r in detail.collect()] == ["Ada Stone", "Ben Vale", "Éli Roy"]
