@@ -357,3 +357,87 @@ def sql_query(spark: SparkSession, sql: str, params: Mapping[str, object] | None
         path = (schema, default_schema) if schema else (default_schema,)
         register_tables(spark, schemas, tuple(s for s in path if s))
     return spark.sql(sql, args=dict(params or {}))
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their names.
+def _models_sql() -> str:
+    return models.BASE_TABLES_SQL
+
+
+def _null(table: str, source: str, col: str) -> str:
+    return (f"SELECT '{table}', 'not_null', '{col}', count(*) FILTER (WHERE {col} IS NULL) "
+            f"FROM {source}")
+
+
+def _unique(table: str, source: str, col: str) -> str:
+    return (f"SELECT '{table}', 'unique', '{col}', (SELECT count(*) FROM (SELECT {col} FROM "
+            f"{source} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))")
+
+
+def _combination(table: str, source: str, cols: str) -> str:
+    label = cols.replace(" ", "")
+    return (f"SELECT '{table}', 'unique_combination', '{label}', (SELECT count(*) FROM "
+            f"(SELECT {cols} FROM {source} GROUP BY {cols} HAVING count(*) > 1))")
+
+
+def _related(col: str, parent: str) -> str:
+    return (f"SELECT 'fact_race_results', 'relationships', '{col}', count(*) FROM fact "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {col} FROM {parent})")
+
+
+_KEYS_SQL = [("seasons", "seasons", "year"), ("circuits", "circuits", "circuit_id"),
+             ("drivers", "drivers", "driver_id"), ("constructors", "constructors", "constructor_id"),
+             ("status", "race_status", "status_id"), ("races", "races", "race_id"),
+             ("results", "results", "result_id"), ("dim_circuit", "circuits", "circuit_id"),
+             ("dim_constructor", "constructors", "constructor_id"),
+             ("dim_driver", "dim_driver", "driver_id"), ("dim_race", "dim_race", "race_id"),
+             ("dim_status", "race_status", "status_id")]
+
+_FACT_SQL = [
+    _combination("fact_race_results", "fact", "race_id, driver_id"),
+    "SELECT 'fact_race_results', 'expression', 'position_order', count(*) FILTER "
+    "(WHERE NOT (position_order IS NULL OR position_order > 0)) FROM fact",
+    "SELECT 'fact_race_results', 'expression', 'grid', count(*) FILTER "
+    "(WHERE NOT (grid IS NULL OR grid >= 0)) FROM fact",
+    "SELECT 'fact_race_results', 'expression', 'points', count(*) FILTER "
+    "(WHERE NOT (points >= 0)) FROM fact",
+] + [_null("fact_race_results", "fact", c) for c in
+     ("race_id", "driver_id", "constructor_id", "status_id", "points", "position_order")] + [
+    _related("race_id", "dim_race"), _related("driver_id", "dim_driver"),
+    _related("constructor_id", "constructors"), _related("status_id", "race_status"),
+    _combination("mart_quali_vs_finish", "mart_quali_vs_finish", "race_id, driver_id"),
+    _combination("mart_pitstop_impact", "mart_pitstop_impact", "race_id, driver_id"),
+    _combination("mart_driver_constructor_performance", "mart_driver_constructor_performance",
+                 "season_year, driver_id, constructor_id"),
+]
+
+QUALITY_REPORT_SQL = (
+    f"WITH {_models_sql()},\ntests (table_name, test_name, column_name, failures) AS (\n"
+    + "\nUNION ALL ".join([q for t, src, c in _KEYS_SQL for q in (_null(t, src, c), _unique(t, src, c))]
+                          + _FACT_SQL)
+    + "\n)\nSELECT table_name, test_name, column_name, CAST(failures AS BIGINT) AS failures,"
+    " failures = 0 AS passed\nFROM tests"
+)
+
+BUILD_WAREHOUSE_SQL = f"""WITH {_models_sql()}
+SELECT * FROM (VALUES
+    ('stg_seasons', 'view', (SELECT count(*) FROM seasons)),
+    ('stg_circuits', 'view', (SELECT count(*) FROM circuits)),
+    ('stg_drivers', 'view', (SELECT count(*) FROM drivers)),
+    ('stg_constructors', 'view', (SELECT count(*) FROM constructors)),
+    ('stg_status', 'view', (SELECT count(*) FROM race_status)),
+    ('stg_races', 'view', (SELECT count(*) FROM races)),
+    ('stg_results', 'view', (SELECT count(*) FROM results_first)),
+    ('stg_qualifying', 'view', (SELECT count(*) FROM stg_qualifying)),
+    ('stg_pit_stops', 'view', (SELECT count(*) FROM pit_one)),
+    ('dim_circuit', 'table', (SELECT count(*) FROM circuits)),
+    ('dim_constructor', 'table', (SELECT count(*) FROM constructors)),
+    ('dim_driver', 'table', (SELECT count(*) FROM dim_driver)),
+    ('dim_race', 'table', (SELECT count(*) FROM dim_race)),
+    ('dim_status', 'table', (SELECT count(*) FROM race_status)),
+    ('fact_race_results', 'table', (SELECT count(*) FROM fact)),
+    ('mart_quali_vs_finish', 'table', (SELECT count(*) FROM mart_quali_vs_finish)),
+    ('mart_pitstop_impact', 'table', (SELECT count(*) FROM mart_pitstop_impact)),
+    ('mart_driver_constructor_performance', 'table',
+     (SELECT count(*) FROM mart_driver_constructor_performance))
+) AS t(model_name, materialized, row_count)"""

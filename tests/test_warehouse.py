@@ -1,5 +1,6 @@
 """Warehouse build, data tests on clean and broken tables, and bucketed layout."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture import golden
@@ -91,3 +92,14 @@ def test_reports_over_a_built_warehouse_prune_seasons(spark, tmp_path):
     detail = reports.race_detail(built.fact, built.dim_driver, built.constructors, built.status,
                                  built.pit_mart, 10)
     assert [r.driver_full_name for r in detail.collect()] == ["Ada Stone", "Ben Vale", "Éli Roy"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quality_report_matches_reference_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same(jobs.quality_report(spark, folder), duck(folder), W.QUALITY_REPORT_SQL)
+
+
+def test_build_counts_match_reference_sql(spark):
+    folder = data_dir("sf0.01")
+    assert_same(jobs.build_warehouse(spark, folder), duck(folder), W.BUILD_WAREHOUSE_SQL)
