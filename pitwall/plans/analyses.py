@@ -179,7 +179,7 @@ def constructor_circuit_consistency(results: DataFrame, races: DataFrame, circui
               F.col("constructor_rank_at_circuit").asc())
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views under their names,
+# Independent SQL (DuckDB) over the raw tables registered as views under their names,
 # used by the tests to check the analyses.
 _ANALYSIS_BASE_SQL = """
 results_first AS (

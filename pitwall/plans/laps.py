@@ -161,7 +161,7 @@ def fastest_lap_reconciliation(results: DataFrame, lap_times: DataFrame) -> Data
     )
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views under their names.
+# Independent SQL (DuckDB) over the raw tables registered as views under their names.
 _TIMED_LAPS_SQL = """
 timed AS (
     SELECT race_id, driver_id, lap, min(milliseconds) AS ms, min(position) AS pos

@@ -262,7 +262,7 @@ def mart_driver_constructor_performance(fact: DataFrame, drivers: DataFrame,
     )
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views under their names,
+# Independent SQL (DuckDB) over the raw tables registered as views under their names,
 # used by the tests to check the models. A raw table's scan order stands for its file
 # order.
 BASE_TABLES_SQL = """

@@ -294,7 +294,7 @@ def kpi_tiles(kpis: DataFrame) -> DataFrame:
     ])
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views under their names,
+# Independent SQL (DuckDB) over the raw tables registered as views under their names,
 # used by the tests to check the reports with their default parameters.
 def _with_models() -> str:
     from pitwall.plans.models import BASE_TABLES_SQL

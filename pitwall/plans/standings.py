@@ -139,7 +139,7 @@ def teammate_head_to_head(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views under their names.
+# Independent SQL (DuckDB) over the raw tables registered as views under their names.
 def _fact_sql() -> str:
     from pitwall.plans.models import BASE_TABLES_SQL
 

@@ -359,7 +359,7 @@ def sql_query(spark: SparkSession, sql: str, params: Mapping[str, object] | None
     return spark.sql(sql, args=dict(params or {}))
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views under their names.
+# Independent SQL (DuckDB) over the raw tables registered as views under their names.
 def _models_sql() -> str:
     return models.BASE_TABLES_SQL
 

@@ -25,7 +25,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_independent_sql(spark, name, scale):
     folder = data_dir(scale)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql)

@@ -95,11 +95,11 @@ def test_reports_over_a_built_warehouse_prune_seasons(spark, tmp_path):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_quality_report_matches_reference_sql(spark, scale):
+def test_quality_report_matches_independent_sql(spark, scale):
     folder = data_dir(scale)
     assert_same(jobs.quality_report(spark, folder), duck(folder), W.QUALITY_REPORT_SQL)
 
 
-def test_build_counts_match_reference_sql(spark):
+def test_build_counts_match_independent_sql(spark):
     folder = data_dir("sf0.01")
     assert_same(jobs.build_warehouse(spark, folder), duck(folder), W.BUILD_WAREHOUSE_SQL)
