@@ -84,10 +84,6 @@ class Base:
         return one_per_key(self.raw("qualifying"), ["race_id", "driver_id", "qualify_id"],
                            cluster_by=["race_id", "driver_id"])
 
-    @property
-    def sprint_results(self) -> DataFrame:
-        return one_per_key(self.raw("sprint_results"), ["sprint_result_id"])
-
     @property
     def pit_stops(self) -> DataFrame:
         return one_per_key(self.raw("pit_stops"), ["race_id", "driver_id", "stop"],

@@ -461,3 +461,9 @@ SELECT CAST(trunc(coalesce(total_points, 0)) AS BIGINT) AS total_points,
        coalesce(total_wins, 0) AS total_wins, coalesce(total_podiums, 0) AS total_podiums,
        distinct_drivers, distinct_constructors
 FROM kpis"""
+
+SEASON_WINS_SQL = f"""WITH {_REPORT_BASE_SQL}
+SELECT f.season_year, d.driver_full_name, count(*) AS wins
+FROM fact f JOIN dim_driver d ON d.driver_id = f.driver_id
+WHERE f.season_year = (SELECT end_year FROM rng) AND f.position_order = 1
+GROUP BY f.season_year, d.driver_full_name"""

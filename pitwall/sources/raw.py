@@ -41,22 +41,13 @@ def read_table(spark: SparkSession, folder: str, name: str, with_order: bool = F
 
 
 class RaceTables:
-    """Lazy access to the raw tables of one folder, as delivered or reduced by key."""
+    """Lazy access to the raw tables of one folder, as delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def raw(self, name: str, with_order: bool = False) -> DataFrame:
+        if name not in RACE_TABLES:
+            raise KeyError(f"not a race table: {name}")
         return read_table(self.spark, self.folder, name, with_order)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RACE_TABLES:
-            return self.raw(name)
-        raise AttributeError(name)
-
-    def first_per_key(self, name: str, keys: list[str]) -> DataFrame:
-        """The table reduced to the first row per key in file order."""
-        from pitwall.operators.dedupe import first_per_key
-
-        return first_per_key(self.raw(name, with_order=True), keys)

@@ -26,6 +26,7 @@ CASES = {
     "circuit_dominance": (jobs.circuit_dominance, reports.CIRCUIT_DOMINANCE_SQL, "all"),
     "grid_finish_slope": (jobs.grid_finish_slope, reports.GRID_FINISH_SLOPE_SQL, None),
     "kpi_tiles": (jobs.kpi_tiles, reports.KPI_TILES_SQL, None),
+    "sql_query": (jobs.sql_query, reports.SEASON_WINS_SQL, None),
 }
 
 
