@@ -229,20 +229,32 @@ def dim_race(spark: SparkSession, folder: str) -> DataFrame:
     return Base(spark, folder).dim_race
 
 
-def fact_race_results(spark: SparkSession, folder: str) -> DataFrame:
-    return Base(spark, folder).fact
+def _stored(spark: SparkSession, df: DataFrame, name: str, location: str | None) -> DataFrame:
+    """Write a model as a season-partitioned table and return it as stored."""
+    location = location or warehouse.work_dir(spark, name)
+    return warehouse.materialize(spark, df, name, "table", location).select(*df.columns)
 
 
-def mart_quali_vs_finish(spark: SparkSession, folder: str) -> DataFrame:
-    return Base(spark, folder).quali_mart
+def fact_race_results(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The results fact, written partitioned by season under ``location``."""
+    return _stored(spark, Base(spark, folder).fact, "fact_race_results", location)
 
 
-def mart_pitstop_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return Base(spark, folder).pit_mart
+def mart_quali_vs_finish(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The qualifying-gain mart, written partitioned by season under ``location``."""
+    return _stored(spark, Base(spark, folder).quali_mart, "mart_quali_vs_finish", location)
 
 
-def mart_driver_constructor_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return Base(spark, folder).season_mart
+def mart_pitstop_impact(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The pit-stop mart, written partitioned by season under ``location``."""
+    return _stored(spark, Base(spark, folder).pit_mart, "mart_pitstop_impact", location)
+
+
+def mart_driver_constructor_performance(spark: SparkSession, folder: str,
+                                        location: str | None = None) -> DataFrame:
+    """The season mart per driver and team, written partitioned by season."""
+    return _stored(spark, Base(spark, folder).season_mart, "mart_driver_constructor_performance",
+                   location)
 
 
 # Analyses -----------------------------------------------------------------------

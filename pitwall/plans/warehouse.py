@@ -46,12 +46,13 @@ def stored(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
     return read_stored(spark, table_path(warehouse, spec.name), spec.schema)
 
 
-def create_tables(spark: SparkSession, warehouse: str, specs=LOAD_ORDER, replace: bool = False) -> None:
-    """Create the typed tables empty; existing tables are kept unless ``replace``."""
+def create_tables(spark: SparkSession, warehouse: str, specs=LOAD_ORDER) -> None:
+    """Create the typed tables empty where they do not exist yet; stored tables are
+    never replaced."""
     for spec in specs:
         path = table_path(warehouse, spec.name)
-        if replace or not raw_csv.exists(spark, path):
-            spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
+        if not raw_csv.exists(spark, path):
+            spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
 
 
 @dataclass
@@ -199,15 +200,17 @@ def model_frames(base: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, warehouse: str) -> DataFrame:
-    """Store a model as a temporary view or as a table rebuilt in full.
+    """Store a model as a temporary view or as a table built in full.
 
     Fact and mart tables are partitioned by season, so a season filter reads only
-    that season's files. Returns the stored model.
+    that season's files. A table is written only where none exists: a rebuild goes to
+    a new warehouse location, and nothing stored is ever deleted. Returns the stored
+    model.
     """
     if kind == "view":
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if name in SEASON_PARTITIONED:
         writer = writer.partitionBy("season_year")
     path = table_path(warehouse, name)
@@ -218,7 +221,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, wareho
 def build_warehouse(spark: SparkSession, base: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
     """Build the 18 models in dependency order, write them, then run the data tests.
 
-    Staging models become views; dimensions, the fact and the marts are written as
+    ``warehouse`` must not hold the model tables yet (each build goes to a new
+    location). Staging models become views; dimensions, the fact and the marts are written as
     tables, each read back before its dependants are built so the fact is computed
     once. The data-test report is written as the ``quality_report`` table. Returns one
     row per model: ``(model_name, materialized, row_count)``.
@@ -239,7 +243,7 @@ def build_warehouse(spark: SparkSession, base: Mapping[str, DataFrame], warehous
     for name, df in marts.items():
         built[name] = materialize(spark, df, name, "table", warehouse)
     report = quality_report(base, built)
-    report.write.mode("overwrite").parquet(table_path(warehouse, "quality_report"))
+    report.write.mode("errorifexists").parquet(table_path(warehouse, "quality_report"))
     rows = [(n, "view" if n.startswith("stg_") else "table", built[n].count()) for n in MODEL_ORDER]
     return spark.createDataFrame(rows, "model_name string, materialized string, row_count bigint")
 
@@ -322,7 +326,7 @@ def cluster_tables(spark: SparkSession, results: DataFrame, qualifying: DataFram
     names = {}
     for name, df in (("results", results), ("qualifying", qualifying), ("pit_stops", pit_stops)):
         table = f"{prefix}_{name}"
-        (df.write.mode("overwrite").bucketBy(buckets, *CLUSTER_KEYS)
+        (df.write.mode("errorifexists").bucketBy(buckets, *CLUSTER_KEYS)
          .sortBy(*CLUSTER_KEYS, CLUSTER_SORT[name])
          .option("path", table_path(location, name)).saveAsTable(table))
         names[name] = table

@@ -2,9 +2,9 @@
 
 Each micro-batch keeps its first row per result id (in arrival order), drops ids the
 store already holds from earlier batches, and writes the rest as that batch's
-partition of the store. A replayed batch overwrites its own partition, and progress
-lives in the stream's checkpoint, so stopping and restarting at any point neither
-duplicates nor loses rows.
+partition of the store. A replayed batch is skipped once an attempt of it completed,
+and readers take one attempt per batch; progress lives in the stream's checkpoint, so
+stopping and restarting at any point neither duplicates nor loses rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.dedupe import first_per_key
-from pitwall.streaming.sources import ARRIVAL, BATCH, batch_path, earlier_batches
+from pitwall.streaming.sources import ARRIVAL, BATCH, earlier_batches, read_store, write_batch
 
 
 def ingest(stream: DataFrame, store: str, checkpoint: str, keys: Sequence[str] = ("result_id",),
@@ -31,7 +31,7 @@ def ingest(stream: DataFrame, store: str, checkpoint: str, keys: Sequence[str] =
         prior = earlier_batches(spark, store, batch_id)
         if prior is not None:
             first = first.join(prior.select(*keys), keys, "left_anti")
-        first.select(*columns).write.mode("overwrite").parquet(batch_path(store, batch_id))
+        write_batch(first.select(*columns), store, batch_id)
 
     writer = (stream.writeStream.foreachBatch(append_new)
               .option("checkpointLocation", checkpoint))
@@ -41,7 +41,7 @@ def ingest(stream: DataFrame, store: str, checkpoint: str, keys: Sequence[str] =
 
 def stored(spark: SparkSession, store: str) -> DataFrame:
     """The results store without its batch column."""
-    return spark.read.parquet(store).drop(BATCH)
+    return read_store(spark, store).drop(BATCH)
 
 
 def run_to_end(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str) -> DataFrame:

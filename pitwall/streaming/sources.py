@@ -3,13 +3,15 @@
 Files of a folder are read as a stream; each row carries its arrival order
 (file modification time, file name, row index) so that first-row-wins rules hold
 across and within micro-batches. Stateful queries emit updated rows; the changelog
-sink writes each micro-batch to its own partition, overwriting it if the batch is
-replayed after a failure, and the current state of every key is the row of its
-latest batch.
+sink writes each micro-batch to its own partition, ``micro_batch=<id>``, as a new
+attempt folder. A batch replayed after a failure is skipped when a completed attempt
+exists, and readers take one attempt per batch, so nothing is ever overwritten or
+deleted. The current state of every key is its row from the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,16 +42,44 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder).select("*", arrival_order().alias(ARRIVAL))
 
 
+ATTEMPT = "attempt"
+
+
 def batch_path(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/{BATCH}={batch_id}"
 
 
+def batch_written(spark: SparkSession, store: str, batch_id: int) -> bool:
+    """True when some attempt of the batch completed (its commit marker exists)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_path(store, batch_id)}/{ATTEMPT}=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def write_batch(batch: DataFrame, store: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt, unless one already completed."""
+    if batch_written(batch.sparkSession, store, batch_id):
+        return
+    path = f"{batch_path(store, batch_id)}/{ATTEMPT}={uuid.uuid4().hex}"
+    batch.write.mode("errorifexists").parquet(path)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """All rows of a store, one attempt per batch (the first attempt by name)."""
+    rows = spark.read.parquet(store)
+    first = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias("_first"))
+    return rows.join(F.broadcast(first), BATCH).filter(F.col(ATTEMPT) == F.col("_first")).drop(
+        "_first", ATTEMPT)
+
+
 def earlier_batches(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
     """Rows the store holds from micro-batches before ``batch_id``."""
     if not exists(spark, store):
         return None
     try:
-        stored = spark.read.parquet(store)
+        stored = read_store(spark, store)
     except Exception as err:  # an empty store has no files to infer a schema from
         if "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -61,7 +91,7 @@ def write_changelog(updates: DataFrame, store: str, checkpoint: str,
                     available_now: bool = True, output_mode: str = "update") -> StreamingQuery:
     """Write each micro-batch of ``updates`` to ``<store>/micro_batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(store, batch_id))
+        write_batch(batch, store, batch_id)
 
     writer = (updates.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -75,7 +105,7 @@ def latest_per_key(spark: SparkSession, store: str, keys: Sequence[str]) -> Data
     An aggregation, combined map-side, so a key updated in every batch is reduced
     inside each task before the shuffle.
     """
-    log = spark.read.parquet(store)
+    log = read_store(spark, store)
     cols = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
