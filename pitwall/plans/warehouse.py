@@ -210,9 +210,13 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, wareho
     if kind == "view":
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    writer = df.write.mode("errorifexists")
     if name in SEASON_PARTITIONED:
+        # Rebalance on the season so each season is written by few tasks (few files),
+        # while adaptive execution still splits a season that is large.
+        writer = df.hint("rebalance", "season_year").write.mode("errorifexists")
         writer = writer.partitionBy("season_year")
+    else:
+        writer = df.write.mode("errorifexists")
     path = table_path(warehouse, name)
     writer.parquet(path)
     return spark.read.parquet(path)
