@@ -394,6 +394,10 @@ def gap_to_leader(spark: SparkSession, folder: str) -> DataFrame:
     return laps.gap_to_leader(Base(spark, folder).lap_times)
 
 
+def qualifying_gap_to_pole(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.qualifying_gap_to_pole(Base(spark, folder).qualifying)
+
+
 def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
     return laps.circuit_lap_records(b.lap_times, b.races)

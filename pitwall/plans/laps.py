@@ -256,3 +256,48 @@ SELECT r.result_id, r.race_id, r.driver_id, r.reported_lap, r.reported_ms, t.tim
        coalesce(r.reported_ms = t.timing_ms AND r.reported_lap = t.timing_lap, false) AS agrees
 FROM rep r LEFT JOIN timing t ON t.race_id = r.race_id AND t.driver_id = r.driver_id
 """
+
+
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each qualifying entry's best session time against the race's pole time.
+
+    The best time is the fastest of q1, q2 and q3 read as ``M:SS.mmm`` (texts of
+    another form are ignored); the pole time is the race's fastest best time. Gaps
+    are in milliseconds and in percent of the pole time; entries without a time keep
+    null gaps. ``qualifying`` must hold one row per qualify_id.
+    """
+    best = qualifying.select(
+        "qualify_id", "race_id", "driver_id", "constructor_id", "position",
+        F.least(lap_time_ms(F.col("q1")), lap_time_ms(F.col("q2")), lap_time_ms(F.col("q3")))
+        .alias("best_ms"),
+    )
+    pole = best.groupBy("race_id").agg(F.min("best_ms").alias("pole_ms"))
+    return best.join(pole, "race_id").select(
+        "qualify_id", "race_id", "driver_id", "constructor_id", "position", "best_ms",
+        "pole_ms", (F.col("best_ms") - F.col("pole_ms")).alias("gap_ms"),
+        F.round((F.col("best_ms") - F.col("pole_ms")) * 100.0 / F.col("pole_ms"), 3).alias("gap_pct"),
+    )
+
+
+QUALIFYING_GAP_TO_POLE_SQL = """
+WITH q AS (SELECT DISTINCT * FROM qualifying),
+ms AS (
+    SELECT qualify_id, race_id, driver_id, constructor_id, position,
+           least(
+             CASE WHEN regexp_matches(q1, '^([0-9]+):([0-5][0-9])\\.([0-9]{3})$') THEN
+               CAST(split_part(q1, ':', 1) AS BIGINT) * 60000
+               + CAST(replace(split_part(q1, ':', 2), '.', '') AS BIGINT) END,
+             CASE WHEN regexp_matches(q2, '^([0-9]+):([0-5][0-9])\\.([0-9]{3})$') THEN
+               CAST(split_part(q2, ':', 1) AS BIGINT) * 60000
+               + CAST(replace(split_part(q2, ':', 2), '.', '') AS BIGINT) END,
+             CASE WHEN regexp_matches(q3, '^([0-9]+):([0-5][0-9])\\.([0-9]{3})$') THEN
+               CAST(split_part(q3, ':', 1) AS BIGINT) * 60000
+               + CAST(replace(split_part(q3, ':', 2), '.', '') AS BIGINT) END) AS best_ms
+    FROM q
+),
+pole AS (SELECT race_id, min(best_ms) AS pole_ms FROM ms GROUP BY race_id)
+SELECT m.qualify_id, m.race_id, m.driver_id, m.constructor_id, m.position, m.best_ms,
+       p.pole_ms, m.best_ms - p.pole_ms AS gap_ms,
+       round((m.best_ms - p.pole_ms) * 100.0 / p.pole_ms, 3) AS gap_pct
+FROM ms m JOIN pole p USING (race_id)
+"""

@@ -12,6 +12,7 @@ CASES = {
     "position_changes": (jobs.position_changes, laps.POSITION_CHANGES_SQL),
     "gap_to_leader": (jobs.gap_to_leader, laps.GAP_TO_LEADER_SQL),
     "circuit_lap_records": (jobs.circuit_lap_records, laps.CIRCUIT_LAP_RECORDS_SQL),
+    "qualifying_gap_to_pole": (jobs.qualifying_gap_to_pole, laps.QUALIFYING_GAP_TO_POLE_SQL),
     "fastest_lap_reconciliation": (jobs.fastest_lap_reconciliation,
                                    laps.FASTEST_LAP_RECONCILIATION_SQL),
     "season_points_with_sprints": (jobs.season_points_with_sprints,
