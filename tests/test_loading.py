@@ -184,3 +184,15 @@ def test_load_warehouse_stops_at_a_failing_table_and_reruns_cleanly(spark, dirs)
     assert second["constructors"].outcome == "skipped"
     third = W.load_warehouse(spark, csv_dir, wh).collect()
     assert all(r.rows_inserted == 0 for r in third)
+
+
+def test_rerun_after_a_partial_write_completes_the_table(spark, dirs):
+    csv_dir, wh = dirs
+    W.create_tables(spark, wh)
+    write(csv_dir, "seasons.csv", SEASONS + "2020,u/a\n2021,u/b\n2022,u/c\n2021,u/b\n")
+    # An interrupted first run that stored one of the three keys.
+    spark.createDataFrame([(2021, "u/b")], SPECS["seasons"].schema).write.mode("append").parquet(
+        W.table_path(wh, "seasons"))
+    result = W.load_table(spark, "seasons", csv_dir, wh)
+    assert (result.rows_read, result.rows_inserted) == (4, 2)
+    assert rows(W.stored(spark, wh, SPECS["seasons"])) == [(2020, "u/a"), (2021, "u/b"), (2022, "u/c")]
