@@ -398,6 +398,11 @@ def qualifying_gap_to_pole(spark: SparkSession, folder: str) -> DataFrame:
     return laps.qualifying_gap_to_pole(Base(spark, folder).qualifying)
 
 
+def pit_stop_loss_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return laps.pit_stop_loss(b.lap_times, b.pit_stops, b.races)
+
+
 def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
     return laps.circuit_lap_records(b.lap_times, b.races)

@@ -301,3 +301,31 @@ SELECT m.qualify_id, m.race_id, m.driver_id, m.constructor_id, m.position, m.bes
        round((m.best_ms - p.pole_ms) * 100.0 / p.pole_ms, 3) AS gap_pct
 FROM ms m JOIN pole p USING (race_id)
 """
+
+
+def pit_stop_loss(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
+                  accuracy: int = 10000) -> DataFrame:
+    """Time lost to pit stops per season and circuit.
+
+    A stop on lap L loses (time of lap L + time of lap L + 1) - 2 x the car's median
+    lap time in that race; stops without both laps timed are left out. The car's
+    median is exact (one race's laps); the season-and-circuit median and 90th
+    percentile of the losses use the mergeable quantile sketch, so a busy circuit is
+    never held whole. ``pit_stops`` must hold one row per (race_id, driver_id, stop).
+    """
+    laps = timed_laps(lap_times).filter(F.col("milliseconds").isNotNull())
+    typical = laps.groupBy(*_CAR).agg(F.median("milliseconds").alias("typical_ms"))
+    stops = pit_stops.select(*_CAR, "lap").distinct()
+    in_lap = laps.select(*_CAR, "lap", F.col("milliseconds").alias("in_ms"))
+    out_lap = laps.select(*_CAR, (F.col("lap") - 1).alias("lap"), F.col("milliseconds").alias("out_ms"))
+    losses = (
+        stops.join(in_lap, [*_CAR, "lap"]).join(out_lap, [*_CAR, "lap"]).join(typical, _CAR)
+        .join(races.select("race_id", F.col("year").alias("season_year"), "circuit_id"), "race_id")
+        .select("season_year", "circuit_id",
+                (F.col("in_ms") + F.col("out_ms") - 2 * F.col("typical_ms")).alias("loss_ms"))
+    )
+    q = F.percentile_approx("loss_ms", [0.5, 0.9], accuracy)
+    return losses.groupBy("season_year", "circuit_id").agg(
+        F.count(F.lit(1)).alias("stops"), F.avg("loss_ms").alias("mean_loss_ms"), q.alias("q"),
+    ).select("season_year", "circuit_id", "stops", "mean_loss_ms",
+             F.col("q")[0].alias("median_loss_ms"), F.col("q")[1].alias("p90_loss_ms"))

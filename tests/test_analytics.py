@@ -101,3 +101,27 @@ def test_distinct_entrants_within_five_percent(spark, scale):
         assert row.entries == entries
         assert abs(row.distinct_drivers - drivers) <= 0.05 * drivers
         assert abs(row.distinct_constructors - teams) <= 0.05 * teams
+
+
+def test_pit_stop_loss_against_brute_force(spark):
+    from statistics import median
+
+    from pitwall.plans import laps as L
+
+    # Made-up laps of two cars in one race, with a repeated lap and a stop whose
+    # out-lap is missing.
+    lap_rows = [(1, 7, lap, 1, "x", ms) for lap, ms in
+                [(1, 90000), (2, 91000), (3, 110000), (4, 108000), (5, 90500), (5, 99000)]]
+    lap_rows += [(1, 8, lap, 2, "x", ms) for lap, ms in [(1, 92000), (2, 93000), (3, 120000)]]
+    stops = [(1, 7, 1, 3, "12:00:00", "20.0", 20000), (1, 8, 1, 3, "12:01:00", "21.0", 21000)]
+    lt = spark.createDataFrame(lap_rows, "race_id long, driver_id long, lap int, position int, "
+                                         "time string, milliseconds long")
+    ps = spark.createDataFrame(stops, "race_id long, driver_id long, stop int, lap int, time string, "
+                                      "duration string, milliseconds long")
+    races = spark.createDataFrame([(1, 2020, 5)], "race_id long, year int, circuit_id long")
+    got = L.pit_stop_loss(lt, ps, races).collect()
+    car7 = [90000, 91000, 110000, 108000, 90500]
+    want = 110000 + 108000 - 2 * median(car7)
+    assert len(got) == 1 and got[0].stops == 1
+    assert got[0].median_loss_ms == pytest.approx(want)
+    assert got[0].mean_loss_ms == pytest.approx(want)
