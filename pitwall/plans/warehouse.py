@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import normalize_nulls
+from pitwall.functions.columns import NULL_MARKERS, normalize_nulls
 from pitwall.operators import constraints as K
 from pitwall.operators import quality as Q
 from pitwall.operators.insert import read_stored, rows_to_insert
@@ -66,8 +66,21 @@ class LoadResult:
 _KEEP = "_keep"
 
 
-def _batch(spark: SparkSession, spec: TableSpec, csv_dir: str) -> DataFrame | None:
-    raw = raw_csv.read_raw(spark, f"{csv_dir.rstrip('/')}/{spec.csv_file}", spec)
+@dataclass(frozen=True)
+class CsvFormat:
+    """How raw files mark missing values, and whether quoted values span lines.
+
+    Multi-line parsing is off by default because it stops a file being split across
+    tasks.
+    """
+
+    null_markers: tuple[str, ...] = NULL_MARKERS
+    multiline: bool = False
+
+
+def _batch(spark: SparkSession, spec: TableSpec, csv_dir: str,
+           fmt: CsvFormat = CsvFormat()) -> DataFrame | None:
+    raw = raw_csv.read_raw(spark, f"{csv_dir.rstrip('/')}/{spec.csv_file}", spec, fmt.multiline)
     if raw is None:
         return None
     # Rows with a missing key field are dropped before anything else, judged on
@@ -75,8 +88,9 @@ def _batch(spark: SparkSession, spec: TableSpec, csv_dir: str) -> DataFrame | No
     keep = F.lit(True)
     if spec.drop_null_keys_first:
         for k in spec.key:
-            keep = keep & normalize_nulls(F.col(k)).isNotNull()
-    return raw_csv.coerce(raw.withColumn(_KEEP, keep), spec, carry=(_KEEP,))
+            keep = keep & normalize_nulls(F.col(k), fmt.null_markers).isNotNull()
+    return raw_csv.coerce(raw.withColumn(_KEEP, keep), spec, carry=(_KEEP,),
+                          null_markers=fmt.null_markers)
 
 
 def validate(spark: SparkSession, spec: TableSpec, batch: DataFrame, warehouse: str) -> dict[str, int]:
@@ -91,7 +105,8 @@ def validate(spark: SparkSession, spec: TableSpec, batch: DataFrame, warehouse:
     return counts
 
 
-def load_table(spark: SparkSession, spec: TableSpec | str, csv_dir: str, warehouse: str) -> LoadResult:
+def load_table(spark: SparkSession, spec: TableSpec | str, csv_dir: str, warehouse: str,
+               fmt: CsvFormat = CsvFormat()) -> LoadResult:
     """Load one raw file into its warehouse table.
 
     The file is read as text, bound by position, cleaned and coerced; the whole batch
@@ -102,7 +117,7 @@ def load_table(spark: SparkSession, spec: TableSpec | str, csv_dir: str, warehou
     stored yet. A missing file gives outcome ``skipped``.
     """
     spec = SPECS[spec] if isinstance(spec, str) else spec
-    batch = _batch(spark, spec, csv_dir)
+    batch = _batch(spark, spec, csv_dir, fmt)
     if batch is None:
         return LoadResult(spec.name, 0, 0, "skipped")
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -131,7 +146,8 @@ def load_and_read(spark: SparkSession, spec: TableSpec | str, csv_dir: str, ware
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_inserted bigint, outcome string"
 
 
-def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str,
+                   fmt: CsvFormat = CsvFormat()) -> DataFrame:
     """Load every raw file in dependency order and report each table.
 
     Outcomes: ``loaded``, ``skipped`` (file absent), ``failed`` (the batch broke a
@@ -142,23 +158,24 @@ def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str) -> DataFra
     rows, failed = [], False
     for spec in LOAD_ORDER:
         if failed:
-            rows.append((spec.name, _lines(spark, spec, csv_dir), 0, "not_run"))
+            rows.append((spec.name, _lines(spark, spec, csv_dir, fmt), 0, "not_run"))
             continue
         try:
-            r = load_table(spark, spec, csv_dir, warehouse)
+            r = load_table(spark, spec, csv_dir, warehouse, fmt)
             rows.append((r.table, r.rows_read, r.rows_inserted, r.outcome))
         except (K.ConstraintViolation, raw_csv.RaggedFileError):
-            rows.append((spec.name, _lines(spark, spec, csv_dir), 0, "failed"))
+            rows.append((spec.name, _lines(spark, spec, csv_dir, fmt), 0, "failed"))
             failed = True
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def _lines(spark: SparkSession, spec: TableSpec, csv_dir: str) -> int:
-    """Data lines of a table's raw file; 0 when the file is absent."""
+def _lines(spark: SparkSession, spec: TableSpec, csv_dir: str, fmt: CsvFormat) -> int:
+    """Data records of a table's raw file; 0 when the file is absent."""
     path = f"{csv_dir.rstrip('/')}/{spec.csv_file}"
     if not raw_csv.exists(spark, path):
         return 0
-    return spark.read.options(**raw_csv.CSV_OPTIONS).csv(path).count()
+    return (spark.read.options(**raw_csv.CSV_OPTIONS)
+            .option("multiLine", str(fmt.multiline).lower()).csv(path).count())
 
 
 # Build ------------------------------------------------------------------------------

@@ -113,11 +113,12 @@ def row_violations(spec: TableSpec, text: dict[str, Column], value: dict[str, Co
     return {k: F.coalesce(v, F.lit(False)) for k, v in rules.items()}
 
 
-def coerce(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataFrame:
+def coerce(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = (),
+           null_markers=C.NULL_MARKERS) -> DataFrame:
     """Typed table columns in table order, plus ``_file_order``, the ``carry``
     columns and one boolean ``_v:<rule>`` column per row rule. Columns the file
-    lacks are added as null."""
-    text = {n: C.normalize_nulls(F.col(n)) for n in spec.file_columns}
+    lacks are added as null; text equal to one of ``null_markers`` is null."""
+    text = {n: C.normalize_nulls(F.col(n), null_markers) for n in spec.file_columns}
     value = {}
     for name, t in spec.columns:
         value[name] = typed_value(spec, name, text[name]) if name in text else F.lit(None).cast(t)

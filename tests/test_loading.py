@@ -196,3 +196,16 @@ def test_rerun_after_a_partial_write_completes_the_table(spark, dirs):
     result = W.load_table(spark, "seasons", csv_dir, wh)
     assert (result.rows_read, result.rows_inserted) == (4, 2)
     assert rows(W.stored(spark, wh, SPECS["seasons"])) == [(2020, "u/a"), (2021, "u/b"), (2022, "u/c")]
+
+
+def test_other_null_markers_and_multiline_values(spark, dirs):
+    csv_dir, wh = dirs
+    write(csv_dir, "status.csv", 'statusId,status\n1,"Engine\nfailure"\n2,NA\n3,ok\n')
+    fmt = W.CsvFormat(null_markers=("\\N", "", "NA"), multiline=True)
+    W.create_tables(spark, wh)
+    with pytest.raises(ConstraintViolation) as err:
+        W.load_table(spark, "status", csv_dir, wh, fmt)
+    assert err.value.violations == {"not_null:status": 1}
+    write(csv_dir, "status.csv", 'statusId,status\n1,"Engine\nfailure"\n3,ok\n')
+    W.load_table(spark, "status", csv_dir, wh, fmt)
+    assert rows(W.stored(spark, wh, SPECS["status"])) == [(1, "Engine\nfailure"), (3, "ok")]
