@@ -380,6 +380,11 @@ def stint_summary(spark: SparkSession, folder: str) -> DataFrame:
     return laps.stint_summary(b.lap_times, b.raw("pit_stops"))
 
 
+def stint_pace_trend(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return laps.stint_pace_trend(b.lap_times, b.raw("pit_stops"))
+
+
 def fastest_lap_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
     return laps.fastest_lap_reconciliation(

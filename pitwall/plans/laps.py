@@ -33,21 +33,49 @@ def timed_laps(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Each car's race split into stints between pit stops, with lap count and pace.
-
-    A lap belongs to stint 1 + the number of distinct stop laps before it, so the lap
-    of a stop ends its stint. Stints without timed laps are absent.
-    """
+def laps_with_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Timed laps with their stint: 1 + the number of distinct stop laps before them."""
     laps = timed_laps(lap_times)
     # The stop laps of one car in one race: a handful of values per car.
     stops = (pit_stops.repartition("race_id").groupBy(*_CAR)
              .agg(F.array_sort(F.collect_set("lap")).alias("stop_laps")))
-    with_stint = laps.join(stops, _CAR, "left").withColumn(
+    return laps.join(stops, _CAR, "left").withColumn(
         "stint",
         (F.lit(1) + F.coalesce(F.size(F.filter("stop_laps", lambda s: s < F.col("lap"))), F.lit(0)))
         .cast("int"),
+    ).drop("stop_laps")
+
+
+def stint_pace_trend(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Least-squares slope of lap time against lap number for every stint, in
+    milliseconds per lap, as a measure of how pace fades over a stint.
+
+    The slope follows from plain sums (laps, sum of laps, of times, of their products
+    and of squared laps), so it is one grouped aggregate, combined map-side. Stints
+    with fewer than two timed laps have a null slope.
+    """
+    timed = laps_with_stints(lap_times, pit_stops).filter(F.col("milliseconds").isNotNull())
+    x, y = F.col("lap").cast("double"), F.col("milliseconds").cast("double")
+    sums = timed.groupBy("race_id", "driver_id", "stint").agg(
+        F.count(F.lit(1)).alias("laps"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"),
     )
+    denominator = F.col("laps") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = (F.col("laps") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator
+    return sums.select(
+        "race_id", "driver_id", "stint", "first_lap", "last_lap", "laps",
+        F.when(denominator != 0, slope).alias("ms_per_lap"),
+    )
+
+
+def stint_summary(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Each car's race split into stints between pit stops, with lap count and pace.
+
+    A lap belongs to stint 1 + the number of distinct stop laps before it, so the lap
+    of a stop ends its stint. Stints without timed laps are absent.
+    """
+    with_stint = laps_with_stints(lap_times, pit_stops)
     return with_stint.groupBy("race_id", "driver_id", "stint").agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),

@@ -125,3 +125,32 @@ def test_pit_stop_loss_against_brute_force(spark):
     assert len(got) == 1 and got[0].stops == 1
     assert got[0].median_loss_ms == pytest.approx(want)
     assert got[0].mean_loss_ms == pytest.approx(want)
+
+
+def test_stint_pace_trend_against_polyfit(spark):
+    import numpy as np
+
+    folder = data_dir("sf0.01")
+    con = duck(folder)
+    laps_ = con.execute(
+        "SELECT race_id, driver_id, lap, min(milliseconds) FROM lap_times WHERE lap IS NOT NULL "
+        "GROUP BY ALL").fetchall()
+    stops = {}
+    for race, driver, lap in con.execute("SELECT DISTINCT race_id, driver_id, lap FROM pit_stops").fetchall():
+        stops.setdefault((race, driver), []).append(lap)
+    groups = {}
+    for race, driver, lap, ms in laps_:
+        if ms is None:
+            continue
+        stint = 1 + sum(1 for s in stops.get((race, driver), []) if s < lap)
+        groups.setdefault((race, driver, stint), []).append((lap, ms))
+    got = {(r.race_id, r.driver_id, r.stint): r for r in jobs.stint_pace_trend(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for key, points in groups.items():
+        row = got[key]
+        assert row.laps == len(points)
+        if len(points) < 2:
+            assert row.ms_per_lap is None
+        else:
+            xs, ys = zip(*points)
+            assert row.ms_per_lap == pytest.approx(np.polyfit(xs, ys, 1)[0], rel=1e-6, abs=1e-6)

@@ -15,7 +15,7 @@ QUERIES = [
     "circuit_lap_records", "standings_reconciliation", "season_points_with_sprints",
     "driver_career_summary", "teammate_head_to_head", "approx_lap_time_quantiles",
     "approx_pit_duration_quantiles", "approx_distinct_drivers_per_season", "quality_report",
-    "qualifying_gap_to_pole", "pit_stop_loss_by_circuit",
+    "qualifying_gap_to_pole", "pit_stop_loss_by_circuit", "stint_pace_trend",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
