@@ -426,6 +426,10 @@ def season_points_with_sprints(spark: SparkSession, folder: str) -> DataFrame:
     return standings.season_points_with_sprints(b.fact, b.raw("sprint_results"), b.races)
 
 
+def sprint_vs_race_form(spark: SparkSession, folder: str) -> DataFrame:
+    return standings.sprint_vs_race_form(season_points_with_sprints(spark, folder))
+
+
 def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
     return standings.driver_career_summary(b.fact, b.stg_qualifying, b.drivers)

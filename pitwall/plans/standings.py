@@ -215,3 +215,24 @@ FROM fact a JOIN fact b
   ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id
 GROUP BY a.season_year, a.constructor_id, a.driver_id, b.driver_id
 """
+
+
+def sprint_vs_race_form(season_points: DataFrame) -> DataFrame:
+    """Points per race against points per sprint for each driver and season, from
+    ``season_points_with_sprints``; a rate is null without entries of its kind."""
+    return season_points.select(
+        "season_year", "driver_id", "races", "sprints",
+        F.when(F.col("races") > 0, F.col("race_points") / F.col("races")).cast("double")
+        .alias("points_per_race"),
+        F.when(F.col("sprints") > 0, F.col("sprint_points") / F.col("sprints")).cast("double")
+        .alias("points_per_sprint"),
+    )
+
+
+SPRINT_VS_RACE_FORM_SQL = f"""
+WITH season AS ({SEASON_POINTS_WITH_SPRINTS_SQL})
+SELECT season_year, driver_id, races, sprints,
+       CASE WHEN races > 0 THEN CAST(race_points AS DOUBLE) / races END AS points_per_race,
+       CASE WHEN sprints > 0 THEN CAST(sprint_points AS DOUBLE) / sprints END AS points_per_sprint
+FROM season
+"""

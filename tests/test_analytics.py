@@ -20,6 +20,7 @@ CASES = {
     "standings_reconciliation": (jobs.standings_reconciliation,
                                  standings.STANDINGS_RECONCILIATION_SQL),
     "driver_career_summary": (jobs.driver_career_summary, standings.DRIVER_CAREER_SUMMARY_SQL),
+    "sprint_vs_race_form": (jobs.sprint_vs_race_form, standings.SPRINT_VS_RACE_FORM_SQL),
     "teammate_head_to_head": (jobs.teammate_head_to_head, standings.TEAMMATE_HEAD_TO_HEAD_SQL),
 }
 
