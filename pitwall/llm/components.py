@@ -13,15 +13,15 @@ def star(edges: DataFrame, large: bool) -> DataFrame:
     if large:
         edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    if large:  # a stored side lets Spark split the partition of a node with very many neighbours
+        least = store.stored(least, "least")
     linked = edges.join(least, "a").withColumn("least", F.least("least", "a"))
     out = linked.select(F.greatest("b", "least").alias("a"), F.least("b", "least").alias("b"), F.col("a").alias("of"))
     if large:
-        out = out.filter(F.col("a") > F.col("of"))
+        out = out.filter(F.col("a") > F.col("of")).drop("of")
     else:
-        own = least.select("a", F.col("least").alias("b"))
-        out = out.drop("of").unionByName(own)
-        return out.filter("a != b").distinct()
-    return out.drop("of").filter("a != b").distinct()
+        out = out.drop("of").unionByName(least.select("a", F.col("least").alias("b")))
+    return out.filter("a != b").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:

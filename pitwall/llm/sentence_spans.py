@@ -109,12 +109,14 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
         raise ValueError("documents already have a column named removed")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     all_runs = texts.mapInArrow(spans, "run long, doc_id long, text_hash long, first long, end long")
+    # Stored sides of a join let Spark split the partition of a passage that very many documents hold.
     repeated = all_runs.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
+    repeated = store.stored(repeated, "repeated")
     places = all_runs.join(repeated, "run").withColumn(
         "place", F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "text_hash", "first")
     )
     places = store.stored(places, "repeated-runs")
-    least = places.groupBy("run").agg(F.min("place").alias("least"))
+    least = store.stored(places.groupBy("run").agg(F.min("place").alias("least")), "first-places")
     later = places.join(least, "run").filter(F.col("place") != F.col("least"))
     cuts = (
         later.groupBy(F.col("place.doc_id").alias("_of"), F.col("place.text_hash").alias("_hash"))
