@@ -19,6 +19,10 @@ from pitwall.operators.dedupe import first_per_key, one_per_key
 from pitwall.plans import (analyses, approx, laps, models, prediction, ratings, reports,
                            standings, warehouse)
 from pitwall.sources.raw import FILE_ORDER, RaceTables
+from pitwall.sources.tables import SPECS
+
+# Base tables whose raw file has another name.
+GIVEN_NAMES = {"status": "race_status"}
 
 # The season whose first race picks the race and circuit of single-race reports.
 FEATURED_SEASON = 2023
@@ -104,7 +108,17 @@ class Base:
 
     @property
     def fact(self) -> DataFrame:
-        return models.fact_race_results(self.results, self.races)
+        return self.fact_with(*models.FACT_COLUMNS)
+
+    def fact_with(self, *columns: str) -> DataFrame:
+        """The results fact with these columns only; no others are read."""
+        return models.fact_race_results(self.results, self.races, columns)
+
+    @property
+    def entries(self) -> DataFrame:
+        """The fact's columns that marts and standings are made from."""
+        return self.fact_with("race_id", "driver_id", "constructor_id", "season_year", "grid",
+                              "position", "position_order", "points", "finish_position_delta")
 
     @property
     def dim_driver(self) -> DataFrame:
@@ -116,24 +130,40 @@ class Base:
 
     @property
     def quali_mart(self) -> DataFrame:
-        return models.mart_quali_vs_finish(self.fact, self.stg_qualifying)
+        return models.mart_quali_vs_finish(self.entries, self.stg_qualifying)
 
     @property
     def pit_mart(self) -> DataFrame:
-        return models.mart_pitstop_impact(self.fact, self.stg_qualifying, self.pit_stops)
+        return models.mart_pitstop_impact(self.entries, self.stg_qualifying, self.pit_stops)
 
     @property
     def season_mart(self) -> DataFrame:
-        return models.mart_driver_constructor_performance(self.fact, self.drivers, self.constructors)
+        return models.mart_driver_constructor_performance(self.entries, self.drivers, self.constructors)
 
 
 class Dashboard(Base):
-    """Base tables plus the dashboard's default parameters, looked up once."""
+    """Base tables plus the dashboard's default parameters, looked up once.
+
+    No report shows a mart's ranks, so the marts come without them here, and a report's
+    season, race or circuit filter reaches the scans.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: dt.date | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
 
+    @property
+    def quali_mart(self) -> DataFrame:
+        return models.qualifying_gains(self.entries, self.stg_qualifying)
+
+    @property
+    def pit_mart(self) -> DataFrame:
+        return models.pitstop_entries(self.entries, self.stg_qualifying, self.pit_stops)
+
+    @property
+    def season_mart(self) -> DataFrame:
+        return models.season_performance(self.entries, self.drivers, self.constructors)
+
     @cached_property
     def bounds(self) -> tuple[int, int]:
         row = reports.year_bounds(self.season_mart, self.as_of).first()
@@ -281,7 +311,7 @@ def constructor_circuit_consistency(spark: SparkSession, folder: str) -> DataFra
 # Reports ------------------------------------------------------------------------
 
 def year_bounds(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    return reports.year_bounds(Base(spark, folder).season_mart, as_of)
+    return reports.year_bounds(Dashboard(spark, folder).season_mart, as_of)
 
 
 def driver_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,13 +447,26 @@ def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def standings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return standings.standings_reconciliation(b.driver_standings, b.fact, b.raw("sprint_results"),
+    return standings.standings_reconciliation(b.driver_standings, b.entries, b.raw("sprint_results"),
                                               b.races)
 
 
+def constructor_standings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    published = one_per_key(b.raw("constructor_standings"), ["constructor_standing_id"])
+    return standings.constructor_standings_reconciliation(published, b.entries, b.raw("sprint_results"),
+                                                          b.races)
+
+
+def retirement_causes(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    fact = b.fact_with("season_year", "constructor_id", "status_id")
+    return standings.retirement_causes(fact, b.status)
+
+
 def season_points_with_sprints(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return standings.season_points_with_sprints(b.fact, b.raw("sprint_results"), b.races)
+    return standings.season_points_with_sprints(b.entries, b.raw("sprint_results"), b.races)
 
 
 def sprint_vs_race_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,11 +475,11 @@ def sprint_vs_race_form(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return standings.driver_career_summary(b.fact, b.stg_qualifying, b.drivers)
+    return standings.driver_career_summary(b.entries, b.stg_qualifying, b.drivers)
 
 
 def teammate_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
-    return standings.teammate_head_to_head(Base(spark, folder).fact)
+    return standings.teammate_head_to_head(Base(spark, folder).entries)
 
 
 # Approximate aggregates -----------------------------------------------------------
@@ -466,20 +509,25 @@ def _reduced_base(b: Base) -> dict[str, DataFrame]:
     }
 
 
+def _delivered(b: Base) -> dict[str, DataFrame]:
+    """The base tables whose keys are tested, as delivered."""
+    return {"seasons": b.seasons, "circuits": b.circuits, "drivers": b.drivers,
+            "constructors": b.constructors, "status": b.status, "races": b.races,
+            "results": b.raw("results")}
+
+
 def build_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Build and test every model from the raw tables of ``folder``; the warehouse is
     written to ``location`` (a new folder under the checkpoint directory by default)."""
     location = location or warehouse.work_dir(spark, "warehouse")
-    return warehouse.build_warehouse(spark, _reduced_base(Base(spark, folder)), location)
+    b = Base(spark, folder)
+    return warehouse.build_warehouse(spark, _reduced_base(b), location, _delivered(b))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 41 data tests: base-table keys as delivered, models from reduced tables."""
     b = Base(spark, folder)
-    delivered = {"seasons": b.seasons, "circuits": b.circuits, "drivers": b.drivers,
-                 "constructors": b.constructors, "status": b.status, "races": b.races,
-                 "results": b.raw("results")}
-    return warehouse.quality_report(delivered, warehouse.built_models(_reduced_base(b)))
+    return warehouse.quality_report(_delivered(b), warehouse.built_models(_reduced_base(b), ranked=False))
 
 
 def cluster_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -505,10 +553,10 @@ def sql_query(spark: SparkSession, folder: str, sql: str = SEASON_WINS_SQL,
     (schema ``marts``), names resolving in ``schema`` first. The default query counts
     wins per driver in the last season before today."""
     b = Base(spark, folder)
-    models_ = warehouse.built_models(_reduced_base(b))
+    # Ranks take a sort of every season, so only SQL that names a mart gets them.
+    models_ = warehouse.built_models(_reduced_base(b), ranked="mart_" in sql.lower())
     schemas = {
-        "public": {name: b.raw(name) for name in ("seasons", "circuits", "drivers", "constructors",
-                                                  "races", "results", "qualifying", "pit_stops")},
+        "public": {name: b.raw(GIVEN_NAMES.get(name, name)) for name in SPECS},
         "marts": {n: df for n, df in models_.items() if not n.startswith("stg_")},
     }
     if params is None:
@@ -520,18 +568,18 @@ def sql_query(spark: SparkSession, folder: str, sql: str = SEASON_WINS_SQL,
 
 def driver_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return ratings.elo_ratings(b.fact, b.races)
+    return ratings.elo_ratings(b.entries, b.races)
 
 
 def finish_position_model(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
-    return prediction.predict_finish(b.fact, b.stg_qualifying, b.races)
+    return prediction.predict_finish(b.entries, b.stg_qualifying, b.races)
 
 
 def finish_position_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Mean absolute error of the finish model and of the baseline on later seasons."""
     b = Base(spark, folder)
-    fact = b.fact
+    fact = b.entries
     return prediction.prediction_errors(
         prediction.predict_finish(fact, b.stg_qualifying, b.races), fact)
 

@@ -1,6 +1,7 @@
 """Keep one row per key.
 
-Both helpers are aggregations rather than ``row_number`` windows. An aggregation is
+Keys that rarely repeat are found from the key and the order alone, and only later
+copies are removed; other picks are aggregations rather than ``row_number`` windows. An aggregation is
 combined map-side before the shuffle, so a key that holds a large share of the rows is
 reduced in every task first instead of landing whole in one task; a window would send
 every row of the key to one task.
@@ -9,6 +10,8 @@ every row of the key to one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +33,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = FILE_ORDE
                   keep_order: bool = False) -> DataFrame:
     """The first row per key by ``order_col`` (the file order by default).
 
-    Later rows with the same key are skipped, never merged. The order column is
-    dropped unless ``keep_order`` is set.
+    Later rows with the same key are skipped, never merged; the order must differ
+    between them. The order column is dropped unless ``keep_order`` is set. Filters and
+    column choices on the result reach the scan of ``df``.
     """
-    return _pick(df, keys, F.col(order_col), () if keep_order else (order_col,))
+    renamed = {k: f"_of_{k}" for k in keys}
+    repeats = (df.groupBy(*[F.col(k).alias(n) for k, n in renamed.items()])
+               .agg(F.min(order_col).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+               .filter("_copies > 1"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(n)) for k, n in renamed.items()))
+    joined = df.join(repeats, same, "left").filter(
+        F.isnull("_copies") | (F.col(order_col) == F.col("_first")))
+    return joined.select(*[c for c in df.columns if keep_order or c != order_col])
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

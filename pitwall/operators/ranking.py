@@ -6,13 +6,14 @@ rows inside each task before the shuffle. A rank over every row of a large group
 entries of a season) would put the whole group in one task, so :func:`rank_within`
 and :func:`ntile_within` use ordered ranges instead:
 
-1. range-partition the rows on (group, sort keys), so each partition holds a
-   contiguous slice of the sort order and equal keys land in the same slice;
+1. range-partition the rows on (group, sort keys, tie breakers), so each partition
+   holds a contiguous slice of the sort order and many equal keys spread over slices;
 2. rank each row within its slice and group (a window over one slice), and write
    the result once, since slice numbers come from sampled bounds;
 3. count rows per (slice, group) - a table of at most partitions + groups rows - and
    turn the counts into each slice's offset within its group;
-4. add the offset to the local rank.
+4. add the offset to the local rank; a slice that begins amid equal keys takes their
+   rank from the slice where they begin.
 
 Ranks with gaps, row numbers and n-tiles follow exactly; dense ranks need distinct
 keys per slice and are left to the plain window.
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _METHODS = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}
-_SLICE, _LOCAL, _N, _BEFORE, _TOTAL = "_slice", "_local", "_n", "_before", "_total"
+_SLICE, _LOCAL, _N, _BEFORE, _TOTAL, _TIED = "_slice", "_local", "_n", "_before", "_total", "_tied"
 
 
 def window_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
@@ -37,11 +38,11 @@ def window_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], ou
 
 
 def _sliced(df: DataFrame, group: Sequence[str], order: Sequence[Column], method: str,
-            slices: int | None) -> DataFrame:
+            slices: int | None, ties: Sequence[str] = (), spread: Sequence[str] = ()) -> DataFrame:
     """Rows with their slice, local rank, and the slice's offset and group size."""
     spark = df.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in group], *order)
+    ranged = df.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in group], *order, *spread)
     ranged = ranged.withColumn(_SLICE, F.spark_partition_id())
     # The slice of a row depends on sampled range bounds, so the locally ranked rows
     # are written once (a reliable checkpoint in the session's checkpoint directory)
@@ -49,10 +50,23 @@ def _sliced(df: DataFrame, group: Sequence[str], order: Sequence[Column], method
     local = ranged.withColumn(
         _LOCAL, _METHODS[method]().over(Window.partitionBy(_SLICE, *group).orderBy(*order))
     ).checkpoint()
-    counts = local.groupBy(_SLICE, *group).agg(F.count(F.lit(1)).alias(_N))
+    key = F.struct(*ties) if ties else F.col(_LOCAL)
+    counts = local.groupBy(_SLICE, *group).agg(
+        F.count(F.lit(1)).alias(_N), F.min_by(key, _LOCAL).alias("_first"),
+        F.max_by(key, _LOCAL).alias("_last"), F.max(_LOCAL).alias("_last_rank"))
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    if ties:
+        in_turn = Window.partitionBy(*group).orderBy(_SLICE)
+        counts = counts.withColumn("_amid", F.coalesce(
+            F.col("_first") == F.lag("_last").over(in_turn), F.lit(False)))
+        begins = F.when(~F.col("_amid") | (F.col("_last_rank") > 1),
+                        F.coalesce(F.sum(_N).over(earlier), F.lit(0)) + F.col("_last_rank"))
+        counts = counts.withColumn("_begins", begins).withColumn(_TIED, F.when(
+            F.col("_amid"), F.last("_begins", ignorenulls=True).over(earlier)))
+    else:
+        counts = counts.withColumn(_TIED, F.lit(None).cast("long"))
     offsets = counts.select(
-        _SLICE, *group,
+        _SLICE, *group, _TIED,
         F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE),
         F.sum(_N).over(Window.partitionBy(*group)).alias(_TOTAL),
     )
@@ -60,18 +74,22 @@ def _sliced(df: DataFrame, group: Sequence[str], order: Sequence[Column], method
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
-                method: str = "rank", slices: int | None = None) -> DataFrame:
+                method: str = "rank", slices: int | None = None, ties: Sequence[str] = (),
+                spread: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: ``method`` (``rank`` or ``row_number``) over ``order`` within each
     ``group``, computed over ordered slices so no group is held by one task.
 
     ``row_number`` needs a total order (end ``order`` with unique columns) for a
-    deterministic result.
+    deterministic result. With ``rank``, many rows with equal keys spread over slices if
+    ``ties`` names the columns that ``order`` sorts by and ``spread`` columns that tell
+    tied rows apart.
     """
     if method == "dense_rank":
         return window_rank(df, group, order, out, method)
-    sliced = _sliced(df, group, order, method, slices)
-    return sliced.withColumn(out, (F.col(_LOCAL) + F.col(_BEFORE)).cast("int")).drop(
-        _SLICE, _LOCAL, _BEFORE, _TOTAL)
+    sliced = _sliced(df, group, order, method, slices, ties, spread)
+    place = F.when((F.col(_LOCAL) == 1) & F.col(_TIED).isNotNull(), F.col(_TIED)).otherwise(
+        F.col(_LOCAL) + F.col(_BEFORE))
+    return sliced.withColumn(out, place.cast("int")).drop(_SLICE, _LOCAL, _BEFORE, _TOTAL, _TIED)
 
 
 def top_ranks(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
@@ -99,4 +117,4 @@ def ntile_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], n
     bucket = F.when(i < big, F.floor(i / (size + 1))).otherwise(
         rem + F.floor((i - big) / F.greatest(size, F.lit(1))))
     return sliced.withColumn(out, (bucket + 1).cast("int")).drop(
-        _SLICE, _LOCAL, _BEFORE, _TOTAL)
+        _SLICE, _LOCAL, _BEFORE, _TOTAL, _TIED)

@@ -2,12 +2,16 @@
 
 Staging models rename base-table columns. Dimensions add display columns. The fact
 keeps the best result per race and driver. The marts derive per-entry and per-season
-metrics from the fact. Every function takes and returns DataFrames and triggers no
-Spark action; base tables are expected reduced to one row per primary key.
+metrics from the fact. Every function takes and returns DataFrames; those that rank
+whole seasons write a checkpoint. The rows of each mart are also there without their
+ranks, for readers that filter them. Base tables are expected reduced to one row per
+primary key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,54 +166,64 @@ FACT_COLUMNS = (
 )
 
 
-def fact_race_results(results: DataFrame, races: DataFrame) -> DataFrame:
+def fact_race_results(results: DataFrame, races: DataFrame,
+                      columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The best result per race and driver, with its season and places gained.
 
     Best means the lowest finish order (nulls last), then the most points, then the
     lowest result id; the points of other rows for that pair are dropped, not added.
     Results of unknown races are dropped. ``finish_position_delta`` is grid minus
-    finish order, so a pit-lane start (grid 0) counts as slot 0.
+    finish order, so a pit-lane start (grid 0) counts as slot 0. Naming the columns keeps
+    all others out of the scan.
     """
+    needed = {"race_id", "driver_id", "position_order", "points", "result_id", *columns}
+    if "finish_position_delta" in columns:
+        needed.add("grid")
+    staged = stg_results(results)
     best = best_per_key(
-        stg_results(results), ["race_id", "driver_id"],
+        staged.select(*[c for c in staged.columns if c in needed]), ["race_id", "driver_id"],
         [asc("position_order", nulls_last=True), desc("points"), asc("result_id")],
     )
     seasons = races.select("race_id", F.col("year").alias("season_year"))
-    fact = best.join(seasons, "race_id", "inner").withColumn(
-        "finish_position_delta", F.col("grid") - F.col("position_order")
-    )
-    return fact.select(*FACT_COLUMNS)
+    fact = best.join(seasons, "race_id", "inner")
+    if "finish_position_delta" in columns:
+        fact = fact.withColumn("finish_position_delta", F.col("grid") - F.col("position_order"))
+    return fact.select(*columns)
 
 
-def mart_quali_vs_finish(fact: DataFrame, qualifying_staged: DataFrame) -> DataFrame:
-    """Places gained from qualifying to finish per fact entry that qualified, numbered
-    1 to n within the season by gain, then points (ties broken by race and driver)."""
+def qualifying_gains(fact: DataFrame, qualifying_staged: DataFrame) -> DataFrame:
+    """Places gained from qualifying to finish per fact entry that qualified."""
     quali = qualifying_staged.filter(F.col("qualifying_position").isNotNull()).select(
         "race_id", "driver_id", "qualifying_position"
     )
-    rows = fact.join(quali, ["race_id", "driver_id"], "inner").select(
+    return fact.join(quali, ["race_id", "driver_id"], "inner").select(
         "season_year", "race_id", "driver_id", "constructor_id", "qualifying_position",
         F.col("position_order").alias("finish_position"),
         "points",
         (F.col("qualifying_position") - F.col("position_order")).alias("qualify_to_finish_delta"),
     )
+
+
+def mart_quali_vs_finish(fact: DataFrame, qualifying_staged: DataFrame) -> DataFrame:
+    """Qualifying gains, numbered 1 to n within the season by gain, then points (ties
+    broken by race and driver)."""
     return rank_within(
-        rows, ["season_year"],
+        qualifying_gains(fact, qualifying_staged), ["season_year"],
         [F.col("qualify_to_finish_delta").desc_nulls_first(), F.col("points").desc_nulls_first(),
          F.col("race_id").asc(), F.col("driver_id").asc()],
         "season_overperformance_rank", "row_number",
     )
 
 
-def mart_pitstop_impact(fact: DataFrame, qualifying_staged: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Every fact entry with its pit totals, gain from qualifying and pit-time rank.
+def pitstop_entries(fact: DataFrame, qualifying_staged: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Every fact entry with its pit totals and gain from qualifying.
 
     ``pit_stops`` must hold one row per (race_id, driver_id, stop). An entry without
-    stops has count 0 and null mean and total, and ranks as if its total were 0.
+    stops has count 0 and null mean and total.
     """
     totals = pit_totals(pit_stops)
     quali = qualifying_staged.select("race_id", "driver_id", "qualifying_position")
-    rows = (
+    return (
         fact.join(quali, ["race_id", "driver_id"], "left")
         .join(totals, ["race_id", "driver_id"], "left")
         .select(
@@ -221,11 +235,18 @@ def mart_pitstop_impact(fact: DataFrame, qualifying_staged: DataFrame, pit_stops
             (F.col("qualifying_position") - F.col("position_order")).alias("adjusted_finish_gain"),
         )
     )
+
+
+def mart_pitstop_impact(fact: DataFrame, qualifying_staged: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Pit-stop entries with their pit-time rank in the season; an entry without stops
+    ranks as if its total were 0."""
+    rows = pitstop_entries(fact, qualifying_staged, pit_stops).withColumn(
+        "_total_ms", F.coalesce(F.col("total_pit_stop_ms"), F.lit(0)))
     return rank_within(
-        rows, ["season_year"],
-        [F.coalesce(F.col("total_pit_stop_ms"), F.lit(0)).asc(), F.col("points").desc_nulls_first()],
+        rows, ["season_year"], [F.col("_total_ms").asc(), F.col("points").desc_nulls_first()],
         "pit_efficiency_rank_in_season", "rank",
-    )
+        ties=["_total_ms", "points"], spread=["race_id", "driver_id"],
+    ).drop("_total_ms")
 
 
 def season_driver_totals(fact: DataFrame) -> DataFrame:
@@ -248,18 +269,30 @@ def mart_driver_constructor_performance(fact: DataFrame, drivers: DataFrame,
     skip. A driver who changed team has one row per team.
     """
     order = [F.col("total_points").desc_nulls_first(), F.col("wins").desc_nulls_first()]
-    totals = season_driver_totals(fact)
-    # Totals per driver and team are few per season, so plain windows serve.
-    ranked = window_rank(totals, ["season_year"], order, "driver_rank_in_season")
+    ranked = rank_within(season_driver_totals(fact), ["season_year"], order, "driver_rank_in_season",
+                         ties=["total_points", "wins"], spread=["driver_id", "constructor_id"])
+    # A team has few drivers in a season, so a plain window serves.
     ranked = window_rank(ranked, ["season_year", "constructor_id"], order,
                          "constructor_internal_driver_rank")
+    return _named_totals(ranked, drivers, constructors).select(
+        *SEASON_COLUMNS, "driver_rank_in_season", "constructor_internal_driver_rank")
+
+
+def season_performance(fact: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Season totals per driver and team with names, without ranks."""
+    return _named_totals(season_driver_totals(fact), drivers, constructors).select(*SEASON_COLUMNS)
+
+
+SEASON_COLUMNS = (
+    "season_year", "driver_id", "driver_full_name", "constructor_id", "constructor_name",
+    "races_participated", "total_points", "avg_finish_position", "wins", "podiums",
+)
+
+
+def _named_totals(totals: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     names = dim_driver(drivers).select("driver_id", "driver_full_name")
     teams = constructors.select("constructor_id", F.col("name").alias("constructor_name"))
-    return ranked.join(names, "driver_id", "inner").join(teams, "constructor_id", "inner").select(
-        "season_year", "driver_id", "driver_full_name", "constructor_id", "constructor_name",
-        "races_participated", "total_points", "avg_finish_position", "wins", "podiums",
-        "driver_rank_in_season", "constructor_internal_driver_rank",
-    )
+    return totals.join(names, "driver_id", "inner").join(teams, "constructor_id", "inner")
 
 
 # Independent SQL (DuckDB) over the raw tables registered as views under their names,

@@ -201,12 +201,12 @@ def race_detail(fact: DataFrame, drivers: DataFrame, constructors: DataFrame,
 
 
 def _championship(totals: DataFrame, name: str, top_n: int) -> DataFrame:
-    # One season's totals: a few hundred rows at most, so one ordered window is cheap.
-    w = Window.orderBy(F.col("total_points").desc(), F.col("wins").desc())
+    # The first rows in order of standing have the standings of the whole table.
+    order = [F.col("total_points").desc(), F.col("wins").desc()]
     return (
-        totals.withColumn("standing_position", F.dense_rank().over(w))
+        totals.orderBy(*order, name, "_id").limit(top_n)
+        .withColumn("standing_position", F.dense_rank().over(Window.orderBy(*order)))
         .orderBy("standing_position", name, "_id")
-        .limit(top_n)
         .select("standing_position", name, "total_points", "wins", "podiums")
     )
 

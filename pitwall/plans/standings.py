@@ -236,3 +236,87 @@ SELECT season_year, driver_id, races, sprints,
        CASE WHEN sprints > 0 THEN CAST(sprint_points AS DOUBLE) / sprints END AS points_per_sprint
 FROM season
 """
+
+
+def constructor_standings_reconciliation(published: DataFrame, fact: DataFrame, sprints: DataFrame,
+                                         races: DataFrame) -> DataFrame:
+    """Published team standings whose points or wins differ from race and sprint results.
+
+    ``published`` has one row per standings id. Points count for the team named in
+    the result row; a sprint win is no win.
+    """
+    won = (F.col("position_order") == 1) & F.col("position").isNotNull()
+    scored = fact.select("race_id", "constructor_id", "points", F.when(won, 1).otherwise(0).alias("wins"))
+    scored = scored.unionByName(sprint_entries(sprints).select("race_id", "constructor_id", "points", F.lit(0).alias("wins")))
+    rounds = races.select("race_id", F.col("year").alias("season"), "round")
+    per_round = scored.join(rounds, "race_id").groupBy("season", "constructor_id", "round").agg(
+        F.sum("points").alias("points"), F.sum("wins").alias("wins"))
+    shown = published.join(rounds, "race_id").select(
+        "season", "constructor_id", "round", "constructor_standing_id", "race_id",
+        F.col("points").alias("published_points"), F.col("wins").alias("published_wins"))
+    # A team has one row per round of a season on either side: a short running total.
+    upto = Window.partitionBy("season", "constructor_id").orderBy("round")
+    totals = shown.unionByName(per_round, allowMissingColumns=True).withColumns({
+        "computed_points": F.coalesce(F.sum("points").over(upto), F.lit(0)).cast("decimal(18,2)"),
+        "computed_wins": F.coalesce(F.sum("wins").over(upto), F.lit(0)).cast("bigint")})
+    return totals.filter(
+        F.col("constructor_standing_id").isNotNull()
+        & ((F.col("published_points") != F.col("computed_points"))
+           | (F.col("published_wins") != F.col("computed_wins")))
+    ).select("constructor_standing_id", "race_id", "constructor_id", "published_points",
+             "computed_points", "published_wins", "computed_wins")
+
+
+CONSTRUCTOR_STANDINGS_RECONCILIATION_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER () AS n FROM results),
+entry AS (
+    SELECT * FROM (SELECT * FROM numbered QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY n) = 1)
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id
+                               ORDER BY position_order NULLS LAST, points DESC, result_id) = 1
+), sprint AS (
+    SELECT * FROM sprint_results
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY sprint_result_id) = 1
+), scored AS (
+    SELECT race_id, constructor_id, points, position_order = 1 AND position IS NOT NULL AS won FROM entry
+    UNION ALL SELECT race_id, constructor_id, points, false FROM sprint
+), counted AS (
+    SELECT s.constructor_standing_id, s.race_id, s.constructor_id, s.points AS published_points,
+           coalesce(sum(p.points), 0)::DECIMAL(18,2) AS computed_points, s.wins AS published_wins,
+           count(*) FILTER (WHERE p.won) AS computed_wins
+    FROM (SELECT DISTINCT * FROM constructor_standings) s JOIN races r ON r.race_id = s.race_id
+    LEFT JOIN (SELECT q.year, q.round, c.* FROM scored c JOIN races q ON q.race_id = c.race_id) p
+      ON p.year = r.year AND p.round <= r.round AND p.constructor_id = s.constructor_id
+    GROUP BY ALL
+)
+SELECT * FROM counted WHERE published_points <> computed_points OR published_wins <> computed_wins
+"""
+
+
+def retirement_causes(fact: DataFrame, status: DataFrame) -> DataFrame:
+    """What stopped each team's cars per season, with the share of the team's entries.
+
+    A car finished if its status is "Finished" or starts with "+" (laps behind)."""
+    texts = status.select("status_id", F.col("status").alias("cause"))
+    entries = fact.join(texts, "status_id", "left").groupBy("season_year", "constructor_id", "cause").agg(
+        F.count(F.lit(1)).alias("cars"))
+    team = Window.partitionBy("season_year", "constructor_id")
+    shares = entries.withColumn("entry_share", F.col("cars") / F.sum("cars").over(team))
+    return shares.filter((F.col("cause") != "Finished") & ~F.col("cause").startswith("+"))
+
+
+RETIREMENT_CAUSES_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER () AS n FROM results),
+entry AS (
+    SELECT * FROM (SELECT * FROM numbered QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY n) = 1)
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id
+                               ORDER BY position_order NULLS LAST, points DESC, result_id) = 1
+), teams AS (
+    SELECT r.year AS season_year, e.constructor_id, s.status AS cause
+    FROM entry e JOIN races r USING (race_id) LEFT JOIN race_status s USING (status_id)
+)
+SELECT t.season_year, t.constructor_id, t.cause, count(*) AS cars, count(*) / any_value(a.n)::DOUBLE AS entry_share
+FROM teams t JOIN (SELECT season_year, constructor_id, count(*) AS n FROM teams GROUP BY ALL) a
+  ON a.season_year = t.season_year AND a.constructor_id = t.constructor_id
+WHERE t.cause <> 'Finished' AND t.cause NOT LIKE '+%'
+GROUP BY t.season_year, t.constructor_id, t.cause
+"""

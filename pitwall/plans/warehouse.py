@@ -239,13 +239,15 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, wareho
     return spark.read.parquet(path)
 
 
-def build_warehouse(spark: SparkSession, base: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, base: Mapping[str, DataFrame], warehouse: str,
+                    delivered: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Build the 18 models in dependency order, write them, then run the data tests.
 
     ``warehouse`` must not hold the model tables yet (each build goes to a new
     location). Staging models become views; dimensions, the fact and the marts are written as
     tables, each read back before its dependants are built so the fact is computed
-    once. The data-test report is written as the ``quality_report`` table. Returns one
+    once. The data-test report is written as the ``quality_report`` table; it tests the
+    base tables as ``delivered`` (``base`` where that is not given). Returns one
     row per model: ``(model_name, materialized, row_count)``.
     """
     frames = model_frames(base)
@@ -263,7 +265,7 @@ def build_warehouse(spark: SparkSession, base: Mapping[str, DataFrame], warehous
     }
     for name, df in marts.items():
         built[name] = materialize(spark, df, name, "table", warehouse)
-    report = quality_report(base, built)
+    report = quality_report(delivered or base, built)
     report.write.mode("errorifexists").parquet(table_path(warehouse, "quality_report"))
     rows = [(n, "view" if n.startswith("stg_") else "table", built[n].count()) for n in MODEL_ORDER]
     return spark.createDataFrame(rows, "model_name string, materialized string, row_count bigint")
@@ -313,10 +315,18 @@ def quality_report(base: Mapping[str, DataFrame], built: Mapping[str, DataFrame]
     return Q.run_tests(tables, data_tests())
 
 
-def built_models(base: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Dimensions, fact and marts as lazy DataFrames, without writing them."""
+def built_models(base: Mapping[str, DataFrame], ranked: bool = True) -> dict[str, DataFrame]:
+    """Dimensions, fact and marts as DataFrames, without writing them; the marts come
+    without their ranks unless ``ranked``."""
     frames = model_frames(base)
     fact = frames["fact_race_results"]
+    if not ranked:
+        frames["mart_quali_vs_finish"] = models.qualifying_gains(fact, frames["stg_qualifying"])
+        frames["mart_pitstop_impact"] = models.pitstop_entries(fact, frames["stg_qualifying"],
+                                                               base["pit_stops"])
+        frames["mart_driver_constructor_performance"] = models.season_performance(
+            fact, base["drivers"], base["constructors"])
+        return frames
     frames["mart_quali_vs_finish"] = models.mart_quali_vs_finish(fact, frames["stg_qualifying"])
     frames["mart_pitstop_impact"] = models.mart_pitstop_impact(fact, frames["stg_qualifying"],
                                                                base["pit_stops"])
@@ -376,12 +386,18 @@ def sql_query(spark: SparkSession, sql: str, params: Mapping[str, object] | None
     """Run a caller's SQL with named parameters (``:name``) bound by Spark.
 
     Table names resolve in ``schema`` first, then in ``default_schema``. Parameters
-    are bound as literals by the SQL parser, never pasted into the text.
+    are bound as literals by the SQL parser, never pasted into the text. An unknown
+    schema is refused. The names are gone after the call; the result keeps working.
     """
-    if schemas:
-        path = (schema, default_schema) if schema else (default_schema,)
-        register_tables(spark, schemas, tuple(s for s in path if s))
-    return spark.sql(sql, args=dict(params or {}))
+    schemas = schemas or {}
+    if schema and schema not in schemas:
+        raise ValueError(f"unknown schema {schema!r}; there are {', '.join(sorted(schemas))}")
+    names = register_tables(spark, schemas, (schema, default_schema) if schema else (default_schema,))
+    try:
+        return spark.sql(sql, args=dict(params or {}))
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
 
 
 # Independent SQL (DuckDB) over the raw tables registered as views under their names.

@@ -17,6 +17,7 @@ FILE_ORDER = "_file_order"
 RACE_TABLES = (
     "seasons", "circuits", "drivers", "constructors", "race_status", "races", "results",
     "qualifying", "sprint_results", "lap_times", "pit_stops", "driver_standings",
+    "constructor_standings", "constructor_results",
 )
 
 

@@ -199,7 +199,7 @@ DRIVER_STANDINGS = TableSpec(
 CONSTRUCTOR_STANDINGS = TableSpec(
     "constructor_standings",
     (("constructor_standing_id", LONG), ("race_id", LONG), ("constructor_id", LONG),
-     ("points", dec(6, 2)), ("position", INT), ("position_text", STR), ("wins", INT)),
+     ("points", dec(8, 2)), ("position", INT), ("position_text", STR), ("wins", INT)),
     ("constructor_standing_id",), "constructor_standings.csv",
     required=("constructor_standing_id", "race_id", "constructor_id", "points", "wins"),
     unique=(("race_id", "constructor_id"),),

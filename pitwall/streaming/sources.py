@@ -11,6 +11,7 @@ deleted. The current state of every key is its row from the latest batch.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Sequence
 
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.sources.csv import exists
-
 ARRIVAL = "_arrival"
 BATCH = "micro_batch"
 
@@ -45,46 +44,43 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
 ATTEMPT = "attempt"
 
 
-def batch_path(store: str, batch_id: int) -> str:
+def batch_path(store: str, batch_id: int | str) -> str:
     return f"{store.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def batch_written(spark: SparkSession, store: str, batch_id: int) -> bool:
-    """True when some attempt of the batch completed (its commit marker exists)."""
+def completed(spark: SparkSession, store: str, batch_id: int | None = None) -> list[str]:
+    """Folders of completed attempts (their commit marker exists), one per micro-batch:
+    that of ``batch_id``, or of all micro-batches."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_path(store, batch_id)}/{ATTEMPT}=*/_SUCCESS")
+    batch = "*" if batch_id is None else batch_id
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_path(store, batch)}/{ATTEMPT}=*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    attempts = sorted(str(f.getPath().getParent()) for f in fs.globStatus(pattern) or ())
+    return list({os.path.dirname(path): path for path in attempts}.values())
 
 
 def write_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt, unless one already completed."""
-    if batch_written(batch.sparkSession, store, batch_id):
+    if completed(batch.sparkSession, store, batch_id):
         return
     path = f"{batch_path(store, batch_id)}/{ATTEMPT}={uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(path)
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """All rows of a store, one attempt per batch (the first attempt by name)."""
-    rows = spark.read.parquet(store)
-    first = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias("_first"))
-    return rows.join(F.broadcast(first), BATCH).filter(F.col(ATTEMPT) == F.col("_first")).drop(
-        "_first", ATTEMPT)
+def read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """All rows of a store, one completed attempt per batch; None before the first one.
+
+    An attempt that a crash cut short has no commit marker and is never read."""
+    attempts = completed(spark, store)
+    if not attempts:
+        return None
+    return spark.read.option("basePath", store).parquet(*attempts).drop(ATTEMPT)
 
 
 def earlier_batches(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
     """Rows the store holds from micro-batches before ``batch_id``."""
-    if not exists(spark, store):
-        return None
-    try:
-        stored = read_store(spark, store)
-    except Exception as err:  # an empty store has no files to infer a schema from
-        if "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return stored.filter(F.col(BATCH) < batch_id)
+    stored = read_store(spark, store)
+    return None if stored is None else stored.filter(F.col(BATCH) < batch_id)
 
 
 def write_changelog(updates: DataFrame, store: str, checkpoint: str,
@@ -106,6 +102,8 @@ def latest_per_key(spark: SparkSession, store: str, keys: Sequence[str]) -> Data
     inside each task before the shuffle.
     """
     log = read_store(spark, store)
+    if log is None:
+        raise FileNotFoundError(f"{store} holds no completed micro-batch")
     cols = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])

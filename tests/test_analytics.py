@@ -2,10 +2,10 @@ import math
 
 import pytest
 
-from conftest import data_dir
 from compare import assert_same, duck
 from pitwall import jobs
 from pitwall.plans import laps, standings
+from race_data import data_dir
 
 CASES = {
     "stint_summary": (jobs.stint_summary, laps.STINT_SUMMARY_SQL),
@@ -19,6 +19,9 @@ CASES = {
                                    standings.SEASON_POINTS_WITH_SPRINTS_SQL),
     "standings_reconciliation": (jobs.standings_reconciliation,
                                  standings.STANDINGS_RECONCILIATION_SQL),
+    "constructor_standings_reconciliation": (jobs.constructor_standings_reconciliation,
+                                             standings.CONSTRUCTOR_STANDINGS_RECONCILIATION_SQL),
+    "retirement_causes": (jobs.retirement_causes, standings.RETIREMENT_CAUSES_SQL),
     "driver_career_summary": (jobs.driver_career_summary, standings.DRIVER_CAREER_SUMMARY_SQL),
     "sprint_vs_race_form": (jobs.sprint_vs_race_form, standings.SPRINT_VS_RACE_FORM_SQL),
     "teammate_head_to_head": (jobs.teammate_head_to_head, standings.TEAMMATE_HEAD_TO_HEAD_SQL),

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import data_dir
+from race_data import data_dir
 from compare import assert_same, duck
 from pitwall import jobs
 from pitwall.plans import analyses, models

@@ -1,9 +1,11 @@
 """Physical plans: no Cartesian products, no nested-loop joins, no per-row Python."""
 
+import re
+
 import pytest
 
-from conftest import data_dir
 from pitwall import jobs
+from race_data import data_dir
 
 QUERIES = [
     "stg_qualifying", "dim_driver", "dim_race", "fact_race_results", "mart_quali_vs_finish",
@@ -25,3 +27,24 @@ def test_plan_has_no_cartesian_product_or_python(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [word for word in FORBIDDEN if word in plan]
+
+
+def scans(df, table):
+    """The filters and columns of every scan of a table in a plan."""
+    text = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    blocks = re.findall(rf"Scan parquet.*?Location: [^\n]*/{table}\.parquet\]\n(.*?)\n\n", text, re.S)
+    return text, blocks
+
+
+def test_race_filter_reaches_the_scan_without_a_checkpoint(spark):
+    text, found = scans(jobs.race_detail(spark, data_dir("sf0.001")), "results")
+    assert "ExistingRDD" not in text
+    assert any("EqualTo(race_id" in block for block in found)
+
+
+def test_year_bounds_reads_few_result_columns(spark):
+    _, found = scans(jobs.year_bounds(spark, data_dir("sf0.001")), "results")
+    assert found
+    for block in found:
+        assert not re.search("fastest_lap|time|milliseconds|laps", re.search("ReadSchema.*", block)[0])

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from pitwall import jobs
+from pitwall.operators.ranking import rank_within
 from pitwall.plans import analyses, models
+from race_data import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,28 @@ def test_quartiles_have_balanced_sizes(base):
     sizes = impact.groupBy("season_year", "pit_time_quartile").count().groupBy("season_year").agg(
         (F.max("count") - F.min("count")).alias("spread"))
     assert sizes.filter(F.col("spread") > 1).count() == 0
+
+
+def test_ranks_of_mostly_tied_rows_spread_over_slices(spark):
+    made = [(g, 0 if k % 4 else k, k) for g in (1, 2) for k in range(400)]
+    df = spark.createDataFrame(made, "season int, points int, id int")
+    ranked = rank_within(df, ["season"], [F.col("points").asc()], "place", slices=7, ties=["points"], spread=["id"])
+    got = {(r.season, r.id): r.place for r in ranked.collect()}
+    expected = {(g, k): 1 + sum(q < p for h, q, _ in made if h == g) for g, p, k in made}
+    assert got == expected
+
+
+def test_sql_sees_every_table_and_leaves_no_names(spark):
+    folder = data_dir("sf0.001")
+    for table in ("lap_times", "status", "constructor_standings", "dim_driver"):
+        assert jobs.sql_query(spark, folder, f"SELECT count(*) AS n FROM {table}", {}).first()["n"] > 0
+        assert not spark.catalog.tableExists(table)
+    with pytest.raises(ValueError, match="unknown schema"):
+        jobs.sql_query(spark, folder, "SELECT 1", {}, schema="nowhere")
+
+
+def test_stored_test_report_covers_delivered_tables(spark, tmp_path):
+    folder = data_dir("odd")
+    jobs.build_warehouse(spark, folder, str(tmp_path / "wh"))
+    stored = spark.read.parquet(str(tmp_path / "wh" / "quality_report*"))
+    assert rows(stored) == rows(jobs.quality_report(spark, folder))

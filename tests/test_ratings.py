@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from race_data import data_dir
 from pitwall import jobs
 from pitwall.plans import prediction, ratings
 

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.streaming import pit_totals, results_ingest, running_order
-from pitwall.streaming.sources import latest_per_key, parquet_stream, write_changelog
 from pitwall.sources.tables import SPECS
+from pitwall.streaming import pit_totals, results_ingest, running_order
+from pitwall.streaming.sources import earlier_batches, latest_per_key, parquet_stream, write_changelog
 
 LAP_SCHEMA = "race_id long, driver_id long, lap int, position int, time string, milliseconds long"
 PIT_SCHEMA = "race_id long, driver_id long, stop int, lap int, time string, duration string, milliseconds long"
@@ -63,3 +63,19 @@ def test_pit_totals_count_each_stop_once(spark, tmp_path):
                                       r.last_stop_lap)
            for r in latest_per_key(spark, store, ["race_id", "driver_id"]).collect()}
     assert got == {(1, 7): (2, 20100, 20100.0, 30), (1, 8): (1, None, None, 12)}
+
+
+@pytest.mark.parametrize("cut_short", ["0", "f"])
+def test_attempts_that_a_crash_cut_short_are_never_read(spark, tmp_path, cut_short):
+    """A half-written attempt lies beside the complete one, before or after it by name."""
+    src, store, ck = (str(tmp_path / p) for p in ("src", "store", "ck"))
+    schema = spark.createDataFrame([], PIT_SCHEMA).schema
+    arrive(spark, src, [(1, d, 1, 10, "12:00:00", "20.1", 20100) for d in (7, 8, 9)], PIT_SCHEMA)
+    write_changelog(pit_totals.pit_totals(parquet_stream(spark, src, schema, 1)), store, ck).awaitTermination()
+    batch = next((tmp_path / "store").glob("micro_batch=*"))
+    half = batch / f"attempt={cut_short * 32}"
+    latest_per_key(spark, store, ["race_id", "driver_id"]).limit(1).write.parquet(str(half))
+    (half / "_SUCCESS").rename(half / "_not_done")
+    assert latest_per_key(spark, store, ["race_id", "driver_id"]).count() == 3
+    assert earlier_batches(spark, store, 10**6).count() == 3
+    assert earlier_batches(spark, str(tmp_path / "none"), 1) is None

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture import golden
-from conftest import data_dir
+from race_data import data_dir
 from compare import assert_same, duck
 from pitwall import jobs
 from pitwall.plans import analyses, warehouse as W
