@@ -403,6 +403,16 @@ def kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.kpi_tiles(summary_kpis(spark, folder))
 
 
+def season_review(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Each season's champions, margin, winners, pit stops and best climb, read from the
+    warehouse stored at ``location``; without one, it is built first."""
+    if location is None:
+        location = warehouse.work_dir(spark, "warehouse")
+        build_warehouse(spark, folder, location)
+    b = BuiltWarehouse(spark, location)
+    return reports.season_review(b.season_mart, b.quali_mart, b.pit_mart)
+
+
 # Lap timing ----------------------------------------------------------------------
 
 def stint_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,6 +439,11 @@ def gap_to_leader(spark: SparkSession, folder: str) -> DataFrame:
     return laps.gap_to_leader(Base(spark, folder).lap_times)
 
 
+def race_pace(spark: SparkSession, folder: str) -> DataFrame:
+    b = Base(spark, folder)
+    return laps.race_pace(b.lap_times, b.raw("pit_stops"))
+
+
 def qualifying_gap_to_pole(spark: SparkSession, folder: str) -> DataFrame:
     return laps.qualifying_gap_to_pole(Base(spark, folder).qualifying)
 
@@ -469,6 +484,11 @@ def season_points_with_sprints(spark: SparkSession, folder: str) -> DataFrame:
     return standings.season_points_with_sprints(b.entries, b.raw("sprint_results"), b.races)
 
 
+def rescored_championships(spark: SparkSession, folder: str) -> DataFrame:
+    fact = Base(spark, folder).fact_with("season_year", "driver_id", "position", "position_order", "points")
+    return standings.rescored_championships(fact)
+
+
 def sprint_vs_race_form(spark: SparkSession, folder: str) -> DataFrame:
     return standings.sprint_vs_race_form(season_points_with_sprints(spark, folder))
 
@@ -552,18 +572,29 @@ def sql_query(spark: SparkSession, folder: str, sql: str = SEASON_WINS_SQL,
     """Run parameterised SQL over the raw tables (schema ``public``) and the models
     (schema ``marts``), names resolving in ``schema`` first. The default query counts
     wins per driver in the last season before today."""
-    b = Base(spark, folder)
     # Ranks take a sort of every season, so only SQL that names a mart gets them.
-    models_ = warehouse.built_models(_reduced_base(b), ranked="mart_" in sql.lower())
-    schemas = {
-        "public": {name: b.raw(GIVEN_NAMES.get(name, name)) for name in SPECS},
-        "marts": {n: df for n, df in models_.items() if not n.startswith("stg_")},
-    }
+    schemas = _schemas(Base(spark, folder), ranked="mart_" in sql.lower())
     if params is None:
         params = {"season": Dashboard(spark, folder).end}
     return warehouse.sql_query(spark, sql, params, schemas, schema)
 
 
+def _schemas(b: Base, ranked: bool) -> dict[str, dict[str, DataFrame]]:
+    """What SQL can name: the base tables as delivered, and the models."""
+    models_ = warehouse.built_models(_reduced_base(b), ranked)
+    return {
+        "public": {name: b.raw(GIVEN_NAMES.get(name, name)) for name in SPECS},
+        "marts": {n: df for n, df in models_.items() if not n.startswith("stg_")},
+    }
+
+
+def driver_season_profile(spark: SparkSession, folder: str, schema: str = "marts") -> DataFrame:
+    """Each driver's season: race and sprint points, wins, laps led, unfinished races and
+    last published place, by SQL over the models of ``schema`` and the base tables."""
+    schemas = _schemas(Base(spark, folder), ranked=False)
+    return warehouse.sql_query(spark, standings.DRIVER_SEASON_PROFILE, {}, schemas, schema)
+
+
 # Ratings and prediction -------------------------------------------------------------
 
 def driver_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_time_ms
+from pitwall.operators.ranking import window_rank
 
 _CAR = ["race_id", "driver_id"]
 
@@ -357,3 +358,38 @@ def pit_stop_loss(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
         F.count(F.lit(1)).alias("stops"), F.avg("loss_ms").alias("mean_loss_ms"), q.alias("q"),
     ).select("season_year", "circuit_id", "stops", "mean_loss_ms",
              F.col("q")[0].alias("median_loss_ms"), F.col("q")[1].alias("p90_loss_ms"))
+
+
+def race_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Cars of each race ranked by their median undisturbed lap, to tell speed from
+    track position and strategy.
+
+    The first lap, laps with a pit stop and the lap after each stop do not count; a car
+    without any other timed lap is absent. The gap is in percent of the race's best
+    median. Medians are exact, as a car has one race's laps.
+    """
+    in_and_out = pit_stops.select(*_CAR, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
+    clean = (timed_laps(lap_times).filter(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
+             .join(in_and_out, [*_CAR, "lap"], "left_anti"))
+    pace = clean.groupBy(*_CAR).agg(F.count(F.lit(1)).alias("clean_laps"),
+                                    F.median("milliseconds").alias("median_ms"))
+    best = F.min("median_ms").over(Window.partitionBy("race_id"))
+    gap = pace.withColumn("best", best).withColumn(
+        "gap_pct", F.when(F.col("best") != 0, 100 * (F.col("median_ms") / F.col("best") - 1)))
+    return window_rank(gap.drop("best"), ["race_id"], [F.col("median_ms")], "pace_rank")
+
+
+RACE_PACE_SQL = """
+WITH lap AS (
+    SELECT race_id, driver_id, lap, min(milliseconds) AS ms FROM lap_times l
+    WHERE lap IS NOT NULL AND lap <> 1 AND milliseconds IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM pit_stops p WHERE p.race_id = l.race_id
+                      AND p.driver_id = l.driver_id AND (l.lap = p.lap OR l.lap = p.lap + 1))
+    GROUP BY ALL
+), pace AS (
+    SELECT race_id, driver_id, count(*) AS clean_laps, median(ms)::DOUBLE AS median_ms FROM lap GROUP BY ALL
+)
+SELECT *, 100 * (median_ms / nullif(min(median_ms) OVER (PARTITION BY race_id), 0) - 1) AS gap_pct,
+       rank() OVER (PARTITION BY race_id ORDER BY median_ms)::INTEGER AS pace_rank
+FROM pace
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import in_list_or_all, season_between
+from pitwall.operators.ranking import top_ranks
 
 # How many seasons back the default season range reaches from the last season.
 DEFAULT_RANGE_SEASONS = 10
@@ -467,3 +468,64 @@ SELECT f.season_year, d.driver_full_name, count(*) AS wins
 FROM fact f JOIN dim_driver d ON d.driver_id = f.driver_id
 WHERE f.season_year = (SELECT end_year FROM rng) AND f.position_order = 1
 GROUP BY f.season_year, d.driver_full_name"""
+
+
+def _leaders(mart: DataFrame, key: str) -> DataFrame:
+    """Each season's first by points, then wins, then lowest id: leader_id, leader_points
+    and the points of the next (null without one)."""
+    totals = mart.groupBy("season_year", key).agg(F.sum("total_points").alias("points"),
+                                                  F.sum("wins").alias("wins"))
+    order = [F.col("points").desc(), F.col("wins").desc(), F.col(key)]
+    first_two = top_ranks(totals, ["season_year"], order, "place", 2, "row_number")
+    return first_two.groupBy("season_year").agg(
+        F.min_by(key, "place").alias("leader_id"), F.min_by("points", "place").alias("leader_points"),
+        F.max(F.when(F.col("place") == 2, F.col("points"))).alias("next_points"))
+
+
+def season_review(mart: DataFrame, quali_mart: DataFrame, pit_mart: DataFrame) -> DataFrame:
+    """One row per season: champions, winning margin, winners, pit stops and best climb.
+
+    Points and wins add up over a driver's teams and a team's drivers. Seasons without
+    pit or qualifying entries have no stops, mean pit time or climb.
+    """
+    drivers = _leaders(mart, "driver_id").select(
+        "season_year", F.col("leader_id").alias("champion_id"), F.col("leader_points").alias("champion_points"),
+        (F.col("leader_points") - F.col("next_points")).alias("points_margin"))
+    teams = _leaders(mart, "constructor_id").select(
+        "season_year", F.col("leader_id").alias("team_champion_id"), F.col("leader_points").alias("team_points"))
+    winners = mart.groupBy("season_year").agg(
+        F.count_distinct(F.when(F.col("wins") > 0, F.col("driver_id"))).alias("winners"))
+    pits = pit_mart.groupBy("season_year").agg(F.sum("pit_stop_count").alias("pit_stops"),
+                                               F.avg("total_pit_stop_ms").alias("avg_pit_time_ms"))
+    climbs = quali_mart.groupBy("season_year").agg(F.max("qualify_to_finish_delta").alias("best_gain"))
+    review = drivers.join(teams, "season_year").join(winners, "season_year")
+    return review.join(pits, "season_year", "left").join(climbs, "season_year", "left").withColumn(
+        "pit_stops", F.coalesce("pit_stops", F.lit(0))).select(
+        *review.columns, "pit_stops", "avg_pit_time_ms", "best_gain")
+
+
+SEASON_REVIEW_SQL = f"""WITH {_with_models()},
+driver AS (
+    SELECT season_year, driver_id AS id, sum(total_points) AS points, sum(wins) AS wins,
+           row_number() OVER (PARTITION BY season_year
+                              ORDER BY sum(total_points) DESC, sum(wins) DESC, driver_id) AS n
+    FROM mart_driver_constructor_performance GROUP BY season_year, driver_id
+), team AS (
+    SELECT season_year, constructor_id AS id, sum(total_points) AS points,
+           row_number() OVER (PARTITION BY season_year
+                              ORDER BY sum(total_points) DESC, sum(wins) DESC, constructor_id) AS n
+    FROM mart_driver_constructor_performance GROUP BY season_year, constructor_id
+)
+SELECT d.season_year, d.id AS champion_id, d.points AS champion_points,
+       d.points - (SELECT e.points FROM driver e WHERE e.season_year = d.season_year AND e.n = 2) AS points_margin,
+       t.id AS team_champion_id, t.points AS team_points,
+       (SELECT count(*) FROM driver e WHERE e.season_year = d.season_year AND e.wins > 0) AS winners,
+       coalesce((SELECT sum(p.pit_stop_count) FROM mart_pitstop_impact p
+                 WHERE p.season_year = d.season_year), 0)::BIGINT AS pit_stops,
+       (SELECT avg(p.total_pit_stop_ms) FROM mart_pitstop_impact p
+        WHERE p.season_year = d.season_year) AS avg_pit_time_ms,
+       (SELECT max(q.qualify_to_finish_delta) FROM mart_quali_vs_finish q
+        WHERE q.season_year = d.season_year) AS best_gain
+FROM driver d JOIN team t ON t.season_year = d.season_year AND t.n = 1
+WHERE d.n = 1
+"""

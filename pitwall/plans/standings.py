@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name
 from pitwall.operators.dedupe import asc, best_per_key
+from pitwall.operators.ranking import rank_within
 
 POINTS = "decimal(8,2)"
 
@@ -320,3 +321,99 @@ FROM teams t JOIN (SELECT season_year, constructor_id, count(*) AS n FROM teams
 WHERE t.cause <> 'Finished' AND t.cause NOT LIKE '+%'
 GROUP BY t.season_year, t.constructor_id, t.cause
 """
+
+
+#: Points for places 1 to 10 since 2010.
+POINTS_SCALE = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
+
+
+def rescored_championships(fact: DataFrame, scale: tuple[int, ...] = POINTS_SCALE) -> DataFrame:
+    """Every season's drivers by actual points and by one points scale, to compare
+    champions across eras.
+
+    Places beyond the scale and unclassified cars score nothing; no results are dropped,
+    and sprints and fastest laps do not count. Drivers equal in points and wins share a
+    rank.
+    """
+    by_place = F.array(*[F.lit(p).cast("bigint") for p in scale])
+    scored = F.coalesce(F.get(by_place, (F.col("position") - 1).cast("int")), F.lit(0))
+    totals = fact.groupBy("season_year", "driver_id").agg(
+        F.sum("points").cast("decimal(18,2)").alias("actual_points"),
+        F.sum(scored).alias("rescored_points"),
+        F.count_if(F.col("position_order") == 1).alias("wins"),
+    )
+    for kind in ("actual", "rescored"):
+        keys = [f"{kind}_points", "wins"]
+        totals = rank_within(totals, ["season_year"], [F.col(k).desc() for k in keys], f"{kind}_rank",
+                             ties=keys, spread=["driver_id"])
+    return totals
+
+
+RESCORED_CHAMPIONSHIPS_SQL = f"""WITH {_fact_sql()},
+totals AS (
+    SELECT season_year, driver_id, CAST(sum(points) AS DECIMAL(18,2)) AS actual_points,
+           CAST(sum(CASE position WHEN 1 THEN 25 WHEN 2 THEN 18 WHEN 3 THEN 15 WHEN 4 THEN 12
+                    WHEN 5 THEN 10 WHEN 6 THEN 8 WHEN 7 THEN 6 WHEN 8 THEN 4 WHEN 9 THEN 2
+                    WHEN 10 THEN 1 ELSE 0 END) AS BIGINT) AS rescored_points,
+           count(*) FILTER (WHERE position_order = 1) AS wins
+    FROM fact GROUP BY season_year, driver_id
+)
+SELECT *, rank() OVER (PARTITION BY season_year ORDER BY actual_points DESC, wins DESC) AS actual_rank,
+       rank() OVER (PARTITION BY season_year ORDER BY rescored_points DESC, wins DESC) AS rescored_rank
+FROM totals
+"""
+
+# Spark SQL over the models and the base tables as delivered.
+DRIVER_SEASON_PROFILE = """
+WITH season AS (
+    SELECT season_year, driver_id, sum(total_points) AS race_points, sum(wins) AS wins
+    FROM mart_driver_constructor_performance GROUP BY season_year, driver_id
+), sprint AS (
+    SELECT year AS season_year, driver_id, sum(points) AS sprint_points
+    FROM (SELECT race_id, driver_id, min_by(points, sprint_result_id) AS points
+          FROM sprint_results GROUP BY race_id, driver_id) JOIN races USING (race_id)
+    GROUP BY year, driver_id
+), led AS (
+    SELECT year AS season_year, driver_id, count(*) AS laps_led
+    FROM (SELECT DISTINCT race_id, driver_id, lap FROM lap_times WHERE position = 1 AND lap IS NOT NULL)
+    JOIN races USING (race_id)
+    GROUP BY year, driver_id
+), stopped AS (
+    SELECT season_year, driver_id, count(*) AS unfinished
+    FROM fact_race_results JOIN status USING (status_id)
+    WHERE status.status <> 'Finished' AND status.status NOT LIKE '+%'
+    GROUP BY season_year, driver_id
+), published AS (
+    SELECT year AS season_year, driver_id,
+           max_by(position, struct(round, race_id, driver_standing_id)) AS last_position
+    FROM driver_standings JOIN races USING (race_id)
+    GROUP BY year, driver_id
+)
+SELECT season_year, driver_id, race_points, wins,
+       CAST(coalesce(sprint_points, 0) AS DECIMAL(18,2)) AS sprint_points,
+       coalesce(laps_led, 0) AS laps_led, coalesce(unfinished, 0) AS unfinished, last_position
+FROM season
+LEFT JOIN sprint USING (season_year, driver_id)
+LEFT JOIN led USING (season_year, driver_id)
+LEFT JOIN stopped USING (season_year, driver_id)
+LEFT JOIN published USING (season_year, driver_id)
+"""
+
+DRIVER_SEASON_PROFILE_SQL = f"""WITH {_fact_sql()}
+SELECT m.season_year, m.driver_id, sum(m.total_points) AS race_points, sum(m.wins)::BIGINT AS wins,
+       coalesce((SELECT sum(s.points) FROM (SELECT * FROM sprint_results QUALIFY row_number() OVER
+                   (PARTITION BY race_id, driver_id ORDER BY sprint_result_id) = 1) s JOIN races r USING (race_id)
+                 WHERE r.year = m.season_year AND s.driver_id = m.driver_id), 0) AS sprint_points,
+       (SELECT count(DISTINCT (l.race_id, l.lap)) FROM lap_times l JOIN races r USING (race_id)
+        WHERE l.position = 1 AND l.lap IS NOT NULL AND r.year = m.season_year AND l.driver_id = m.driver_id) AS laps_led,
+       (SELECT count(*) FROM fact f JOIN race_status s USING (status_id)
+        WHERE NOT (s.status = 'Finished' OR s.status LIKE '+%')
+          AND f.season_year = m.season_year AND f.driver_id = m.driver_id) AS unfinished,
+       any_value(p.position) AS last_position
+FROM mart_driver_constructor_performance m
+LEFT JOIN (SELECT r.year, d.driver_id, d.position FROM driver_standings d JOIN races r USING (race_id)
+           QUALIFY row_number() OVER (PARTITION BY r.year, d.driver_id
+               ORDER BY r.round DESC, r.race_id DESC, d.driver_standing_id DESC) = 1) p
+  ON p.year = m.season_year AND p.driver_id = m.driver_id
+GROUP BY m.season_year, m.driver_id
+"""

@@ -7,6 +7,7 @@ at any time: after a failure, after a stop during a write, or as a no-op.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -386,11 +387,14 @@ def sql_query(spark: SparkSession, sql: str, params: Mapping[str, object] | None
     """Run a caller's SQL with named parameters (``:name``) bound by Spark.
 
     Table names resolve in ``schema`` first, then in ``default_schema``. Parameters
-    are bound as literals by the SQL parser, never pasted into the text. An unknown
-    schema is refused. The names are gone after the call; the result keeps working.
+    are bound as literals by the SQL parser, never pasted into the text. A schema name
+    that is unknown, begins with a digit or holds anything but letters, digits and
+    underscores is refused. The names are gone after the call; the result keeps working.
     """
     schemas = schemas or {}
-    if schema and schema not in schemas:
+    if schema is not None and not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", schema):
+        raise ValueError(f"invalid schema name {schema!r}")
+    if schema is not None and schema not in schemas:
         raise ValueError(f"unknown schema {schema!r}; there are {', '.join(sorted(schemas))}")
     names = register_tables(spark, schemas, (schema, default_schema) if schema else (default_schema,))
     try:

@@ -4,12 +4,13 @@ import pytest
 
 from compare import assert_same, duck
 from pitwall import jobs
-from pitwall.plans import laps, standings
+from pitwall.plans import laps, reports, standings
 from race_data import data_dir
 
 CASES = {
     "stint_summary": (jobs.stint_summary, laps.STINT_SUMMARY_SQL),
     "position_changes": (jobs.position_changes, laps.POSITION_CHANGES_SQL),
+    "race_pace": (jobs.race_pace, laps.RACE_PACE_SQL),
     "gap_to_leader": (jobs.gap_to_leader, laps.GAP_TO_LEADER_SQL),
     "circuit_lap_records": (jobs.circuit_lap_records, laps.CIRCUIT_LAP_RECORDS_SQL),
     "qualifying_gap_to_pole": (jobs.qualifying_gap_to_pole, laps.QUALIFYING_GAP_TO_POLE_SQL),
@@ -22,6 +23,9 @@ CASES = {
     "constructor_standings_reconciliation": (jobs.constructor_standings_reconciliation,
                                              standings.CONSTRUCTOR_STANDINGS_RECONCILIATION_SQL),
     "retirement_causes": (jobs.retirement_causes, standings.RETIREMENT_CAUSES_SQL),
+    "rescored_championships": (jobs.rescored_championships, standings.RESCORED_CHAMPIONSHIPS_SQL),
+    "driver_season_profile": (jobs.driver_season_profile, standings.DRIVER_SEASON_PROFILE_SQL),
+    "season_review": (jobs.season_review, reports.SEASON_REVIEW_SQL),
     "driver_career_summary": (jobs.driver_career_summary, standings.DRIVER_CAREER_SUMMARY_SQL),
     "sprint_vs_race_form": (jobs.sprint_vs_race_form, standings.SPRINT_VS_RACE_FORM_SQL),
     "teammate_head_to_head": (jobs.teammate_head_to_head, standings.TEAMMATE_HEAD_TO_HEAD_SQL),

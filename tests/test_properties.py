@@ -75,6 +75,9 @@ def test_sql_sees_every_table_and_leaves_no_names(spark):
         assert not spark.catalog.tableExists(table)
     with pytest.raises(ValueError, match="unknown schema"):
         jobs.sql_query(spark, folder, "SELECT 1", {}, schema="nowhere")
+    for name in ("", "2marts", "marts; x"):
+        with pytest.raises(ValueError, match="invalid schema"):
+            jobs.sql_query(spark, folder, "SELECT 1", {}, schema=name)
 
 
 def test_stored_test_report_covers_delivered_tables(spark, tmp_path):
