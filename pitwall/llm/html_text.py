@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,10 +31,13 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q "
     "rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split()
 )
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end where the next of their kind begins.
+UNCLOSED = frozenset("dd dt li option tr".split())
 MAIN = frozenset(("article", "main"))
-ASIDE = frozenset("aside button dialog footer form head header menu nav".split())
+ASIDE = frozenset("aside button dialog footer head header menu nav".split())
 
-#: Words in the class, id or role of an element that is not part of the article.
+#: Words in the class, id or role of an element that is probably not part of the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent "
     "contentinfo cookie cookies disqus footer gdpr legal masthead menu modal nav navbar navigation "
@@ -59,22 +63,53 @@ class Block:
     aside: bool  #: within an element that is not part of the article
 
 
+@dataclass(frozen=True)
+class Place:
+    """Where a text stands in the page."""
+
+    inside: bool = False
+    aside: bool = False
+    named: int = -1  #: the innermost element around it whose name speaks against it
+
+
 def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without white space around them; empty ones are left out."""
+    """The page's blocks of text in order, without white space around them; empty ones are left out.
+
+    An element's name is a hint only: site software also names articles after their topics, and whole
+    pages after their layout. It is disregarded if any long block in the element reads like an article.
+    """
     found: list[Block] = []
+    named: list[int] = []  # of each block: its place's named element
+    around: list[int] = []  # of each named element: the next one around it
     parts: list[str] = []
     linked = 0
     in_link = False
-    aside, depth = "", 0  # the outermost element that is not part of the article, and how deep in its kind
-    main = 0
+    place = Place()
+    opened: list[tuple[str, Place]] = []  # open elements, with the place outside each
+    count: Counter[str] = Counter()
+    inline, depth, level = "", 0, 0  # a named inline element, how deep in its kind, and the open elements around it
+    outside = place
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, main > 0, bool(aside)))
+            found.append(Block(text, linked, place.inside, place.aside))
+            named.append(place.named)
         parts, linked = [], 0
 
+    def leave() -> str:
+        nonlocal place, inline
+        name, place = opened.pop()
+        count[name] -= 1
+        if len(opened) < level:
+            inline = ""
+        return name
+
+    def within_named() -> Place:
+        around.append(place.named)
+        return replace(place, named=len(around) - 1)
+
     at = 0
     for tag in MARKUP.finditer(page):
         if at < tag.start():
@@ -85,46 +120,83 @@ def blocks(page: str) -> list[Block]:
         if not name:
             continue
         ends = bool(tag[2])
+        void = tag[4].endswith("/") or name in VOID
         if name in INLINE:
             if name == "a":
                 in_link = not ends
             elif name in ("br", "td", "th"):
                 parts.append(" ")
-        else:
-            close()
-            in_link = False
-        void = tag[4].endswith("/") or name in ("br", "img", "input", "wbr")
-        if aside:
-            if name == aside and not void:
-                depth += -1 if ends else 1
-            if depth == 0 or name in MAIN and not ends and not names(tag[4]) or name == "body" and aside == "head":
-                if name in INLINE:
+            if void:
+                continue
+            if inline:
+                depth += (name == inline) * (-1 if ends else 1)
+                if not depth:
                     close()
-                aside, depth = "", 0
-        elif not ends and not void and name not in ("html", "body"):
-            within = name in ASIDE and not (name == "header" and main)
-            if within or tag[4] and names(tag[4]):
-                if name in INLINE:
-                    close()
-                aside, depth = name, 1
-        if name in MAIN and not aside:
-            main = max(0, main + (-1 if ends else 1))
+                    inline, place = "", outside
+            elif not ends and tag[4] and names(tag[4]):
+                close()
+                inline, depth, level, outside = name, 1, len(opened), place
+                place = within_named()
+            continue
+        close()
+        in_link = False
+        if ends:
+            while count[name] and leave() != name:
+                pass
+        elif name == "body":
+            while opened:
+                leave()
+        elif not void and name != "html":
+            if opened and (opened[-1][0] in ("p", "head") or opened[-1][0] == name and name in UNCLOSED):
+                leave()
+            opened.append((name, place))
+            count[name] += 1
+            if name in MAIN:
+                # Its own name counts only where the elements around it say the same, as in a list of comments.
+                if not (place.aside or place.named >= 0) or not names(tag[4], first=True):
+                    place = Place(inside=True)
+            elif name in ASIDE and not (name == "header" and place.inside):
+                place = replace(place, aside=True)
+            elif name == "form" or tag[4] and names(tag[4]):
+                place = within_named()
     if at < len(page):
         parts.append(page[at:])
     close()
+
+    holds = [True] * len(around)
+    for block, k in zip(found, named, strict=True):
+        if k >= 0 and holds[k] and not block.aside and reads_like_article(block):
+            while k >= 0 and holds[k]:
+                holds[k], k = False, around[k]
+    for k, outer in enumerate(around):
+        holds[k] = holds[k] or outer >= 0 and holds[outer]
+    for block, k in zip(found, named, strict=True):
+        block.aside = block.aside or k >= 0 and holds[k]
     return found
 
 
-def names(attributes: str) -> bool:
-    """Whether a class, an id or a role says that an element is not part of the article."""
+def names(attributes: str, first: bool = False) -> bool:
+    """Whether a class, an id or a role hints, or hints with its first word, that an element is not part of the article."""
     for values in NAMED.findall(attributes):
         for value in "".join(values).lower().split():
             parts = re.split(r"[^a-z]+", value)
-            if parts[0] not in ("has", "with", "no") and not ASIDE_NAMES.isdisjoint((parts[0], parts[-1])):
+            if parts[0] not in ("has", "with", "no") and not ASIDE_NAMES.isdisjoint((parts[0], parts[0 if first else -1])):
                 return True
     return False
 
 
+def common_words(text: str) -> float:
+    """The share of frequent function words."""
+    words = re.findall(r"\w+", text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def reads_like_article(block: Block) -> bool:
+    """Whether a block is long, has few links and many function words."""
+    size = len(block.text)
+    return size >= 200 and block.linked < 0.2 * size and common_words(block.text) >= 0.15
+
+
 def decide(block: Block, has_main: bool) -> bool | None:
     """Whether a block is main text, from itself alone; None if it is too short to tell."""
     if block.aside:
@@ -136,9 +208,7 @@ def decide(block: Block, has_main: bool) -> bool | None:
         return True if block.inside and size >= 40 else None if block.inside else False
     if size < 80:
         return None
-    words = re.findall(r"\w+", block.text.lower())
-    common = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    return common >= 0.15 or size >= 200 and links < 0.2
+    return common_words(block.text) >= 0.15 or size >= 200 and links < 0.2
 
 
 def main_text(page: str | None) -> str:

@@ -271,6 +271,19 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: expected, 2: "", 3: "", 4: "plain & simple", 5: "a b\nc", 6: "<"}
 
 
+STORY = "The court has said that it is for the town to say how the old bridge is to be used by all of the people. "
+
+
+def test_names_do_not_reject_articles():
+    story = (STORY * 3).strip()
+    short = "<p>The rule is new.</p>"
+    assert html_text.main_text(f'<nav>Top</nav><article class="post category-legal">{short}</article>') == "The rule is new."
+    for name in ("layout sidebar-right", "post tag-search"):
+        page = f'<nav>Top</nav><div class="{name}"><p>{story}</p>{short}<div class="ad">Buy it.</div><p>{story}</p></div>'
+        assert html_text.main_text(page) == f"{story}\nThe rule is new.\n{story}"
+    assert html_text.main_text(f'<p class="promo">Buy it.<p>{story}<form><p>{story}</form>') == f"{story}\n{story}"
+
+
 def test_license_notices(spark):
     mit = license_scan.TEMPLATES["MIT"][2]
     changed = mit.replace("free of charge", "gratis").replace("substantial portions", "large parts")
