@@ -2,7 +2,7 @@
 
 The first pass labels each block from what it is made of: where it stands in the page, how much of it
 is links, how long it is and how many common function words it has. Short blocks say too little about
-themselves, so the second pass gives them the label of the nearest decided block.
+themselves, so the second pass labels them by the decided blocks around them.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next of their kind begins.
 UNCLOSED = frozenset("dd dt li option tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("aside button dialog footer head header menu nav".split())
 
@@ -61,6 +62,7 @@ class Block:
     linked: int  #: characters inside links
     inside: bool  #: within an article element
     aside: bool  #: within an element that is not part of the article
+    heading: bool
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,7 @@ class Place:
 
     inside: bool = False
     aside: bool = False
+    heading: bool = False
     named: int = -1  #: the innermost element around it whose name speaks against it
 
 
@@ -94,7 +97,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, place.inside, place.aside))
+            found.append(Block(text, linked, place.inside, place.aside, place.heading))
             named.append(place.named)
         parts, linked = [], 0
 
@@ -157,6 +160,8 @@ def blocks(page: str) -> list[Block]:
                     place = Place(inside=True)
             elif name in ASIDE and not (name == "header" and place.inside):
                 place = replace(place, aside=True)
+            elif name in HEADINGS:
+                place = replace(place, heading=True)
             elif name == "form" or tag[4] and names(tag[4]):
                 place = within_named()
     if at < len(page):
@@ -197,39 +202,65 @@ def reads_like_article(block: Block) -> bool:
     return size >= 200 and block.linked < 0.2 * size and common_words(block.text) >= 0.15
 
 
-def decide(block: Block, has_main: bool) -> bool | None:
-    """Whether a block is main text, from itself alone; None if it is too short to tell."""
+def decide(block: Block) -> bool | None:
+    """Whether a block is main text, from itself alone; None if it says too little."""
     if block.aside:
         return False
-    size, links = len(block.text), block.linked / len(block.text)
+    size = len(block.text)
+    links = block.linked / size
     if links > 0.5:
-        return None if block.inside else False
-    if has_main:
-        return True if block.inside and size >= 40 else None if block.inside else False
-    if size < 80:
+        return None if block.heading else False
+    if block.heading or size < (40 if block.inside else 80):
         return None
-    return common_words(block.text) >= 0.15 or size >= 200 and links < 0.2
+    if common_words(block.text) >= (0.1 if block.inside else 0.15) or size >= 200 and links < 0.2:
+        return True
+    return None if links < 0.2 else False  # it may be in a language whose function words are not known
 
 
 def main_text(page: str | None) -> str:
     """The main text's blocks, one to a line; empty for a page without any."""
     found = blocks(page or "")
-    has_main = any(b.inside and not b.aside for b in found)
-    labels = [decide(b, has_main) for b in found]
-    decided = [k for k, label in enumerate(labels) if label is not None]
-    kept, after = [], 0  # after: the first decided block from this one on
-    for k, block in enumerate(found):
-        while after < len(decided) and decided[after] < k:
-            after += 1
-        label = labels[k]
-        if label is None:
-            around = decided[max(0, after - 1) : after + 1]
-            least = min((abs(k - j) for j in around), default=0)
-            # Of two equally near ones either will do; an article without longer text is kept too.
-            label = not around or block.inside or any(labels[j] for j in around if abs(k - j) == least)
+    labels = [decide(b) for b in found]
+    kept, start = [], 0
+    while start < len(found):
+        end = start
+        while end < len(found) and labels[end] is None:
+            end += 1
+        kept += undecided(found, labels, start, end)
+        if end < len(found) and labels[end]:
+            kept.append(found[end].text)
+        start = end + 1
+    return "\n".join(kept)
+
+
+def undecided(found: list[Block], labels: list[bool | None], start: int, end: int) -> list[str]:
+    """Those texts of a run of undecided blocks that are main text by the decided ones before and after it.
+
+    A heading goes with what follows it. Within an article element short texts are left out only
+    between two rejected blocks, and only if the whole run is short.
+    """
+    before = labels[start - 1] if start else None
+    after = labels[end] if end < len(found) else None
+    size = sum(len(b.text) for b in found[start:end] if b.inside and not b.heading)
+    kept: list[str] = []
+    follows = after if end < len(found) and (found[end].inside or not found[end - 1].inside) else None
+    for k in range(end - 1, start - 1, -1):
+        block = found[k]
+        if block.heading:
+            label = follows if follows is not None else before is not False or block.inside
+        elif block.inside:
+            walled = before is after is False and found[start - 1].inside and found[end].inside
+            label = not walled or size >= 80
+        elif before is None or after is None:
+            label = before is not False and after is not False
+        else:  # of two equally near ones either will do
+            nearer = (k - start) - (end - 1 - k)
+            label = before and nearer <= 0 or after and nearer >= 0
         if label:
             kept.append(block.text)
-    return "\n".join(kept)
+        if not block.heading:
+            follows = bool(label)
+    return kept[::-1]
 
 
 def extract(pages: DataFrame, column: str = "html") -> DataFrame:

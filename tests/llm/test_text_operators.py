@@ -284,6 +284,16 @@ def test_names_do_not_reject_articles():
     assert html_text.main_text(f'<p class="promo">Buy it.<p>{story}<form><p>{story}</form>') == f"{story}\n{story}"
 
 
+def test_article_elements_are_only_one_feature():
+    story = STORY.strip()
+    cards = "".join(f'<article class="card"><h2><a href=x>Part {k}</a></h2><a href=x>Read on</a></article>' for k in range(3))
+    assert html_text.main_text(f"<div><h1>Bridge</h1><p>{story}</p><p>{story}</p></div>{cards}") == f"Bridge\n{story}\n{story}"
+    links = "<h2>More</h2><ul>" + "<li><a href=x>Another story of the town and its old bridge</a>" * 5 + "</ul>"
+    assert html_text.main_text(f"<main><h1>Bridge</h1><p>{story}</p><p>Short.</p>{links}</main>") == f"Bridge\n{story}\nShort."
+    lines = "".join(f"<p>Line {k} sings</p>" for k in range(9))
+    assert html_text.main_text(f"<main>{links}{lines}{links}</main>").count("sings") == 9
+
+
 def test_license_notices(spark):
     mit = license_scan.TEMPLATES["MIT"][2]
     changed = mit.replace("free of charge", "gratis").replace("substantial portions", "large parts")
