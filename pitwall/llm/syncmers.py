@@ -1,8 +1,9 @@
 """Fingerprints of texts from closed syncmers, which stay in place when other parts of a text change.
 
 A run of k characters is an anchor if its least inner run of s characters stands at one of its edges.
-That depends on nothing outside the run, so equal passages have equal anchors wherever they stand. A
-fingerprint keeps the anchors with the least hashes, in the order of the text.
+That depends on nothing outside the run, so equal passages have equal anchors wherever they stand. Two
+texts are compared by all their anchors and the places of these. A stored fingerprint is a sample for
+lookups: it keeps the anchors with the least hashes, in the order of the text.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.shingles import mix
 
-#: Characters of an anchor and of the inner runs that choose it; shorter ones for texts under SHORT characters.
+#: Characters of an anchor and of the inner runs that choose it.
 K, S = 12, 4
-SHORT, SHORT_K, SHORT_S = 120, 5, 2
 
 #: Anchors in a fingerprint, eight hexadecimal digits each.
 SIZE = 64
@@ -34,14 +34,16 @@ def run_hashes(codes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and 32-bit hashes of all closed syncmers; a text shorter than one is a single anchor."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    k, s = (K, S) if len(codes) >= SHORT else (SHORT_K, SHORT_S)
+def codes_of(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+
+
+def anchors(codes: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all closed syncmers; a text too short for one has its first run, or itself, as anchor."""
     if len(codes) < k:
         k = s = max(1, len(codes))
     if not len(codes):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     inner = run_hashes(codes, s)
     n, span = len(codes) - k + 1, k - s + 1
     least, width = inner, 1
@@ -49,28 +51,99 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
         least, width = np.minimum(least[: len(least) - width], least[width:]), 2 * width
     least = np.minimum(least[:n], least[span - width : span - width + n])
     at = np.flatnonzero((inner[:n] == least) | (inner[span - 1 : span - 1 + n] == least))
+    at = at if len(at) else np.zeros(1, np.int64)
     # The whole run's hash from its inner ones, the last of which may overlap.
     whole = np.zeros(len(at), np.uint64)
     for offset in [*range(0, k - s, s), k - s]:
         whole = mix(whole + inner[at + offset])
-    return at, (whole >> np.uint64(32)).astype(np.uint32)
+    return at, whole
+
+
+class Anchored:
+    """A text with its anchors."""
 
+    def __init__(self, text: str | None):
+        self.codes = codes_of(text or "")
+        self.found: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
-def sketch(text: str | None) -> np.ndarray:
-    """The SIZE least distinct anchor hashes of a text, in the order of their first places."""
-    at, hashes = anchors(text or "")
-    _, first = np.unique(hashes, return_index=True)
-    return hashes[np.sort(first[:SIZE])]
+    def anchors(self, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
+        if (k, s) not in self.found:
+            self.found[k, s] = anchors(self.codes, k, s)
+        return self.found[k, s]
 
+    def sketch(self) -> np.ndarray:
+        """The SIZE least distinct anchor hashes, 32 bits each, in the order of their first places."""
+        hashes = (self.anchors()[1] >> np.uint64(32)).astype(np.uint32)
+        _, first = np.unique(hashes, return_index=True)
+        return hashes[np.sort(first[:SIZE])]
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of anchors that two texts have in common: twice the shared ones over all."""
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    union = np.union1d(a, b)[:SIZE]
-    shared = np.isin(union, a, assume_unique=True) & np.isin(union, b, assume_unique=True)
-    jaccard = shared.mean()
-    return float(2 * jaccard / (1 + jaccard))
+
+def stretches(a: Anchored, b: Anchored) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages that two texts share: where each begins in a and in b, and its length.
+
+    An anchor that b has several times goes with its neighbours in a, else with the copy of its rank.
+    """
+    none = np.zeros(0, np.int64)
+    size = min(len(a.codes), len(b.codes))
+    if not size:
+        return none, none, none
+    k, s = min(K, size), min(S, size)
+    (at_a, own), (at_b, other) = a.anchors(k, s), b.anchors(k, s)
+    order = np.argsort(other, kind="stable")
+    ranked = other[order]
+    low = np.searchsorted(ranked, own)
+    shared = np.flatnonzero(ranked[np.minimum(low, len(ranked) - 1)] == own)
+    if not len(shared):
+        return none, none, none
+    at_a, own, low = at_a[shared], own[shared], low[shared]
+    copies = np.searchsorted(ranked, own, "right") - low
+    if copies.max() == 1:
+        shift = at_b[order[low]] - at_a
+    else:
+        same = np.argsort(own, kind="stable")
+        rank = np.empty(len(own), np.int64)
+        rank[same] = np.arange(len(own)) - np.searchsorted(own[same], own[same])
+        shift = at_b[order[low + np.minimum(rank, copies - 1)]] - at_a
+        single, places = copies == 1, np.arange(len(own))
+        hash_at = np.zeros(len(b.codes), np.uint64)
+        hash_at[at_b] = other
+        after = np.minimum.accumulate(np.where(single, places, len(own))[::-1])[::-1]
+        before = np.maximum.accumulate(np.where(single, places, -1))
+        known = shift.copy()
+        for near in (after, before):
+            has = ~single & (near >= 0) & (near < len(own))
+            moved = at_a + known[np.where(has, near, 0)]
+            has &= (moved >= 0) & (moved < len(b.codes))
+            has &= hash_at[np.where(has, moved, 0)] == own
+            shift = np.where(has, moved - at_a, shift)
+    # Anchors that touch and are equally far apart in both texts are one stretch.
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(shift) != 0) | (np.diff(at_a) > k))))
+    first, end = at_a[new], at_a[np.append(new[1:], len(at_a)) - 1] + k
+    shift = shift[new]
+    # Equal characters before the first and after the last anchor belong to it too.
+    edge = np.arange(k)
+    padded_a = np.concatenate((np.full(k, 1 << 32, np.uint64), a.codes, np.full(k, 1 << 32, np.uint64)))
+    padded_b = np.concatenate((np.full(k, 1 << 33, np.uint64), b.codes, np.full(k, 1 << 33, np.uint64)))
+    left = (first + k - 1)[:, None] - edge
+    right = (end + k)[:, None] + edge
+    first = first - np.logical_and.accumulate(padded_a[left] == padded_b[left + shift[:, None]], axis=1).sum(axis=1)
+    end = end + np.logical_and.accumulate(padded_a[right] == padded_b[right + shift[:, None]], axis=1).sum(axis=1)
+    return first, first + shift, end - first
+
+
+def covered(first: np.ndarray, length: np.ndarray, size: int) -> int:
+    """How many of size characters lie in any of the stretches."""
+    edges = np.bincount(first, minlength=size + 1) - np.bincount(first + length, minlength=size + 1)
+    return int(np.count_nonzero(np.cumsum(edges)))
+
+
+def likeness(a: Anchored, b: Anchored) -> float:
+    """The share of both texts' characters that lie in shared stretches; 1 for equal texts."""
+    total = len(a.codes) + len(b.codes)
+    if not total:
+        return 1.0
+    in_a, in_b, length = stretches(a, b)
+    return 2 * min(covered(in_a, length, len(a.codes)), covered(in_b, length, len(b.codes))) / total
 
 
 def as_text(fingerprint: np.ndarray) -> str:
@@ -127,16 +200,16 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for place, again, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            now = (place, again, doc_id, text, sketch(text))
+            now = (place, again, doc_id, text, Anchored(text))
             if last and last[0] == place:
                 edited = with_next_half(last[3], text)
-                changed = sketch(edited)
+                changed = Anchored(edited)
                 rows.append((
                     last[2],
                     len(last[3]),
                     hashlib.sha256(edited.encode()).hexdigest(),
-                    as_text(last[4]),
-                    as_text(changed),
+                    as_text(last[4].sketch()),
+                    as_text(changed.sketch()),
                     likeness(last[4], changed),
                     likeness(last[4], now[4]),
                 ))

@@ -246,12 +246,27 @@ def test_fingerprints_follow_the_order_of_ids(spark, docs, rows):
 def test_syncmers_do_not_depend_on_their_surroundings():
     rng = random.Random(2)
     passage = text(rng, 20)
-    at, hashes = syncmers.anchors(passage)
-    moved, other = syncmers.anchors("Something before. " + passage + " And after.")
+    at, hashes = syncmers.anchors(syncmers.codes_of(passage))
+    moved, other = syncmers.anchors(syncmers.codes_of("Something before. " + passage + " And after."))
     shifted = dict(zip(moved.tolist(), other.tolist(), strict=True))
     assert all(shifted[a + 18] == h for a, h in zip(at.tolist(), hashes.tolist(), strict=True))
 
 
+def test_shared_passages_are_located_in_long_texts():
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    a, b = ("".join(rng.choices(letters, k=60000)) for _ in range(2))
+    b = b[:9000] + "[" + a[31000:31400] + "]" + b[9000:]
+    found = zip(*syncmers.stretches(syncmers.Anchored(a), syncmers.Anchored(b)), strict=True)
+    assert (31000, 9001, 400) in [tuple(int(x) for x in row) for row in found]
+    alike = lambda x, y: syncmers.likeness(syncmers.Anchored(x), syncmers.Anchored(y))
+    assert alike(a, a) == alike("ha " * 300, "ha " * 300) == alike("", "") == 1
+    assert alike(a, "") == 0
+    assert alike(a, a[:30000]) == pytest.approx(2 / 3, abs=0.001)
+    assert alike("So: " + "ha " * 300, "ha " * 300) > 0.98
+    assert alike(a[:500], a[:500] * 9) == alike(a[:500] * 9, a[:500]) == pytest.approx(0.2, abs=0.01)
+
+
 PAGE = """<html><head><title>Site</title></head><body class="has-sidebar"><header>Site name</header>
 <div class="cookie-notice">We use cookies</div><div id=content><h1>The &eacute;t&eacute;</h1>
 <p>The quick fox jumps over the <b>dog</b> and it is not the end of the story for the fox.<p>Short   one.</p>
