@@ -22,6 +22,9 @@ from pitwall.llm.shingles import mix
 #: Characters of an anchor and of the inner runs that choose it.
 K, S = 12, 4
 
+#: If the shorter of two compared texts has under SHORT characters, every run of SHORT_K is an anchor.
+SHORT, SHORT_K = 120, 5
+
 #: Anchors in a fingerprint, eight hexadecimal digits each.
 SIZE = 64
 
@@ -87,7 +90,7 @@ def stretches(a: Anchored, b: Anchored) -> tuple[np.ndarray, np.ndarray, np.ndar
     size = min(len(a.codes), len(b.codes))
     if not size:
         return none, none, none
-    k, s = min(K, size), min(S, size)
+    k, s = (K, S) if size >= SHORT else (min(SHORT_K, size),) * 2
     (at_a, own), (at_b, other) = a.anchors(k, s), b.anchors(k, s)
     order = np.argsort(other, kind="stable")
     ranked = other[order]

@@ -267,6 +267,16 @@ def test_shared_passages_are_located_in_long_texts():
     assert alike(a[:500], a[:500] * 9) == alike(a[:500] * 9, a[:500]) == pytest.approx(0.2, abs=0.01)
 
 
+def test_likeness_does_not_jump_with_length():
+    x = text(random.Random(6), 20)
+    alike = lambda x, y: syncmers.likeness(syncmers.Anchored(x), syncmers.Anchored(y))
+    for n in (3, 4, 11, 12, 119, 120):
+        assert alike(x[:n], x[: n + 1]) == pytest.approx(2 * n / (2 * n + 1))
+    assert alike(x[:149], x[:75] + "-" * 11) > 0.6
+    sketches = [set(syncmers.Anchored(x[:n]).sketch().tolist()) for n in (119, 121)]
+    assert sketches[0] <= sketches[1]
+
+
 PAGE = """<html><head><title>Site</title></head><body class="has-sidebar"><header>Site name</header>
 <div class="cookie-notice">We use cookies</div><div id=content><h1>The &eacute;t&eacute;</h1>
 <p>The quick fox jumps over the <b>dog</b> and it is not the end of the story for the fox.<p>Short   one.</p>
