@@ -20,10 +20,49 @@ from pitwall.llm.shingles import mix
 #: Words in a fingerprint, and fingerprints in a window: 4 words in common are always found.
 K, WINDOW = 3, 2
 
-#: Notices that authors put into their works, by licence.
-TEMPLATES = {
+#: Names of licences as short notices give them.
+NAMES = {
+    "Apache-1.1": ["the Apache License, Version 1.1"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
+    "BSD": ["the BSD License", "the 2-Clause BSD License", "the 3-Clause BSD License"],
+    "GPL": ["the GNU General Public License, version 3"],
+    "LGPL": ["the GNU Lesser General Public License, version 3"],
+    "AGPL": ["the GNU Affero General Public License, version 3"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "EPL-1.0": ["the Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0"],
+    "Unlicense": ["the Unlicense"],
+    "CC0": ["CC0 1.0", "the Creative Commons CC0 1.0 Universal License"],
+    **{
+        f"CC-{short}": [f"CC {short} 4.0", f"a Creative Commons {long} 4.0 International License"]
+        for short, long in {
+            "BY": "Attribution",
+            "BY-SA": "Attribution-ShareAlike",
+            "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
+}
+WORDINGS = ("Licensed under", "Released under", "This work is licensed under")
+
+#: Notices of up to SHORT words must match in all words but these, which do not tell licences apart.
+SHORT = 18
+COMMON = frozenset(words_of("a the this work is licensed released under license version international universal 0 1 2 3 4 clause"))
+
+GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+    "option) any later version."
+)
+
+#: Longer notices that authors put into their works.
+NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
@@ -32,8 +71,6 @@ TEMPLATES = {
         "permissions and limitations under the License.",
     ],
     "MIT": [
-        "Released under the MIT License",
-        "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -56,30 +93,39 @@ TEMPLATES = {
         "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
         "documentation and/or other materials provided with the distribution.",
     ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
+    "GPL": [GNU.format("General Public")],
+    "LGPL": [GNU.format("Lesser General Public"), GNU.format("Lesser General Public").replace("program", "library")],
+    "AGPL": [GNU.format("Affero General Public")],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY": [
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
     ],
-    "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
     ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide. This software is distributed without any warranty.",
     ],
 }
 
+TEMPLATES = {
+    license: [f"{wording} {name}" for name in names for wording in WORDINGS] + NOTICES.get(license, [])
+    for license, names in NAMES.items()
+}
+
 MATCHES = "array<struct<license: string, coverage: double, first: long, end: long>>"
 
 
@@ -102,25 +148,29 @@ def winnow(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
-    """Most template words matched in order within band words of a diagonal: count, first word, end.
+    """The closest match in order within band words of a diagonal: words matched, first word, end.
 
-    Word k of the template stands near word k + shift of the text; words of either may be missing.
+    Word k of the template stands near word k + shift of the text; words of either may be missing. Each
+    extra word of the text between the first and the last match takes half a matched word's worth.
     """
     width = 2 * band + 1
-    # For each place in the band: matches so far, and where the first and the last of them stand.
-    best = [(0, -1, -1)] * (width + 1)
+    # For each place in the band: twice the matches less extra words, matches, and where the first and the last stand.
+    none = (0, 0, -1, -1)
+    best, found = [none] * (width + 1), none
     for k, word in enumerate(template.tolist()):
-        row = [(0, -1, -1)] * (width + 1)
+        row = [none] * (width + 1)
         for j in range(width):
             at = k + shift + j - band
             choice = best[j + 1]  # this word of the template is missing
-            if j and row[j - 1][0] > choice[0]:
-                choice = row[j - 1]  # this word of the text is extra
-            if 0 <= at < len(words) and words[at] == word and best[j][0] + 1 > choice[0]:
-                choice = (best[j][0] + 1, best[j][1] if best[j][0] else at, at + 1)
+            if j and row[j - 1][0] - 1 > choice[0]:
+                choice = (row[j - 1][0] - 1, *row[j - 1][1:])  # this word of the text is extra
+            if 0 <= at < len(words) and words[at] == word and best[j][0] + 2 > choice[0]:
+                net, count, first, _ = best[j] if best[j][0] > 0 else (0, 0, at, at)
+                choice = (net + 2, count + 1, first, at + 1)
             row[j] = choice
         best = row
-    return max(best)
+        found = max(found, *best)
+    return found[1:]
 
 
 class Scanner:
@@ -129,14 +179,15 @@ class Scanner:
     def __init__(self, templates: dict[str, list[str]], least_coverage: float, band: int):
         self.least, self.band = least_coverage, band
         self.numbers: dict[bytes, int] = {}
-        self.templates: list[tuple[str, np.ndarray]] = []
+        self.templates: list[tuple[str, np.ndarray, set[int]]] = []
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for name, texts in templates.items():
             for text in texts:
                 words = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)], np.int64)
                 for at, fingerprint in zip(*winnow(words), strict=True):
                     self.index[int(fingerprint)].append((len(self.templates), int(at)))
-                self.templates.append((name, words))
+                needed = {self.numbers[w] for w in words_of(text) if w not in COMMON} if len(words) <= SHORT else set()
+                self.templates.append((name, words, needed))
         self.fingerprints = np.array(sorted(self.index), np.uint64)
 
     def scan(self, text: str | None) -> list[dict]:
@@ -155,10 +206,13 @@ class Scanner:
                 candidates.setdefault((template, (place - k) // self.band), place - k)
         found = []
         for (template, _), shift in candidates.items():
-            name, own = self.templates[template]
+            name, own, needed = self.templates[template]
+            if not needed.issubset(known[max(0, shift - self.band) : shift + len(own) + self.band].tolist()):
+                continue
             count, first, end = align(own, known, shift, self.band)
-            if count >= self.least * len(own):
-                found.append((count, count / len(own), name, first, end))
+            size = max(len(own), end - first)  # extra words of the text count against the match
+            if count >= self.least * size and needed.issubset(known[first:end].tolist()):
+                found.append((2 * count - size, count / size, name, first, end))
         spans = [m.span() for m in WORD.finditer(text.encode())] if found else []
         kept: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], -m[1], m[2], m[3])):
@@ -176,8 +230,9 @@ def scan(
     """Add licenses to every document: its notices in order, none if it has none.
 
     docs: text and any other columns, all kept. Each notice has the license's name, the share of the
-    template's words that it matches in order, and the bytes of the text from first to end. Texts
-    compare by words in lower case. Of overlapping notices, that with more matched words counts.
+    longer one's words that it and the template have in common in order, and the bytes of the text from first to end. Texts
+    compare by words in lower case. Of overlapping notices, that with most words in common beyond those
+    that differ counts.
     """
     kind = pa.list_(
         pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first", pa.int64()), ("end", pa.int64())])

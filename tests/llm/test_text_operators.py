@@ -320,7 +320,7 @@ def test_article_elements_are_only_one_feature():
 
 
 def test_license_notices(spark):
-    mit = license_scan.TEMPLATES["MIT"][2]
+    mit = license_scan.TEMPLATES["MIT"][-1]
     changed = mit.replace("free of charge", "gratis").replace("substantial portions", "large parts")
     rows = [
         (1, "Some words. Licensed under the Apache License, Version 2.0. More."),
@@ -337,6 +337,19 @@ def test_license_notices(spark):
     assert rows[1][1].encode()[match["first"] : match["end"]].decode() == changed.rstrip(".")
 
 
+def test_qualified_licenses_are_not_taken_for_looser_ones():
+    scanner = license_scan.Scanner(license_scan.TEMPLATES, 0.8, 8)
+    names = lambda x: [m["license"] for m in scanner.scan(f"Some text before. {x}. And some after.")]
+    for license, templates in license_scan.TEMPLATES.items():
+        for notice in templates:
+            assert names(notice) == [license], notice
+    assert names("Licensed under CC BY-ND 4.0") == ["CC-BY-ND"]
+    assert names("Licensed under CC BY-NC-SA 3.0") == ["CC-BY-NC-SA"]
+    assert names("Released under the BSD License") == ["BSD"]
+    assert names("Released under the Sunflower License") == []
+    assert scanner.scan("Licensed under CC BY-XY 4.0")[0]["coverage"] < 1
+
+
 def test_archives_round_trip_and_lookup(spark):
     rows = [(k, f"http://www.example.com/{k % 7}?q={k}", f"<p>{k % 9}</p>é" * k) for k in range(40)]
     rows += [(50, "http://a.example.org:8080/x", rows[9][2]), (51, None, None), (52, "no url\nat all", ""), (None, "http://b/", "own")]
