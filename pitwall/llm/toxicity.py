@@ -10,18 +10,20 @@ their sum into a probability.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import store
 
-WORD = re.compile(r"\w+")
+#: A word with its combining marks, which many scripts write vowels with; Spark and regex read it alike.
+LETTERS = r"[\p{L}\p{M}\p{N}_]+"
+WORD = regex.compile(LETTERS)
 
 #: Letters of a stem. A stem stands for the inflected and compound forms that have no weight of their own.
 STEM = 4
@@ -121,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 500_000, prior: fl
     known = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(labels), "doc_id")
     known = store.stored(known.select("text", "toxic"), "labelled")
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}\p{N}_]+)"), 1)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), 0)
     counts = store.stored(
         known.select("toxic", F.explode(F.array_distinct(words)).alias("word"))
         .groupBy("word")

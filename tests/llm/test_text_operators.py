@@ -231,6 +231,11 @@ def test_segments_are_the_maximal_ones():
     assert model.segments(None) == (0, [])
 
 
+def test_words_keep_their_combining_marks():
+    model = toxicity.Model(weights={"मूर्ख": 2.0}, step=-1.0)
+    assert model.segments("वह मूर्ख है") == (3, [(2.0, 1, 2)])
+
+
 def test_fingerprints_follow_the_order_of_ids(spark, docs, rows):
     found = syncmers.compare_with_next(docs).collect()
     ordered = nulls_first([(i, x or "") for i, x in rows])
