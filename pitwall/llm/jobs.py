@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontaminate, html_text, license_scan, ngram_join, packing, sentence_spans, store, syncmers, token_files, toxicity, warc
+from pitwall.llm import decontaminate, html_text, license_scan, near_copies, ngram_join, packing, sentence_spans, store, syncmers, token_files, toxicity, warc
 
 
 def vocabulary() -> str:
@@ -67,6 +67,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "class_id", "n_links", "is_first")
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents that share at least 0.85 of their three-word runs, and the one to keep of each."""
+    return near_copies.group_copies(table(spark, folder, "documents"))
+
+
 def shared_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that an earlier one holds."""
     return sentence_spans.remove_repeats(table(spark, folder, "documents"))
