@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontaminate, html_text, license_scan, near_copies, ngram_join, packing, sentence_spans, store, syncmers, token_files, toxicity, warc
+from pitwall.llm import cross_tokens, decontaminate, html_text, license_scan, near_copies, ngram_join, packing, sentence_spans, store, syncmers, token_files, toxicity, warc
 
 
 def vocabulary() -> str:
@@ -72,6 +72,12 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.group_copies(table(spark, folder, "documents"))
 
 
+def cross_tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece vocabulary in all documents, and how usual the links are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return cross_tokens.score_links(cross_tokens.align(table(spark, folder, "documents"), vocabulary(), pieces))
+
+
 def shared_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that an earlier one holds."""
     return sentence_spans.remove_repeats(table(spark, folder, "documents"))
