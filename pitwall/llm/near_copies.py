@@ -153,9 +153,11 @@ def group_copies(
         fetched.join(blocks, "root")
         .withColumn("block", F.pmod(F.hash("digest"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "digest", "text")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        # One key, so that a group's blocks don't stay in the task that the join above left them in.
+        .select(F.struct("root", "low", "high").alias("pair"), "low", "high", "block", "digest", "text")
     )
-    compared = dealt.groupBy("root", "low", "high").applyInArrow(comparer(n, similarity), "a binary, b binary")
+    compared = dealt.groupBy("pair").applyInArrow(comparer(n, similarity), "a binary, b binary")
     linked = components(store.stored(compared.filter("a != b"), "links"))
 
     classed = texts.select("digest", F.col("place.doc_id").alias("least_id")).join(
