@@ -1,9 +1,9 @@
 """Spelling variants in a corpus: rare words one edit away from a much more frequent one.
 
 A word's letters form a binary vector with one place for each occurrence of each letter. One edit
-changes at most two places, so of four parts that the places are dealt into, two or more stay alike;
-one edit also leaves the first or the second half of the word alone. Words that agree in two parts
-and in that half are joined, and every pair is then checked by its edit distance.
+changes at most two places, so of three parts that the places are dealt into, one or more stay alike;
+one edit also falls into one stretch of the word and leaves what lies before and after it alone. Words
+that agree in a part and outside a stretch are joined, and every pair is checked by its edit distance.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -25,7 +25,10 @@ WORD = re.compile("[a-zÀ-ÿ]+")
 LOWER = bytes(range(256)).lower()
 
 #: Parts of the letter vector. Two edited places lie in at most two of them.
-PARTS = 4
+PARTS = 3
+
+#: Stretches of a word, of which an edit falls into one.
+STRETCHES = 4
 
 #: Different words that a task counts before it hands the counts on.
 MAX_WORDS = 200_000
@@ -60,12 +63,11 @@ def signatures(word: str) -> list[int]:
         seen[letter] += 1
         place = xxhash.xxh64_intdigest(f"{letter}{seen[letter]}")
         parts[place % PARTS] += place
-    alike = [f"{a} {b} {parts[a]} {parts[b]} " for a, b in combinations(range(PARTS), 2)]
-    halves = []
+    outside = []
     for shorter in (len(word) - 1, len(word)):  # the length of the shorter word of a pair
-        half = shorter // 2
-        halves += [f"{shorter}<{word[:half]}", f"{shorter}>{word[len(word) - shorter + half :]}"]
-    return [xxhash.xxh64_intdigest(a + h) - (1 << 63) for a in alike for h in halves]
+        cuts = [shorter * k // STRETCHES for k in range(STRETCHES + 1)]
+        outside += [f" {shorter} {word[:a]} {word[len(word) - shorter + b :]}" for a, b in pairwise(cuts)]
+    return [xxhash.xxh64_intdigest(f"{part} {parts[part]}{o}") - (1 << 63) for part in range(PARTS) for o in outside]
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
