@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,21 +30,24 @@ BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
 class Aligned(NamedTuple):
-    """One word or text: numbers of tokens, groups and links, the groups as text, and the links' ids.
+    """One word or text: number of first tokens, the groups as text, and the links' ids.
 
     same: first ids (as 32-bit integers) of the links between tokens of the same bytes; other: first id times
     2^32 plus second id (as 64-bit integers) of all other links.
     """
 
     n_a: int
-    n_b: int
-    n_groups: int
-    n_links: int
     groups: str
     same: bytes
     other: bytes
 
 
+def joined(parts: Iterable[Aligned]) -> Aligned:
+    """What follows one another as one; None among the parts is a TypeError."""
+    n_a, groups, same, other = zip(*parts, strict=True)
+    return Aligned(sum(n_a), ";".join(groups), b"".join(same), b"".join(other))
+
+
 class Aligner(dict):
     """Aligns a byte-level vocabulary (file of the tokenizers library) with a sentencepiece model.
 
@@ -56,6 +60,7 @@ class Aligner(dict):
 
         self.a = tokens.Encoder(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        self.older: dict[str, Aligned | None] = {}
         from_char = {c: b for b, c in ({b: chr(b) for b in range(256)} | tokens.byte_alphabet()).items()}
         vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=True)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -69,73 +74,85 @@ class Aligner(dict):
         whole = {b: k for k, b in enumerate(self.b_bytes) if self.b.is_byte(k)}
         whole |= {b: k for k, b in enumerate(self.b_bytes) if not (self.b.is_byte(k) or self.b.is_control(k) or self.b.is_unknown(k))}
         self.same_bytes = [whole.get(b, -1) for b in self.a_bytes]
-        # Words are independent if no piece goes on after a space or holds a line end.
-        self.by_word = not any("▁" in name.lstrip("▁") or "\n" in name for name in names)
+        # Words are independent if no piece goes on after a space or holds a line end, and so are a word's
+        # letters and the comma or full stop after them if no piece holds both.
+        stops = (a.isalpha() and b in ",." for name in names for a, b in pairwise(name))
+        self.by_word = not any("▁" in name.lstrip("▁") or "\n" in name for name in names) and not any(stops)
         self.line_end = self.b.encode("\n")
-        self.older: dict[str, Aligned | None] = {}
 
     def align(self, a_ids: list[int], b_ids: list[int], data: bytes) -> Aligned | None:
         """Groups between the places where tokens of both end; None if either's tokens don't give these bytes."""
-        a_bytes, b_bytes, same_bytes = self.a_bytes, self.b_bytes, self.same_bytes
-        if b"".join([a_bytes[k] for k in a_ids]) != data or b"".join([b_bytes[k] for k in b_ids]) != data:
+        a_parts, b_parts, same_bytes = [self.a_bytes[k] for k in a_ids], [self.b_bytes[k] for k in b_ids], self.same_bytes
+        if b"".join(a_parts) != data or b"".join(b_parts) != data:
             return None
-        ends_a, ends_b = (list(accumulate(len(v[k]) for k in ids)) for v, ids in ((a_bytes, a_ids), (b_bytes, b_ids)))
+        if len(a_ids) == 1 == len(b_ids) and same_bytes[a_ids[0]] == b_ids[0]:
+            return Aligned(1, f"{a_ids[0]}|{b_ids[0]}", array("i", a_ids).tobytes(), b"")
         groups, same, other = [], [], []
-        i = j = first_a = first_b = n_links = 0
-        while i < len(a_ids):
-            a, b, end_a, end_b = a_ids[i], b_ids[j], ends_a[i], ends_b[j]
-            n_links += 1
+        i = j = first_a = first_b = 0
+        end_a, end_b = len(a_parts[0]), len(b_parts[0])
+        while True:  # tokens i and j share bytes
+            a, b = a_ids[i], b_ids[j]
             if same_bytes[a] == b:
                 same.append(a)
             else:
                 other.append(a << 32 | b)
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a_ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
+            ahead = end_a - end_b
+            if ahead <= 0:
+                i += 1
+            if ahead >= 0:
+                j += 1
+            if ahead == 0:
+                groups.append(f"{str(a_ids[first_a:i])[1:-1]}|{str(b_ids[first_b:j])[1:-1]}")
+                if i == len(a_ids):
+                    break
                 first_a, first_b = i, j
-        same, other = np.array(same, np.int32).tobytes(), np.array(other, np.int64).tobytes()
-        return Aligned(len(a_ids), len(b_ids), len(groups), n_links, ";".join(groups), same, other)
-
-    def __missing__(self, word: str) -> Aligned | None:
-        found = self[word] = self.older[word] if word in self.older else self.word(word)
-        return found
-
-    def word(self, word: str) -> Aligned | None:
-        """Align a word of a text: with a space before it, without one after a carriage return, or a line end."""
-        a_ids = self.a.word(word)
-        if a_ids is None:
-            return None
-        if word == "\n" or word[0] == "\r":
-            after = word[1:] and "\n" + word[1:]
-            b_ids = self.b.encode(after or word)
-            known = self.line_end if after else self.line_end[:1]
-            if b_ids[: len(known)] != known:
-                return None
-            b_ids, data = b_ids[len(known) :], word.lstrip("\r").encode()
-        else:
-            b_ids, data = self.b.encode(word), b" " + word.encode()
-        return self.align(np.frombuffer(a_ids, np.uint16).tolist(), b_ids, data)
-
-    def text(self, text: str | None) -> Aligned | None:
-        """Align a whole text after a space; None for a null or empty one, or if tokens don't give back its bytes."""
-        if not text:
-            return None
+            if ahead <= 0:
+                end_a += len(a_parts[i])
+            if ahead >= 0:
+                end_b += len(b_parts[j])
+        return Aligned(len(a_ids), ";".join(groups).replace(" ", ""), array("i", same).tobytes(), array("q", other).tobytes())
+
+    def learn(self, words: set[str]) -> None:
+        """Align new words of a text: after a space, or without one after a carriage return, or a line end."""
         if len(self) > MAX_WORDS:
             self.older = dict(self)
             self.clear()
             self.a.clear()
-        if self.by_word and "\r" not in text:
-            try:
-                found = zip(*map(self.__getitem__, text.replace("\n", " \n \r").split(" ")), strict=True)
-            except TypeError:  # a word that can't be aligned by itself
-                pass
-            else:
-                n_a, n_b, n_groups, n_links, groups, same, other = found
-                sums = sum(n_a), sum(n_b), sum(n_groups), sum(n_links)
-                return Aligned(*sums, ";".join(groups), b"".join(same), b"".join(other))
-        a_ids = np.frombuffer(self.a.library(" " + text), np.uint16).tolist()
-        return self.align(a_ids, self.b.encode(text), b" " + text.encode())
+        words = words - self.keys()
+        ending = {w for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()}
+        words = (words - ending | {w[:-1] for w in ending} | {"\r" + w[-1] for w in ending}) - self.keys()
+        known = words & self.older.keys()
+        self.update({w: self.older[w] for w in known})
+        first = {w: self.a.word(w) for w in words - known}
+        self.update(dict.fromkeys((w for w, ids in first.items() if ids is None)))
+        alone = [(w, memoryview(ids).cast("H").tolist()) for w, ids in first.items() if ids is not None]
+        second = self.b.encode(["\n" + w.lstrip("\r\n") if w[0] in "\r\n" else w for w, _ in alone], num_threads=1)
+        for (word, a_ids), b_ids in zip(alone, second, strict=True):
+            if word[0] not in "\r\n":
+                self[word] = self.align(a_ids, b_ids, b" " + word.encode())
+            else:  # behind the line end that the word was given, or that line end itself
+                at = len(self.line_end) - (word == "\n")
+                expected = b_ids[: len(self.line_end)] == self.line_end
+                self[word] = self.align(a_ids, b_ids[at:], word.lstrip("\r").encode()) if expected else None
+        for word in ending:
+            parts = self[word[:-1]], self["\r" + word[-1]]
+            self[word] = joined(parts) if all(parts) else None
+
+    def texts(self, texts: list[str | None]) -> Iterator[Aligned | None]:
+        """Align whole texts after a space; None for a null or empty one, or if tokens don't give back its bytes."""
+        split = [t.replace("\n", " \n \r").split(" ") if t and self.by_word and "\r" not in t else [] for t in texts]
+        self.learn(set().union(*split))
+        for text, words in zip(texts, split, strict=True):
+            found = None
+            if words:
+                try:
+                    found = joined(map(self.__getitem__, words))
+                except TypeError:  # a word that can't be aligned by itself
+                    pass
+            if text and not found:
+                a_ids = memoryview(self.a.library(" " + text)).cast("H").tolist()
+                found = self.align(a_ids, self.b.encode(text), b" " + text.encode())
+            yield found
 
 
 @cache
@@ -156,17 +173,19 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(byte_level, pieces)
-        nothing = Aligned(0, 0, 0, 0, "", b"", b"")
+        nothing = Aligned(0, "", b"", b"")
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                part = batch[k : k + 500]
+            for k in range(0, len(batch), 200):
+                part = batch[k : k + 200]
                 rows = []
-                for text in part["text"]:
-                    x = known.text(text.as_py()) or nothing
+                for found in known.texts(part["text"].to_pylist()):
+                    x = found or nothing
+                    n_groups = x.groups.count("|")
+                    n_b = x.groups.count(",") + 2 * n_groups - x.n_a  # commas part the tokens within a group
                     same = np.unique(np.frombuffer(x.same, np.int32), return_counts=True)
                     other = np.unique(np.frombuffer(x.other, np.int64), return_counts=True)
                     digest = hashlib.sha256(x.groups.encode()).hexdigest() if x.groups else ""
-                    rows.append((x.n_a, x.n_b, x.n_groups, x.n_links, digest, *same, *other))
+                    rows.append((x.n_a, n_b, n_groups, len(x.same) // 4 + len(x.other) // 8, digest, *same, *other))
                 kinds = [*[pa.int64()] * 4, pa.string(), *[pa.list_(pa.int32())] * 2, pa.list_(pa.int64()), pa.list_(pa.int32())]
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.record_batch([part["row"], part["doc_id"], *columns], names)

@@ -89,7 +89,9 @@ def test_no_documents(spark):
 
 def test_words_are_forgotten_in_generations(monkeypatch, rows):
     monkeypatch.setattr(cross_tokens, "MAX_WORDS", 20)
-    small, large = cross_tokens.Aligner(*FILES), cross_tokens.aligner(*FILES)
-    for _, text in rows:
-        assert small.text(text) == large.text(text)
-    assert len(small) < len(large)
+    texts = [text for _, text in rows]
+    aligner = cross_tokens.Aligner(*FILES)
+    whole = [aligner.align(aligner.a.tokenizer.encode(" " + t, add_special_tokens=False).ids, aligner.b.encode(t), b" " + t.encode()) if t else None for t in texts]
+    assert [found for t in texts for found in aligner.texts([t])] == whole
+    assert aligner.older
+    assert list(aligner.texts(texts)) == whole
