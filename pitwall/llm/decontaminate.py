@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from pitwall.llm import store
 from pitwall.llm.fm_index import FMIndex
 
 #: Lower case for A to Z, and a space for every ASCII byte that is neither a letter nor a digit.
@@ -120,7 +121,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_cha
     span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in store.small(batches, 2000):
             texts = batch["text"].to_pylist()
             found = [p.value.search(texts) for p in parts]
             counts = [x[0] for x in found[0]]

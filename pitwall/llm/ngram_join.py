@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.llm import store
 from pitwall.llm.components import components
 from pitwall.llm.shingles import folded, minima, mix, shingles
+from pitwall.llm.store import small
 
 
 def banding(similarity: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
@@ -39,7 +40,7 @@ def signer(n: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]]
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
         weights = factors[:rows]
-        for batch in batches:
+        for batch in small(batches):
             digests, hashes = [], []
             for text in batch["text"].to_pylist():
                 words = folded(text)
@@ -178,6 +179,6 @@ def keep_first(docs: DataFrame, **options) -> DataFrame:
     Rows equal in doc_id and text are one document, of which any one row stays.
     """
     first = join_similar(docs, **options).filter("is_first").select("doc_id", "text_hash").distinct()
-    row = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
-    same = F.col("_id").eqNullSafe(first["doc_id"]) & (F.col("_text") == first["text_hash"])
-    return row.join(first, same, "left_semi").dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    row = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(first["doc_id"]) & (F.col("hash") == first["text_hash"])
+    return row.join(first, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

@@ -92,23 +92,21 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     docs: doc_id, text and any others. Runs compare by their words in lower case. The first place is
     that with the least doc_id (missing ids last), then the least text hash and position; rows equal
     in doc_id and text are one document and are cut alike. Adds removed: the byte spans cut from the
-    text, in order (null if none). A null text stays null, and a text may become empty.
+    text, in order (null if none), in place of any column of that name. A null text stays null, and a text
+    may become empty.
     """
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, len(batch), 500):
-                part = batch[k : k + 500]
-                found = [runs(t, min_words) for t in part["text"].to_pylist()]
-                doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
-                hashes, first, end = (pa.array(np.concatenate(x)) for x in zip(*found, strict=True))
-                columns = [hashes, part["doc_id"].take(doc), part["text_hash"].take(doc), first, end]
-                yield pa.record_batch(columns, ["run", "doc_id", "text_hash", "first", "end"])
-
-    if "removed" in docs.columns:
-        raise ValueError("documents already have a column named removed")
+        for part in store.small(batches):
+            found = [runs(t, min_words) for t in part["text"].to_pylist()]
+            doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+            hashes, first, end = (pa.array(np.concatenate(x)) for x in zip(*found, strict=True))
+            columns = [hashes, part["doc_id"].take(doc), part["text_hash"].take(doc), first, end]
+            yield pa.record_batch(columns, ["run", "doc_id", "text_hash", "first", "end"])
+
+    docs = docs.drop("removed")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    all_runs = texts.mapInArrow(spans, "run long, doc_id long, text_hash long, first long, end long")
+    all_runs = store.stored(texts.mapInArrow(spans, "run long, doc_id long, text_hash long, first long, end long"), "runs")
     # Stored sides of a join let Spark split the partition of a passage that very many documents hold.
     repeated = all_runs.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
     repeated = store.stored(repeated, "repeated")
@@ -124,7 +122,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
         .mapInArrow(merge, "_of long, _hash long, removed array<struct<first: long, end: long>>")
     )
 
-    row = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
-    marked = row.join(cuts, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_text") == F.col("_hash")), "left")
-    cut = F.when(F.isnull("removed"), F.col("text")).otherwise(without("text", "removed"))
-    return marked.withColumn("text", cut).select(*docs.columns, "removed")
+    row = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    marked = row.join(cuts, F.col("id").eqNullSafe(F.col("_of")) & (F.col("hash") == F.col("_hash")), "left")
+    cut = F.when(F.isnull("removed"), F.col("row.text")).otherwise(without("row.text", "removed"))
+    columns = [cut.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return marked.select(*columns, "removed")

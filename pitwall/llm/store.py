@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +31,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches, so that a task holds few texts as Python strings at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch[first : first + rows]
+
+
 def filesystem(path: str):
     """An Arrow file system and the path within it; plain paths are local or mounted ones."""
     from pyarrow import fs

@@ -178,8 +178,9 @@ def test_similar_documents_against_all_pairs(spark):
     least = lambda k: min((rows[j][0] for j in range(len(rows)) if top(j) == top(k) and rows[j][0] is not None), default=None)
     expected = Counter((rows[k][0], least(k), links[k]) for k in range(len(rows)))
     assert Counter((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == expected
-    kept = ngram_join.keep_first(made.withColumn("class_id", F.lit(0)))
-    assert kept.columns == ["doc_id", "text", "class_id"]
+    kept = ngram_join.keep_first(made.withColumns({"class_id": F.lit(0), "_id": F.lit(2), "row": F.lit(3)}))
+    assert kept.columns == ["doc_id", "text", "class_id", "_id", "row"]
+    assert kept.select("class_id", "_id", "row").distinct().collect() == [(0, 2, 3)]
     assert kept.count() == len({top(k) for k in range(len(rows))})
 
 
@@ -194,8 +195,12 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     passage, other = text(rng, 8), text(rng, 9)
     own = [text(rng, 6) for _ in range(5)]
     rows = [(3, f"{own[0]} {passage}\n{own[1]}"), (1, f"{own[2]} {passage} {own[3]}"), (2, other), (9, other), (5, None), (6, ""), (7, own[4]), (None, passage)]
-    made = spark.createDataFrame(rows, "doc_id long, text string").withColumn("place", F.lit(1))
-    found = {r["doc_id"]: r for r in sentence_spans.remove_repeats(made).collect()}
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    made = made.withColumns({"place": F.lit(1), "_id": F.lit(2), "_text": F.lit("x"), "removed": F.lit(3)})
+    cut = sentence_spans.remove_repeats(made)
+    assert cut.columns == ["doc_id", "text", "place", "_id", "_text", "removed"]
+    assert cut.select("place", "_id", "_text").distinct().collect() == [(1, 2, "x")]
+    found = {r["doc_id"]: r for r in cut.collect()}
     assert len(found) == len(rows)
     assert found[1]["text"] == rows[1][1] and found[1]["removed"] is None
     assert found[3]["text"].replace("\n", " ").split() == f"{own[0]} {own[1]}".split()
