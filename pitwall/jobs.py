@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import first_per_key, one_per_key
 from pitwall.plans import (analyses, approx, laps, models, prediction, ratings, reports,
-                           standings, warehouse)
+                           standings, strengths, warehouse)
 from pitwall.sources.raw import FILE_ORDER, RaceTables
 from pitwall.sources.tables import SPECS
 
@@ -597,6 +597,12 @@ def driver_season_profile(spark: SparkSession, folder: str, schema: str = "marts
 
 # Ratings and prediction -------------------------------------------------------------
 
+def driver_car_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each result is due to the driver and how much to the car, over the whole history."""
+    return strengths.driver_car_strengths(Base(spark, folder).fact_with(
+        "race_id", "season_year", "constructor_id", "driver_id", "position_order"))
+
+
 def driver_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     b = Base(spark, folder)
     return ratings.elo_ratings(b.entries, b.races)
