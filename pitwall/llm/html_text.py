@@ -16,6 +16,8 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pitwall.llm.store import small
+
 #: A comment, an element whose content is no text, a tag, or a declaration.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -79,9 +81,11 @@ def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without white space around them; empty ones are left out.
 
     An element's name is a hint only: site software also names articles after their topics, and whole
-    pages after their layout. It is disregarded if any long block in the element reads like an article.
+    pages after their layout. It is disregarded if the element holds half or more of the page's text that reads
+    like an article, or its main title.
     """
     found: list[Block] = []
+    titles: list[bool] = []  # of each block: whether it is a title of the first rank
     named: list[int] = []  # of each block: its place's named element
     around: list[int] = []  # of each named element: the next one around it
     parts: list[str] = []
@@ -99,6 +103,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             found.append(Block(text, linked, place.inside, place.aside, place.heading))
             named.append(place.named)
+            titles.append(count["h1"] > 0)
         parts, linked = [], 0
 
     def leave() -> str:
@@ -168,11 +173,13 @@ def blocks(page: str) -> list[Block]:
         parts.append(page[at:])
     close()
 
-    holds = [True] * len(around)
-    for block, k in zip(found, named, strict=True):
-        if k >= 0 and holds[k] and not block.aside and reads_like_article(block):
-            while k >= 0 and holds[k]:
-                holds[k], k = False, around[k]
+    whole, own, titled = 0, [0] * len(around), [False] * len(around)  # article text of the page and in each named element
+    for block, k, main in zip(found, named, titles, strict=True):
+        size = len(block.text) * (not block.aside and reads_like_article(block))
+        whole += size
+        while k >= 0:
+            own[k], titled[k], k = own[k] + size, titled[k] or main and not block.aside, around[k]
+    holds = [not titled[k] and (not own[k] or 2 * own[k] < whole) for k in range(len(around))]
     for k, outer in enumerate(around):
         holds[k] = holds[k] or outer >= 0 and holds[outer]
     for block, k in zip(found, named, strict=True):
@@ -221,6 +228,15 @@ def main_text(page: str | None) -> str:
     """The main text's blocks, one to a line; empty for a page without any."""
     found = blocks(page or "")
     labels = [decide(b) for b in found]
+    # Links that an article's own blocks surround belong to it.
+    start = 0
+    while start < len(found):
+        end = start
+        while end < len(found) and labels[end] is False and found[end].inside and not found[end].aside:
+            end += 1
+        if 0 < start < end < len(found) and labels[start - 1] and labels[end]:
+            labels[start:end] = [True] * (end - start)
+        start = end + 1
     kept, start = [], 0
     while start < len(found):
         end = start
@@ -270,7 +286,7 @@ def extract(pages: DataFrame, column: str = "html") -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = pa.array([main_text(page) for page in batch[column].to_pylist()], pa.string())
             at = batch.schema.get_field_index(column)
             yield batch.set_column(at, pa.field("text", pa.string()), texts)

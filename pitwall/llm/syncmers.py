@@ -149,6 +149,16 @@ def likeness(a: Anchored, b: Anchored) -> float:
     return 2 * min(covered(in_a, length, len(a.codes)), covered(in_b, length, len(b.codes))) / total
 
 
+def resemblance(a: np.ndarray, b: np.ndarray) -> float:
+    """How alike two fingerprints are: the share of common anchors among the least ones that both could hold."""
+    if not len(a) or not len(b):
+        return float(len(a) == len(b))
+    # A full fingerprint says nothing about anchors above its greatest one.
+    known = min([f.max() for f in (a, b) if len(f) >= SIZE], default=np.iinfo(a.dtype).max)
+    a, b = np.unique(a[a <= known]), np.unique(b[b <= known])
+    return len(np.intersect1d(a, b, assume_unique=True)) / max(1, len(np.union1d(a, b)))
+
+
 def as_text(fingerprint: np.ndarray) -> str:
     return fingerprint.astype(">u4").tobytes().hex()
 
@@ -161,7 +171,7 @@ def with_next_half(text: str, following: str) -> str:
 
 COMPARED = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
+    "near_edited double, near_next double, shared_edited double, shared_next double"
 )
 
 
@@ -170,7 +180,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     docs: doc_id and text; other columns are ignored, a null text is empty. The last document is
     followed by the first. Rows without an id come first; rows that share one are ordered by their
-    texts. Returns the columns of COMPARED, one row per document. Documents are dealt out by ranges of
+    texts. Returns the columns of COMPARED, one row per document: near_edited and near_next compare the
+    fingerprints, shared_edited and shared_next the whole texts by all their anchors. Documents are dealt out by ranges of
     their ids; the first of each range also goes to the range before, so that every document meets
     its successor in one task.
     """
@@ -207,12 +218,15 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if last and last[0] == place:
                 edited = with_next_half(last[3], text)
                 changed = Anchored(edited)
+                own, other, following = last[4].sketch(), changed.sketch(), now[4].sketch()
                 rows.append((
                     last[2],
                     len(last[3]),
                     hashlib.sha256(edited.encode()).hexdigest(),
-                    as_text(last[4].sketch()),
-                    as_text(changed.sketch()),
+                    as_text(own),
+                    as_text(other),
+                    resemblance(own, other),
+                    resemblance(own, following),
                     likeness(last[4], changed),
                     likeness(last[4], now[4]),
                 ))

@@ -249,8 +249,11 @@ def test_fingerprints_follow_the_order_of_ids(spark, docs, rows):
     expected = Counter((a[0], len(a[1]), hashlib.sha256(e.encode()).hexdigest()) for a, e in zip(ordered, edited, strict=True))
     assert Counter((r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in found) == expected
     long = [r for r in found if r["n_chars"] > 400]
-    assert np.mean([r["near_edited"] for r in long]) > 0.3
-    assert all(0 <= r[c] <= 1 for r in found for c in ("near_edited", "near_next"))
+    assert np.mean([r["shared_edited"] for r in long]) > 0.3
+    assert all(0 <= r[c] <= 1 for r in found for c in ("near_edited", "near_next", "shared_edited", "shared_next"))
+    stored = lambda text: np.frombuffer(bytes.fromhex(text), ">u4").astype(np.uint32)
+    for r in found:  # what the stored fingerprints say by themselves
+        assert r["near_edited"] == syncmers.resemblance(stored(r["fingerprint"]), stored(r["edited_fingerprint"]))
 
 
 def test_syncmers_do_not_depend_on_their_surroundings():
@@ -319,6 +322,14 @@ def test_names_do_not_reject_articles():
     assert html_text.main_text(f'<p class="promo">Buy it.<p>{story}<form><p>{story}</form>') == f"{story}\n{story}"
 
 
+def test_notices_and_comments_go_and_linked_paragraphs_stay():
+    story = (STORY * 3).strip()
+    article = f"<article><h1>Bridge</h1><p>{story}</p><p><a href=x>Read the full report of the town here</a>.</p><p>{story}</p></article>"
+    for name in ('class="cookie-banner"', 'id="comments"'):
+        page = f"<body>{article}<div {name}><p>{story}</p></div></body>"
+        assert html_text.main_text(page) == f"Bridge\n{story}\nRead the full report of the town here.\n{story}"
+
+
 def test_article_elements_are_only_one_feature():
     story = STORY.strip()
     cards = "".join(f'<article class="card"><h2><a href=x>Part {k}</a></h2><a href=x>Read on</a></article>' for k in range(3))
