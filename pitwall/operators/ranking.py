@@ -15,13 +15,16 @@ and :func:`ntile_within` use ordered ranges instead:
 4. add the offset to the local rank; a slice that begins amid equal keys takes their
    rank from the slice where they begin.
 
-Ranks with gaps, row numbers and n-tiles follow exactly; dense ranks need distinct
-keys per slice and are left to the plain window.
+Ranks with gaps, row numbers and n-tiles follow exactly; a dense rank is the row number
+of a row's key among the distinct keys. Where many rows share few keys, :func:`rank_by_keys`
+ranks the keys by their counts and needs no slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,16 +85,39 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], ou
     ``row_number`` needs a total order (end ``order`` with unique columns) for a
     deterministic result. With ``rank``, many rows with equal keys spread over slices if
     ``ties`` names the columns that ``order`` sorts by and ``spread`` columns that tell
-    tied rows apart.
+    tied rows apart. ``dense_rank`` needs ``ties`` for this; without them it is a plain window.
     """
     if method == "dense_rank":
-        return window_rank(df, group, order, out, method)
+        if not ties:
+            return window_rank(df, group, order, out, method)
+        keys = rank_within(df.select(*group, *ties).distinct(), group, order, out, "row_number", slices)
+        return _with_keys(df, keys, [*group, *ties], out)
     sliced = _sliced(df, group, order, method, slices, ties, spread)
     place = F.when((F.col(_LOCAL) == 1) & F.col(_TIED).isNotNull(), F.col(_TIED)).otherwise(
         F.col(_LOCAL) + F.col(_BEFORE))
     return sliced.withColumn(out, place.cast("int")).drop(_SLICE, _LOCAL, _BEFORE, _TOTAL, _TIED)
 
 
+def rank_by_keys(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
+                 keys: Sequence[str]) -> DataFrame:
+    """Add ``out``, the rank within each ``group``, from the numbers of rows per distinct key.
+
+    ``keys`` names the columns that ``order`` sorts by. Rows are counted by key inside every task first,
+    so a group of any size is fine as long as its distinct keys fit in one task.
+    """
+    counts = df.groupBy(*group, *keys).agg(F.count(F.lit(1)).alias(_N))
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn(out, (F.coalesce(F.sum(_N).over(before), F.lit(0)) + 1).cast("int"))
+    return _with_keys(df, ranked, [*group, *keys], out)
+
+
+def _with_keys(df: DataFrame, keys: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
+    """Each row with its key's value of ``out``; a null in a key equals a null."""
+    named = keys.select(*[F.col(c).alias(f"_of_{c}") for c in columns], out)
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in columns))
+    return df.join(named, same).drop(*[f"_of_{c}" for c in columns])
+
+
 def top_ranks(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
               limit: int, method: str = "rank") -> DataFrame:
     """Rows whose rank within the group is at most ``limit``, ties kept.

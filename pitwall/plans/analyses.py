@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.pits import pit_totals
-from pitwall.operators.ranking import ntile_within, rank_within, top_ranks
+from pitwall.operators.ranking import ntile_within, rank_by_keys, top_ranks
 
 # Stand-in total for an entry without pit time: it sorts after every real total.
 NO_PIT_TIME_MS = 999999999
@@ -115,13 +115,13 @@ def pit_strategy_impact(results: DataFrame, races: DataFrame, drivers: DataFrame
     sorting last, into four buckets of sizes differing by at most one. The gain rank
     orders by places gained, then points, both descending.
     """
-    rows = (
-        _pit_strategy_rows(results, races, qualifying, pit_stops)
-        .join(races.select("race_id", F.col("name").alias("race_name")), "race_id")
-        .join(drivers.select("driver_id", "forename", "surname"), "driver_id")
-        .join(constructors.select("constructor_id", F.col("name").alias("constructor_name")),
-              "constructor_id")
-    )
+    # Rows without a known driver or team drop out before they could take a place. Names are
+    # attached after ranking, so what is ranked and stored holds numbers only.
+    drivers = drivers.select("driver_id", "forename", "surname")
+    teams = constructors.select("constructor_id", F.col("name").alias("constructor_name"))
+    rows = (_pit_strategy_rows(results, races, qualifying, pit_stops)
+            .join(drivers.select("driver_id"), "driver_id", "left_semi")
+            .join(teams.select("constructor_id"), "constructor_id", "left_semi"))
     rows = ntile_within(
         rows, ["season_year"],
         [F.coalesce(F.col("total_pit_stop_ms"), F.lit(NO_PIT_TIME_MS)).asc(),
@@ -129,11 +129,13 @@ def pit_strategy_impact(results: DataFrame, races: DataFrame, drivers: DataFrame
          F.col("qualify_id").asc()],
         4, "pit_time_quartile",
     )
-    rows = rank_within(
+    rows = rank_by_keys(
         rows, ["season_year"],
         [F.col("adjusted_finish_gain").desc_nulls_first(), F.col("points").desc_nulls_first()],
-        "finish_gain_rank",
+        "finish_gain_rank", keys=["adjusted_finish_gain", "points"],
     )
+    rows = (rows.join(races.select("race_id", F.col("name").alias("race_name")), "race_id")
+            .join(drivers, "driver_id").join(teams, "constructor_id"))
     return rows.select(
         "season_year", "race_id", "race_name", "driver_id", "forename", "surname",
         "constructor_id", "constructor_name", "qualifying_position", "grid",

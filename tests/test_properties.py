@@ -1,10 +1,11 @@
 """Properties that hold whatever the data: partitioning, grain and totals."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall import jobs
-from pitwall.operators.ranking import rank_within
+from pitwall.operators.ranking import rank_by_keys, rank_within
 from pitwall.plans import analyses, models
 from race_data import data_dir
 
@@ -85,3 +86,18 @@ def test_stored_test_report_covers_delivered_tables(spark, tmp_path):
     jobs.build_warehouse(spark, folder, str(tmp_path / "wh"))
     stored = spark.read.parquet(str(tmp_path / "wh" / "quality_report*"))
     assert rows(stored) == rows(jobs.quality_report(spark, folder))
+
+
+def test_ranks_of_shared_keys_match_a_window(spark):
+    """Rows that share few keys, nulls among them, in one large and one small group."""
+    rows = [(k % 40 and 1, (k * 7) % 11 or None, k % 3, k) for k in range(500)]
+    df = spark.createDataFrame(rows, "season int, gain int, points int, id int")
+    order, keys = [F.col("gain").desc_nulls_first(), F.col("points").asc()], ["gain", "points"]
+    window = Window.partitionBy("season").orderBy(*order)
+    for ranked, expected in (
+        (rank_within(df, ["season"], order, "place", "dense_rank", slices=5, ties=keys), F.dense_rank()),
+        (rank_by_keys(df, ["season"], order, "place", keys), F.rank()),
+    ):
+        assert ranked.columns == [*df.columns, "place"]
+        want = df.withColumn("place", expected.over(window)).collect()
+        assert sorted(ranked.collect(), key=lambda r: r["id"]) == sorted(want, key=lambda r: r["id"])
