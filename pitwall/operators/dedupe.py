@@ -57,6 +57,23 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return _pick(df, keys, sort_key(order))
 
 
+def drop_beaten(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """All rows but those that another row of their key sorts before under ``order``.
+
+    Gives what :func:`best_per_key` gives, for wide tables whose keys rarely repeat: only
+    keys and order are aggregated, and whole rows are moved once and never sorted, as they
+    meet a hash table of the keys that repeat. ``order`` must be total within a key: rows
+    that tie are all kept, and so are rows with a null in a key.
+    """
+    best = (df.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys])
+            .agg(F.min(sort_key(order)).alias("_best"), F.count(F.lit(1)).alias("_copies"))
+            .filter("_copies > 1").hint("shuffle_hash"))
+    # Plain equality, unlike a null-safe one, lets a filter on a key reach both scans.
+    same = reduce(and_, (F.col(k) == F.col(f"_of_{k}") for k in keys))
+    joined = df.join(best, same, "left").filter(F.isnull("_copies") | (sort_key(order) == F.col("_best")))
+    return joined.select(*df.columns)
+
+
 def sort_key(order: Sequence[Column]) -> Column:
     """One struct that compares like the sort expressions ``order``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name
-from pitwall.operators.dedupe import asc, best_per_key, desc
+from pitwall.operators.dedupe import asc, best_per_key, desc, drop_beaten
 from pitwall.operators.pits import pit_totals
 from pitwall.operators.ranking import rank_within, window_rank
 
@@ -180,7 +180,7 @@ def fact_race_results(results: DataFrame, races: DataFrame,
     if "finish_position_delta" in columns:
         needed.add("grid")
     staged = stg_results(results)
-    best = best_per_key(
+    best = drop_beaten(
         staged.select(*[c for c in staged.columns if c in needed]), ["race_id", "driver_id"],
         [asc("position_order", nulls_last=True), desc("points"), asc("result_id")],
     )

@@ -48,3 +48,12 @@ def test_year_bounds_reads_few_result_columns(spark):
     assert found
     for block in found:
         assert not re.search("fastest_lap|time|milliseconds|laps", re.search("ReadSchema.*", block)[0])
+
+
+def test_fact_sorts_no_whole_rows(spark):
+    """Only keys and order columns are sorted; whole rows meet a hash table."""
+    jobs_fact = jobs.Base(spark, data_dir("sf0.01")).fact
+    text, _ = scans(jobs_fact, "results")
+    sorts = re.findall(r"\(\d+\) Sort(?: \[codegen id : \d+\])?\nInput \[\d+\]: ([^\n]*)", text)
+    assert sorts
+    assert not [columns for columns in sorts if "fastest_lap" in columns]

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.operators.dedupe import asc, best_per_key, desc, drop_beaten
 from pitwall.operators.ranking import rank_by_keys, rank_within
 from pitwall.plans import analyses, models
 from race_data import data_dir
@@ -101,3 +102,12 @@ def test_ranks_of_shared_keys_match_a_window(spark):
         assert ranked.columns == [*df.columns, "place"]
         want = df.withColumn("place", expected.over(window)).collect()
         assert sorted(ranked.collect(), key=lambda r: r["id"]) == sorted(want, key=lambda r: r["id"])
+
+
+def test_both_ways_of_keeping_the_best_row_agree(spark):
+    made = spark.createDataFrame(
+        [(i, i % 40, None if i % 7 == 0 else i % 5, None if i % 11 == 0 else i % 3, str(i)) for i in range(300)],
+        "id long, key long, place int, points int, text string")
+    order = [asc("place", nulls_last=True), desc("points"), asc("id")]
+    assert rows(drop_beaten(made, ["key"], order)) == rows(best_per_key(made, ["key"], order))
+    assert drop_beaten(made.limit(0), ["key"], order).count() == 0
