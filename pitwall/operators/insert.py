@@ -21,15 +21,19 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def rows_to_insert(batch: DataFrame, stored: DataFrame, keys: Sequence[str],
                    order_col: str = FILE_ORDER) -> DataFrame:
-    """The first batch row per key (by ``order_col``) for keys not already stored.
+    """The first batch row per key (by ``order_col``) for keys not already stored."""
+    return not_stored(first_per_key(batch, keys, order_col), batch, stored, keys)
+
+
+def not_stored(rows: DataFrame, batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of a batch's ``rows`` whose key is not stored.
 
     The batch's keys are looked up in the stored table, not the other way round: a batch that is
     small enough to broadcast costs one scan of the stored keys and no shuffle of them.
     """
     keys = list(keys)
-    first = first_per_key(batch, keys, order_col)
     known = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
-    return first.join(known, keys, "left_anti")
+    return rows.join(known, keys, "left_anti")
 
 
 def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],

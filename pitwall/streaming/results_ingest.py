@@ -2,7 +2,9 @@
 
 Each micro-batch keeps its first row per result id (in arrival order), drops ids the
 store already holds from earlier batches, and writes the rest as that batch's
-partition of the store. A replayed batch is skipped once an attempt of it completed,
+partition of the store. Only stored rows within the batch's range of keys are looked
+at: ids mostly grow, so the files of older batches are passed over by their statistics.
+A replayed batch is skipped once an attempt of it completed,
 and readers take one attempt per batch; progress lives in the stream's checkpoint, so
 stopping and restarting at any point neither duplicates nor loses rows.
 """
@@ -12,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.dedupe import first_per_key
+from pitwall.operators.insert import not_stored
 from pitwall.streaming.sources import ARRIVAL, BATCH, earlier_batches, read_store, write_batch
 
 
@@ -30,7 +34,9 @@ def ingest(stream: DataFrame, store: str, checkpoint: str, keys: Sequence[str] =
         first = first_per_key(batch, keys, ARRIVAL)
         prior = earlier_batches(spark, store, batch_id)
         if prior is not None:
-            first = first.join(prior.select(*keys), keys, "left_anti")
+            low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+            near = prior.filter(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+            first = not_stored(first, batch, near, keys)
         write_batch(first.select(*columns), store, batch_id)
 
     writer = (stream.writeStream.foreachBatch(append_new)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pitwall.sources.tables import SPECS
 from pitwall.streaming import pit_totals, results_ingest, running_order
-from pitwall.streaming.sources import earlier_batches, latest_per_key, parquet_stream, write_changelog
+from pitwall.streaming.sources import (earlier_batches, latest_per_key, newest_snapshot, parquet_stream,
+                                       read_store, write_changelog)
 
 LAP_SCHEMA = "race_id long, driver_id long, lap int, position int, time string, milliseconds long"
 PIT_SCHEMA = "race_id long, driver_id long, stop int, lap int, time string, duration string, milliseconds long"
@@ -79,3 +80,44 @@ def test_attempts_that_a_crash_cut_short_are_never_read(spark, tmp_path, cut_sho
     assert latest_per_key(spark, store, ["race_id", "driver_id"]).count() == 3
     assert earlier_batches(spark, store, 10**6).count() == 3
     assert earlier_batches(spark, str(tmp_path / "none"), 1) is None
+
+
+def test_current_state_is_read_from_the_newest_snapshot_on(spark, tmp_path):
+    src, store, ck = (str(tmp_path / p) for p in ("src", "store", "ck"))
+    keys = ["race_id", "driver_id"]
+    schema = spark.createDataFrame([], PIT_SCHEMA).schema
+
+    def run(stops):
+        for n in stops:
+            arrive(spark, src, [(1, 7, n, n, "x", "x", 100), (1, 10 + n, 1, n, "x", "x", n)], PIT_SCHEMA)
+            totals = pit_totals.pit_totals(parquet_stream(spark, src, schema, 1))
+            write_changelog(totals, store, ck, keys=keys, snapshot_every=2).awaitTermination()
+
+    def state():
+        return {r.driver_id: (r.pit_stop_count, r.total_pit_stop_ms)
+                for r in latest_per_key(spark, store, keys).collect()}
+
+    run([1])
+    assert newest_snapshot(spark, store) is None
+    run([2, 3, 4, 5])
+    newest = newest_snapshot(spark, store)
+    assert newest == 3
+    assert state() == {7: (5, 500)} | {10 + n: (1, n) for n in range(1, 6)}
+    files = latest_per_key(spark, store, keys).inputFiles()
+    assert not [f for f in files for old in range(newest) if f"/micro_batch={old}/" in f]
+    assert {r.micro_batch for r in read_store(spark, store).collect()} == {0, 1, 2, 3, 4}
+    # A snapshot that a crash cut short is passed over for the one before it.
+    done = next((tmp_path / "store" / "_snapshots" / "micro_batch=3").glob("attempt=*/_SUCCESS"))
+    done.rename(done.with_name("_not_done"))
+    assert newest_snapshot(spark, store) == 1
+    assert state() == {7: (5, 500)} | {10 + n: (1, n) for n in range(1, 6)}
+
+
+def test_ingest_finds_stored_keys_in_a_batch_of_older_ids(spark, tmp_path):
+    src, store, ck = (str(tmp_path / p) for p in ("src", "store", "ck"))
+    schema = SPECS["results"].schema
+    for ids in ([5, 9], [1, 5, 7], [9, 9, 2]):
+        arrive(spark, src, [result_row(i, 1, i, len(ids)) for i in ids], schema)
+        results_ingest.ingest(parquet_stream(spark, src, schema, 1), store, ck).awaitTermination()
+    got = sorted((r.result_id, r.status_id) for r in results_ingest.stored(spark, store).collect())
+    assert got == [(1, 3), (2, 3), (5, 2), (7, 3), (9, 2)]
