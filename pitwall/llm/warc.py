@@ -25,7 +25,7 @@ from pitwall.llm import store
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 CAPTURES = "key string, page_id long, path string, offset long, length long"
-DIRECTORY = "first_key string, last_key string, path string, offset long, length long, captures long"
+DIRECTORY = "first_key string, last_key string, path string, offset long, length long, captures long, record_bytes long"
 RECORDS = (
     "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 )
@@ -46,9 +46,9 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(url: str | None, date: str, payload: bytes, digest: str, page_id: int | None, refers_to: int | None) -> bytes:
-    """One WARC record, compressed by itself; with refers_to, a revisit without the payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+def record(url: str | None, date: str, payload: bytes | None, size: int, digest: str, page_id: int | None, refers_to: int | None) -> bytes:
+    """One WARC record, compressed by itself; with refers_to, a revisit, which needs no payload."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
@@ -94,10 +94,16 @@ def write_archives(pages: DataFrame, folder: str, date: str, max_bytes: int = 1_
     An archive is closed once it holds max_bytes; an index block holds block captures.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("sha", F.sha1("payload"))
-    last = rows.groupBy("sha").agg(F.max("page_id").alias("last"))
-    of = F.when(F.col("page_id").eqNullSafe(F.col("last")), None).otherwise(F.col("last"))
-    dated = rows.join(last, "sha").select("page_id", "url", "payload", of.alias("refers_to"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("sha", F.unhex(F.sha1("payload")))
+    # Which page is the response is settled without payloads, which only responses need. The stored
+    # sides let Spark split the partition of a payload that very many pages have.
+    seen = store.stored(rows.select("page_id", "url", "sha", F.length("payload").alias("size")), "payload-digests")
+    last = store.stored(seen.groupBy("sha").agg(F.max("page_id").alias("last")), "responses")
+    own = F.col("page_id").eqNullSafe(F.col("last"))
+    revisits = seen.join(last, "sha").filter(~own).select("page_id", "url", F.lit(None).cast("binary").alias("payload"), "size", "sha", "last")
+    responses = rows.join(last, (rows["sha"] == last["sha"]) & own, "left_semi").select(
+        "page_id", "url", "payload", F.length("payload").alias("size"), "sha", F.lit(None).cast("long").alias("last")
+    )
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, at = store.filesystem(folder)
@@ -105,13 +111,13 @@ def write_archives(pages: DataFrame, folder: str, date: str, max_bytes: int = 1_
         out, name, offset = None, "", 0
         for batch in batches:
             found = {"key": [], "page_id": [], "path": [], "offset": [], "length": []}
-            for page_id, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for page_id, url, payload, size, sha, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if out is None or offset >= max_bytes:
                     if out:
                         out.close()
                     name, offset = f"pages-{uuid.uuid4().hex}.warc.gz", 0
                     out = fs.open_output_stream(f"{at}/{name}", compression=None)
-                data = record(url, date, payload, digest_of(payload), page_id, refers_to)
+                data = record(url, date, payload, size, base64.b32encode(sha).decode(), page_id, refers_to)
                 out.write(data)
                 for column, value in zip(found, (url_key(url), page_id, f"{folder}/{name}", offset, len(data)), strict=True):
                     found[column].append(value)
@@ -121,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, max_bytes: int = 1_
         if out:
             out.close()
 
-    captures = store.stored(dated.mapInArrow(archive, CAPTURES), "captures")
+    captures = store.stored(responses.unionByName(revisits).mapInArrow(archive, CAPTURES), "captures")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, at = store.filesystem(folder)
@@ -132,9 +138,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, max_bytes: int = 1_
                 nonlocal offset
                 data = gzip.compress("\n".join(map(json.dumps, lines)).encode(), mtime=0)
                 out.write(data)
-                row = (lines[0]["key"], lines[-1]["key"], f"{folder}/{name}", offset, len(data), len(lines))
+                held_bytes = sum(line["length"] for line in lines)
+                row = (lines[0]["key"], lines[-1]["key"], f"{folder}/{name}", offset, len(data), len(lines), held_bytes)
                 offset += len(data)
-                return pa.record_batch([[x] for x in row], ["first_key", "last_key", "path", "offset", "length", "captures"])
+                names = ["first_key", "last_key", "path", "offset", "length", "captures", "record_bytes"]
+                return pa.record_batch([[x] for x in row], names)
 
             for batch in batches:
                 held += batch.to_pylist()
@@ -173,8 +181,12 @@ def lookup(spark: SparkSession, folder: str, url: str) -> list[dict]:
     return found
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record that the index names, with the columns of RECORDS; each archive is read in its own order."""
+def read_archives(spark: SparkSession, folder: str, task_bytes: int = 64_000_000, stretch_bytes: int = 1_000_000) -> DataFrame:
+    """Every record that the index names, with the columns of RECORDS.
+
+    A task reads about task_bytes of compressed records, less where that leaves cores idle. Archives are
+    dealt to tasks in stretches of stretch_bytes, each read in its own order.
+    """
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,6 +207,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     found.append(parse(source.read_at(row["length"], row["offset"])))
                 yield pa.record_batch({c: pa.array([f[c] for f in found], kinds.get(c)) for c in found[0]})
 
-    directory = spark.read.schema(DIRECTORY).parquet(f"{folder}/directory").select("path", "offset", "length")
-    found = directory.mapInArrow(captures, "path string, offset long, length long")
-    return found.repartition("path").sortWithinPartitions("path", "offset").mapInArrow(records, RECORDS)
+    directory = spark.read.schema(DIRECTORY).parquet(f"{folder}/directory")
+    size = directory.agg(F.sum("record_bytes")).first()[0] or 0
+    # A stated number of tasks: by the size of the captures alone Spark would read all archives in one.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // task_bytes))
+    found = directory.select("path", "offset", "length").mapInArrow(captures, "path string, offset long, length long")
+    dealt = found.repartition(tasks, "path", F.floor(F.col("offset") / stretch_bytes))
+    return dealt.sortWithinPartitions("path", "offset").mapInArrow(records, RECORDS)
