@@ -7,7 +7,9 @@ any phrase are left out, so the index stays small.
 
 from __future__ import annotations
 
+import pickle
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -99,31 +101,54 @@ def without(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join((*kept, data[at:])).decode()
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_chars: int = 20_000_000) -> DataFrame:
+def write_phrases(items: DataFrame, window: int, block_chars: int) -> list[str]:
+    """Prepare the windows of all items in files of about block_chars characters of items; returns their paths."""
+    folder = store.new_folder(items.sparkSession, "phrases")
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        if rows:
+            fs, at = store.filesystem(path := f"{folder}/{uuid.uuid4().hex}")
+            fs.create_dir(at.rpartition("/")[0], recursive=True)
+            with fs.open_output_stream(at) as out:
+                out.write(pickle.dumps(Phrases(rows, window)))
+            yield pa.record_batch({"path": [path]})
+
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    dealt = items.select(F.col("item_id").cast("string"), "text").repartition(-(-size // block_chars) or 1)
+    return [row["path"] for row in dealt.mapInArrow(prepare, "path string").collect()]
+
+
+def read_phrases(path: str) -> Phrases:
+    fs, at = store.filesystem(path)
+    with fs.open_input_stream(at) as source:
+        return pickle.loads(source.read())
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_chars: int = 2_000_000) -> DataFrame:
     """Add n_words, hits, items and clean_text to every document, in a struct column named found.
 
-    docs: text and any other columns, all kept. items: item_id and text. Words are runs of letters,
-    digits and non-ASCII characters, lower-cased from A to Z. hits: spans of words (first, and last
-    exclusive) inside any occurrence of a window; items: ids of the items whose windows occur;
-    clean_text: the text without those spans. A null text has no words and stays null; items without
-    an id are searched but not listed. Items are sent to all tasks in blocks of about block_chars
-    characters, each searched in the same pass.
+    docs: text and any other columns, all kept; beside one named found, the new one is found_. items:
+    item_id and text. Words are runs of letters, digits and non-ASCII characters, lower-cased from A to
+    Z. hits: spans of words (first, and last exclusive) inside any occurrence of a window; items: ids of
+    the items whose windows occur; clean_text: the text without those spans. A null text has no words
+    and stays null; items without an id are searched but not listed. Tasks read the items from files of
+    about block_chars characters and hold one at a time, so neither they nor the driver ever hold all.
     """
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-size // block_chars) or 1
-    dealt = items.select(F.col("item_id").cast("string"), "text").withColumn(
-        "block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    )
-    parts = []
-    for block in range(blocks):
-        rows = dealt.filter(F.col("block") == block).collect()
-        parts.append(docs.sparkSession.sparkContext.broadcast(Phrases([(r[0], r[1]) for r in rows], window)))
+    paths = write_phrases(items, window, block_chars)
+    column = store.unused("found", docs.columns)
     span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, phrases = None, Phrases([], window)
         for batch in store.small(batches, 2000):
-            texts = batch["text"].to_pylist()
-            found = [p.value.search(texts) for p in parts]
+            texts, found = batch["text"].to_pylist(), []
+            # The file at hand goes first, so a single one is read once a task; without items there is none.
+            for path in sorted(paths or [now], key=lambda p: p != now):
+                if path != now:
+                    phrases = None  # let go of one file before the next is read
+                    now, phrases = path, read_phrases(path)
+                found.append(phrases.search(texts))
             counts = [x[0] for x in found[0]]
             hits = [merged([s for x in each for s in x[1]]) for each in zip(*found, strict=True)]
             names = [sorted(set().union(*(x[2] for x in each))) for each in zip(*found, strict=True)]
@@ -136,8 +161,6 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_cha
                 pa.array(clean, pa.string()),
             ]
             added = pa.StructArray.from_arrays(columns, ["n_words", "hits", "items", "clean_text"])
-            yield pa.record_batch([*batch.columns, added], [*batch.schema.names, "found"])
+            yield pa.record_batch([*batch.columns, added], [*batch.schema.names, column])
 
-    if "found" in docs.columns:
-        raise ValueError("documents already have a column named found")
-    return docs.mapInArrow(search, StructType([*docs.schema, StructField("found", StructType.fromDDL(FOUND))]))
+    return docs.mapInArrow(search, StructType([*docs.schema, StructField(column, StructType.fromDDL(FOUND))]))
