@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitwall.llm.store import small
+from pitwall.llm.store import small, unused
 
 #: A comment, an element whose content is no text, a tag, or a declaration.
 MARKUP = re.compile(
@@ -282,16 +282,15 @@ def undecided(found: list[Block], labels: list[bool | None], start: int, end: in
 def extract(pages: DataFrame, column: str = "html") -> DataFrame:
     """Replace the html column of a table by text, the page's main text; other columns stay.
 
-    A null or empty page has an empty text. Nothing is cut off or left out for its size.
+    Beside another column named text, the new one is text_. A null or empty page has an empty text. Nothing is cut off or left out for its size.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             texts = pa.array([main_text(page) for page in batch[column].to_pylist()], pa.string())
             at = batch.schema.get_field_index(column)
-            yield batch.set_column(at, pa.field("text", pa.string()), texts)
+            yield batch.set_column(at, pa.field(added, pa.string()), texts)
 
-    if column != "text" and "text" in pages.columns:
-        raise ValueError("the pages already have a column named text")
-    schema = ", ".join(f"`{'text' if f.name == column else f.name}` {f.dataType.simpleString()}" for f in pages.schema)
+    added = unused("text", [c for c in pages.columns if c != column])
+    schema = ", ".join(f"`{added if f.name == column else f.name}` {f.dataType.simpleString()}" for f in pages.schema)
     return pages.mapInArrow(read, schema)

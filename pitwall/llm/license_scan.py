@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pitwall.llm import store
 from pitwall.llm.decontaminate import WORD, words_of
 from pitwall.llm.shingles import mix
 
@@ -229,7 +230,7 @@ def scan(
 ) -> DataFrame:
     """Add licenses to every document: its notices in order, none if it has none.
 
-    docs: text and any other columns, all kept. Each notice has the license's name, the share of the
+    docs: text and any other columns, all kept; beside a column named licenses, the new one is licenses_. Each notice has the license's name, the share of the
     longer one's words that it and the template have in common in order, and the bytes of the text from first to end. Texts
     compare by words in lower case. Of overlapping notices, that with most words in common beyond those
     that differ counts.
@@ -242,9 +243,8 @@ def scan(
         scanner = Scanner(templates, least_coverage, band)
         for batch in batches:
             found = pa.array([scanner.scan(text) for text in batch["text"].to_pylist()], kind)
-            yield pa.record_batch([*batch.columns, found], [*batch.schema.names, "licenses"])
+            yield pa.record_batch([*batch.columns, found], [*batch.schema.names, added])
 
-    if "licenses" in docs.columns:
-        raise ValueError("documents already have a column named licenses")
+    added = store.unused("licenses", docs.columns)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(search, f"{schema}, licenses {MATCHES}")
+    return docs.mapInArrow(search, f"{schema}, {added} {MATCHES}")

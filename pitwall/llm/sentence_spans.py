@@ -1,8 +1,9 @@
 """Removal of passages that documents share, by hashing every run of consecutive sentences.
 
 A run is the fewest sentences, two or more, that hold a minimum number of words, counted both on from
-each sentence and back from it, so a repeated passage is covered to its end. Runs are joined over all
-documents by their hash; all but the first place of a repeated run are removed.
+each sentence and back from it, so a repeated passage is covered to its end. A sentence of twice that
+many words is a run by itself, as a passage may be one long sentence. Runs are joined over all documents
+by 128-bit hashes of their words; all but the first place of a repeated run are removed.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import store
 from pitwall.llm.decontaminate import FOLD, merged
-from pitwall.llm.shingles import BASE, INVERSE, mix, powers
 
 FOLDED = np.frombuffer(FOLD, np.uint8)
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -31,21 +32,21 @@ def sentences(data: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(([0], after, [len(data)])))
 
 
-def runs(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs(text: str | None, min_words: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Hash, first byte and end of every run of sentences of a text, in the order of their beginnings."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     empty = np.zeros(0, np.int64)
     if not len(data):
-        return empty, empty, empty
+        return [], empty, empty
     begins = sentences(data)
     folded = FOLDED[data]
     in_word = folded != 32
     starts = in_word & ~np.concatenate(([False], in_word[:-1]))
-    # Only the letters of words are hashed, with a mark on the first of each word.
+    # Words are hashed with one space after each.
+    kept = in_word | np.concatenate(([False], in_word[:-1]))
     words = np.concatenate(([0], np.cumsum(starts)))[begins]
-    letters = np.concatenate(([0], np.cumsum(in_word)))[begins]
-    values = folded[in_word] + np.uint64(1) + np.uint64(256) * starts[in_word]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers(BASE, len(values)))))
+    letters = np.concatenate(([0], np.cumsum(kept)))[begins]
+    said = folded[kept].tobytes()
     spoken = np.flatnonzero(np.diff(words))  # sentences with words; others go with the one before
     edges = np.concatenate((words[spoken], [words[-1]]))
     n = len(spoken)
@@ -57,8 +58,8 @@ def runs(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     first, end = np.unique(pairs, axis=1)
     at = np.concatenate((spoken, [len(begins) - 1]))
     a, b = at[first], at[end]
-    hashes = mix((sums[letters[b]] - sums[letters[a]]) * powers(INVERSE, len(values) + 1)[letters[a]])
-    return hashes.view(np.int64), begins[a], begins[b]
+    hashes = [xxhash.xxh3_128_digest(said[x:y].rstrip()) for x, y in zip(letters[a].tolist(), letters[b].tolist(), strict=True)]
+    return hashes, begins[a], begins[b]
 
 
 def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,21 +93,21 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     docs: doc_id, text and any others. Runs compare by their words in lower case. The first place is
     that with the least doc_id (missing ids last), then the least text hash and position; rows equal
     in doc_id and text are one document and are cut alike. Adds removed: the byte spans cut from the
-    text, in order (null if none), in place of any column of that name. A null text stays null, and a text
-    may become empty.
+    text, in order (null if none); beside a column of that name, the new one is removed_. A null text
+    stays null, and a text may become empty.
     """
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in store.small(batches):
             found = [runs(t, min_words) for t in part["text"].to_pylist()]
             doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
-            hashes, first, end = (pa.array(np.concatenate(x)) for x in zip(*found, strict=True))
+            hashes = pa.array([h for x in found for h in x[0]], pa.binary())
+            first, end = (pa.array(np.concatenate([x[k] for x in found])) for k in (1, 2))
             columns = [hashes, part["doc_id"].take(doc), part["text_hash"].take(doc), first, end]
             yield pa.record_batch(columns, ["run", "doc_id", "text_hash", "first", "end"])
 
-    docs = docs.drop("removed")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    all_runs = store.stored(texts.mapInArrow(spans, "run long, doc_id long, text_hash long, first long, end long"), "runs")
+    all_runs = store.stored(texts.mapInArrow(spans, "run binary, doc_id long, text_hash long, first long, end long"), "runs")
     # Stored sides of a join let Spark split the partition of a passage that very many documents hold.
     repeated = all_runs.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
     repeated = store.stored(repeated, "repeated")
@@ -126,4 +127,4 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     marked = row.join(cuts, F.col("id").eqNullSafe(F.col("_of")) & (F.col("hash") == F.col("_hash")), "left")
     cut = F.when(F.isnull("removed"), F.col("row.text")).otherwise(without("row.text", "removed"))
     columns = [cut.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return marked.select(*columns, "removed")
+    return marked.select(*columns, F.col("removed").alias(store.unused("removed", docs.columns)))

@@ -198,16 +198,49 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     made = spark.createDataFrame(rows, "doc_id long, text string")
     made = made.withColumns({"place": F.lit(1), "_id": F.lit(2), "_text": F.lit("x"), "removed": F.lit(3)})
     cut = sentence_spans.remove_repeats(made)
-    assert cut.columns == ["doc_id", "text", "place", "_id", "_text", "removed"]
-    assert cut.select("place", "_id", "_text").distinct().collect() == [(1, 2, "x")]
+    assert cut.columns == ["doc_id", "text", "place", "_id", "_text", "removed", "removed_"]
+    assert cut.select("place", "_id", "_text", "removed").distinct().collect() == [(1, 2, "x", 3)]
     found = {r["doc_id"]: r for r in cut.collect()}
     assert len(found) == len(rows)
-    assert found[1]["text"] == rows[1][1] and found[1]["removed"] is None
+    assert found[1]["text"] == rows[1][1] and found[1]["removed_"] is None
     assert found[3]["text"].replace("\n", " ").split() == f"{own[0]} {own[1]}".split()
     assert found[2]["text"] == other and found[9]["text"] == "" and found[None]["text"] == ""
     assert found[5]["text"] is None and found[6]["text"] == "" and found[7]["text"] == own[4]
 
 
+def test_repeats_against_all_pairs_of_runs():
+    rng = random.Random(12)
+    shared = [sentence(rng, rng.randint(4, 60)) for _ in range(30)]
+    texts = [" ".join(rng.choice(shared) for _ in range(rng.randint(1, 12))) + rng.choice(["", "\n", "  Ünd so."]) for _ in range(40)]
+    found = []
+    for x in texts:
+        hashes, first, end = sentence_spans.runs(x, 25)
+        found += [(h, tuple(decontaminate.words_of(x.encode()[a:b].decode()))) for h, a, b in zip(hashes, first, end, strict=True)]
+    assert all(len(words) >= 25 for _, words in found)
+    assert len(found) > len({h for h, _ in found}) == len({w for _, w in found}) == len(set(found))
+
+
+def test_added_columns_make_way_for_given_ones(spark):
+    given = {"found": F.lit(1), "licenses": F.lit(2)}
+    made = spark.createDataFrame([(1, "Released under the MIT License."), (2, None)], "doc_id long, text string").withColumns(given)
+    items = spark.createDataFrame([(7, "the mit license")], "item_id long, text string")
+    row = decontaminate.find_passages(made, items).orderBy("doc_id").first()
+    assert (row["found"], row["licenses"], row["found_"]["items"]) == (1, 2, ["7"])
+    row = license_scan.scan(made).orderBy("doc_id").first()
+    assert (row["found"], row["licenses"], row["licenses_"][0]["license"]) == (1, 2, "MIT")
+    page = html_text.extract(spark.createDataFrame([("x", "<p>a")], "text string, html string")).first()
+    assert page.asDict() == {"text": "x", "text_": "a"}
+
+
+def test_passages_are_found_over_many_blocks_of_items(spark, docs, rows):
+    rng = random.Random(8)
+    items = [(k, " ".join(rows[12 + k % 30][1].split()[2:9])) for k in range(60)] + [(99, text(rng, 3))]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (decontaminate.find_passages(docs, items, 5, n).select("doc_id", "found.*") for n in (10**6, 300))
+    assert whole.filter("size(hits) > 0").count() > 20
+    assert whole.exceptAll(parts).count() == parts.exceptAll(whole).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(11)
     rows, labels = [], []
@@ -388,6 +421,8 @@ def test_archives_round_trip_and_lookup(spark):
     got = warc.lookup(spark, folder, "http://a.example.org:8080/x")
     assert [(r["page_id"], r["payload"]) for r in got] == [(50, rows[9][2].encode())]
     assert warc.lookup(spark, folder, "http://nowhere/") == []
+    tasks = warc.read_archives(spark, folder, stretch_bytes=500).select(F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() > 1
 
 
 @needs_vocabulary
