@@ -25,15 +25,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the passages that an earlier document holds; documents left empty go."""
-    cut = sentence_spans.remove_repeats(docs)
-    kept = cut.filter(F.isnull("removed") | (F.trim("text") != "")).drop("removed")
+    cut, removed = sentence_spans.remove_repeats(docs), store.unused("removed", docs.columns)
+    kept = cut.filter(F.isnull(removed) | (F.trim("text") != "")).drop(removed)
     return with_lengths(kept, docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages of test items."""
-    found = decontaminate.find_passages(docs, table(spark, folder, "benchmark"))
-    return with_lengths(found.withColumn("text", F.col("found.clean_text")).drop("found"), docs)
+    found, passages = decontaminate.find_passages(docs, table(spark, folder, "benchmark")), store.unused("found", docs.columns)
+    return with_lengths(found.withColumn("text", F.col(passages)["clean_text"]).drop(passages), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
