@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -144,6 +144,24 @@ def load_and_read(spark: SparkSession, spec: TableSpec | str, csv_dir: str, ware
     return stored(spark, warehouse, spec)
 
 
+def load_deliveries(spark: SparkSession, spec: TableSpec | str, csv_dirs: Sequence[str], warehouse: str,
+                    fmt: CsvFormat = CsvFormat()) -> list[LoadResult]:
+    """Load successive deliveries of one table's file, such as a corrected file after the first.
+
+    A delivery that breaks a rule is refused whole (outcome ``failed``) and stores nothing; the
+    next one is still loaded. Returns one result per delivery.
+    """
+    spec = SPECS[spec] if isinstance(spec, str) else spec
+    create_tables(spark, warehouse, [spec])
+    results = []
+    for csv_dir in csv_dirs:
+        try:
+            results.append(load_table(spark, spec, csv_dir, warehouse, fmt))
+        except (K.ConstraintViolation, raw_csv.RaggedFileError):
+            results.append(LoadResult(spec.name, _lines(spark, spec, csv_dir, fmt), 0, "failed"))
+    return results
+
+
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_inserted bigint, outcome string"
 
 

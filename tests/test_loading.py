@@ -186,6 +186,17 @@ def test_load_warehouse_stops_at_a_failing_table_and_reruns_cleanly(spark, dirs)
     assert all(r.rows_inserted == 0 for r in third)
 
 
+def test_a_corrected_delivery_loads_after_a_refused_one(spark, dirs):
+    csv_dir, wh = dirs
+    write(f"{csv_dir}/1", "seasons.csv", SEASONS + "2020,u/a\n2021,\\N\n")
+    write(f"{csv_dir}/2", "seasons.csv", SEASONS + "2020,u/a\n2021,u/b\n")
+    write(f"{csv_dir}/3", "seasons.csv", SEASONS + "2021,u/other\n2022,u/c\n")
+    results = W.load_deliveries(spark, "seasons", [f"{csv_dir}/{n}" for n in (1, 2, 3)], wh)
+    assert [(r.rows_read, r.rows_inserted, r.outcome) for r in results] == [
+        (2, 0, "failed"), (2, 2, "loaded"), (2, 1, "loaded")]
+    assert rows(W.stored(spark, wh, SPECS["seasons"])) == [(2020, "u/a"), (2021, "u/b"), (2022, "u/c")]
+
+
 def test_rerun_after_a_partial_write_completes_the_table(spark, dirs):
     csv_dir, wh = dirs
     W.create_tables(spark, wh)
