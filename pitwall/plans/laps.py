@@ -11,6 +11,8 @@ shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +21,28 @@ from pitwall.operators.ranking import window_rank
 
 _CAR = ["race_id", "driver_id"]
 
+#: About so many laps go to one task, which sorts and aggregates them in memory.
+TASK_LAPS = 500_000
+
+
+def lap_tasks(lap_times: DataFrame) -> int:
+    """Number of tasks for lap rows: it grows with them, so that the memory of one task does not.
+
+    Tables joined to the laps are partitioned by race into as many parts; with the session's
+    own number the laps would be shuffled again into fewer and larger ones.
+    """
+    return max(1, math.ceil(lap_times.count() / TASK_LAPS))
+
 
-def timed_laps(lap_times: DataFrame) -> DataFrame:
+def timed_laps(lap_times: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (race_id, driver_id, lap) for laps with a number, partitioned by
-    race.
+    race into ``tasks`` parts (:func:`lap_tasks` if not given).
 
     Repeated laps keep the smallest non-null milliseconds and the smallest position.
     """
     return (
         lap_times.filter(F.col("lap").isNotNull())
-        .repartition("race_id")
+        .repartition(tasks or lap_tasks(lap_times), "race_id")
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.min("milliseconds").alias("milliseconds"), F.min("position").alias("position"))
     )
@@ -368,7 +382,8 @@ def race_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     without any other timed lap is absent. The gap is in percent of the race's best
     median. Medians are exact, as a car has one race's laps.
     """
-    in_and_out = pit_stops.select(*_CAR, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
+    in_and_out = pit_stops.select(
+        *_CAR, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
     clean = (timed_laps(lap_times).filter(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
              .join(in_and_out, [*_CAR, "lap"], "left_anti"))
     pace = clean.groupBy(*_CAR).agg(F.count(F.lit(1)).alias("clean_laps"),

@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 
@@ -162,3 +163,18 @@ def test_stint_pace_trend_against_polyfit(spark):
         else:
             xs, ys = zip(*points)
             assert row.ms_per_lap == pytest.approx(np.polyfit(xs, ys, 1)[0], rel=1e-6, abs=1e-6)
+
+
+LAP_JOBS = ("gap_to_leader",)
+
+
+@pytest.mark.parametrize("job", LAP_JOBS)
+def test_more_laps_go_to_more_tasks(spark, monkeypatch, capsys, job):
+    monkeypatch.setattr(laps, "TASK_LAPS", 10)
+    lap_rows = spark.range(395).selectExpr("id % 5 AS race_id", "1L AS driver_id", "CAST(id AS int) AS lap",
+                                           "1 AS position", "90000L AS milliseconds")
+    stops = spark.range(5).selectExpr("id AS race_id", "1L AS driver_id", "1 AS stop", "9 AS lap")
+    races = spark.range(5).selectExpr("id AS race_id", "2020 AS year", "1L AS circuit_id")
+    more = {"gap_to_leader": (), "position_changes": (), "pit_stop_loss": (stops, races)}.get(job, (stops,))
+    getattr(laps, job)(lap_rows, *more).explain()
+    assert set(re.findall(r"hashpartitioning\(race_id[^)]*, (\d+)\)", capsys.readouterr().out)) == {"40"}
