@@ -382,9 +382,10 @@ def race_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     without any other timed lap is absent. The gap is in percent of the race's best
     median. Medians are exact, as a car has one race's laps.
     """
-    in_and_out = pit_stops.select(
+    tasks = lap_tasks(lap_times)
+    in_and_out = pit_stops.repartition(tasks, "race_id").select(
         *_CAR, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
-    clean = (timed_laps(lap_times).filter(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
+    clean = (timed_laps(lap_times, tasks).filter(F.col("milliseconds").isNotNull() & (F.col("lap") != 1))
              .join(in_and_out, [*_CAR, "lap"], "left_anti"))
     pace = clean.groupBy(*_CAR).agg(F.count(F.lit(1)).alias("clean_laps"),
                                     F.median("milliseconds").alias("median_ms"))
