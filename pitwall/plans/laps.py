@@ -356,9 +356,10 @@ def pit_stop_loss(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame,
     percentile of the losses use the mergeable quantile sketch, so a busy circuit is
     never held whole. ``pit_stops`` must hold one row per (race_id, driver_id, stop).
     """
-    laps = timed_laps(lap_times).filter(F.col("milliseconds").isNotNull())
+    tasks = lap_tasks(lap_times)
+    laps = timed_laps(lap_times, tasks).filter(F.col("milliseconds").isNotNull())
     typical = laps.groupBy(*_CAR).agg(F.median("milliseconds").alias("typical_ms"))
-    stops = pit_stops.select(*_CAR, "lap").distinct()
+    stops = pit_stops.select(*_CAR, "lap").repartition(tasks, "race_id").distinct()
     in_lap = laps.select(*_CAR, "lap", F.col("milliseconds").alias("in_ms"))
     out_lap = laps.select(*_CAR, (F.col("lap") - 1).alias("lap"), F.col("milliseconds").alias("out_ms"))
     losses = (
