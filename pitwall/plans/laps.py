@@ -50,9 +50,10 @@ def timed_laps(lap_times: DataFrame, tasks: int | None = None) -> DataFrame:
 
 def laps_with_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Timed laps with their stint: 1 + the number of distinct stop laps before them."""
-    laps = timed_laps(lap_times)
+    tasks = lap_tasks(lap_times)
+    laps = timed_laps(lap_times, tasks)
     # The stop laps of one car in one race: a handful of values per car.
-    stops = (pit_stops.repartition("race_id").groupBy(*_CAR)
+    stops = (pit_stops.repartition(tasks, "race_id").groupBy(*_CAR)
              .agg(F.array_sort(F.collect_set("lap")).alias("stop_laps")))
     return laps.join(stops, _CAR, "left").withColumn(
         "stint",
