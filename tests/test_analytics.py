@@ -165,7 +165,7 @@ def test_stint_pace_trend_against_polyfit(spark):
             assert row.ms_per_lap == pytest.approx(np.polyfit(xs, ys, 1)[0], rel=1e-6, abs=1e-6)
 
 
-LAP_JOBS = ("gap_to_leader", "position_changes", "race_pace", "pit_stop_loss", "stint_pace_trend")
+LAP_JOBS = ("gap_to_leader", "position_changes", "race_pace", "pit_stop_loss", "stint_pace_trend", "stint_summary")
 
 
 @pytest.mark.parametrize("job", LAP_JOBS)
