@@ -5,8 +5,7 @@ career links each race to the one before, so races are processed in date order.
 work is cut into chunks of consecutive races holding about ``chunk_rows`` fact rows;
 each chunk runs in one task (numpy over the chunk's races), starting from the ratings
 its drivers had after the previous chunk. Ratings travel between chunks as a small
-DataFrame, one row per driver seen so far, and its lineage is cut with ``checkpoint``
-so a lost executor recomputes at most a few chunks.
+DataFrame, one row per driver seen so far, written with ``checkpoint`` after each chunk.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.plans.warehouse import work_dir
+
 # Rating every driver starts from, the update factor, and the logistic scale.
 START = 1500.0
 K_FACTOR = 32.0
@@ -42,32 +43,29 @@ def _chunk_runner():
 
     def _run_chunk(rows: pd.DataFrame) -> pd.DataFrame:
         """Apply a chunk's races in order to the ratings its drivers start with."""
-        prior = rows[rows["kind"] == 0]
-        state = {int(d): [r, int(n), p] for d, r, n, p in
-                 zip(prior["driver_id"], prior["rating"], prior["races_rated"], prior["peak_rating"])}
-        entries = rows[rows["kind"] == 1].sort_values(["date", "race_id", "driver_id"])
-        for _, race in entries.groupby(["date", "race_id"], sort=True):
-            drivers = race["driver_id"].astype("int64").to_numpy()
-            for d in drivers:
-                state.setdefault(int(d), [START, 0, None])
-            if len(drivers) < 2:
-                continue
-            current = np.array([state[int(d)][0] for d in drivers])
-            updated = _race_update(current, race["position_order"].to_numpy(dtype=float))
-            for d, r in zip(drivers, updated):
-                s = state[int(d)]
-                s[0], s[1] = float(r), s[1] + 1
-                s[2] = float(r) if s[2] is None else max(s[2], float(r))
-        return pd.DataFrame(
-            [(d, r, n, START if p is None else p) for d, (r, n, p) in state.items()],
-            columns=["driver_id", "rating", "races_rated", "peak_rating"],
-        )
+        prior, entries = rows[rows["day"].isna()], rows[rows["day"].notna()]
+        entries = entries.iloc[np.lexsort([entries[c].to_numpy() for c in ("driver_id", "race_id", "day")])]
+        drivers, who = np.unique(entries["driver_id"].astype("int64").to_numpy(), return_inverse=True)
+        rating, rated, peak = np.full(len(drivers), START), np.zeros(len(drivers), "int64"), np.full(len(drivers), np.nan)
+        known = np.searchsorted(drivers, prior["driver_id"].to_numpy(dtype="int64"))
+        rating[known], rated[known] = prior["rating"], prior["races_rated"]
+        peak[known] = prior["peak_rating"].where(prior["races_rated"] > 0)
+        place = entries["position_order"].to_numpy(dtype=float)
+        race = entries[["day", "race_id"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (race[1:] != race[:-1]).any(axis=1), True])
+        for start, end in zip(starts[:-1], starts[1:]):
+            if end - start > 1:
+                cars = who[start:end]
+                rating[cars] = updated = _race_update(rating[cars], place[start:end])
+                rated[cars] += 1
+                peak[cars] = np.fmax(peak[cars], updated)
+        return pd.DataFrame({"driver_id": drivers, "rating": rating, "races_rated": rated,
+                             "peak_rating": np.where(rated > 0, peak, START)})
 
     return _run_chunk
 
 
-def elo_ratings(fact: DataFrame, races: DataFrame, chunk_rows: int = 250_000,
-                checkpoint_every: int = 4) -> DataFrame:
+def elo_ratings(fact: DataFrame, races: DataFrame, chunk_rows: int = 250_000) -> DataFrame:
     """Rating, rated races and peak rating per driver of the fact.
 
     Races are ordered by date, then race id. In a race of n >= 2 cars each pair is
@@ -78,29 +76,23 @@ def elo_ratings(fact: DataFrame, races: DataFrame, chunk_rows: int = 250_000,
     """
     spark = fact.sparkSession
     entries = fact.select("race_id", "driver_id", "position_order").join(
-        races.select("race_id", "date"), "race_id")
-    # Range-partitioning the entries on (date, race_id) cuts the history into slices
-    # of consecutive races of about chunk_rows rows each, a race never split; the
-    # slice number is fixed by writing the rows once.
+        races.select("race_id", F.unix_date("date").alias("day")).dropna(subset=["day"]), "race_id")
+    # Range-partitioning the entries on (day, race_id) cuts the history into slices
+    # of consecutive races of about chunk_rows rows each, a race never split. Each is
+    # written to a folder of its own, so that a chunk reads its rows only.
     chunks = max(1, math.ceil(entries.count() / chunk_rows))
-    rows = entries.repartitionByRange(chunks, "date", "race_id").select(
-        F.spark_partition_id().cast("long").alias("g"), F.lit(1).alias("kind"), "date",
-        "race_id", "driver_id", "position_order",
-        F.lit(None).cast("double").alias("rating"), F.lit(None).cast("long").alias("races_rated"),
-        F.lit(None).cast("double").alias("peak_rating"),
-    ).checkpoint()
+    path = work_dir(spark, "ratings")
+    (entries.repartitionByRange(chunks, "day", "race_id").withColumn("chunk", F.spark_partition_id())
+     .write.partitionBy("chunk").parquet(path))
+    rows = spark.read.schema("race_id long, driver_id long, position_order int, day int, chunk int").parquet(path)
     run_chunk = _chunk_runner()
     state = spark.createDataFrame([], STATE_SCHEMA)
     for g in range(chunks):
-        chunk = rows.filter(F.col("g") == g)
-        prior = state.join(chunk.select("driver_id").distinct(), "driver_id", "left_semi").select(
-            F.lit(g).cast("long").alias("g"), F.lit(0).alias("kind"),
-            F.lit(None).cast("date").alias("date"), F.lit(None).cast("long").alias("race_id"),
-            "driver_id", F.lit(None).cast("int").alias("position_order"),
-            "rating", "races_rated", "peak_rating",
-        )
-        updated = chunk.unionByName(prior).groupBy("g").applyInPandas(run_chunk, STATE_SCHEMA)
-        state = state.join(updated.select("driver_id"), "driver_id", "left_anti").unionByName(updated)
-        if (g + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
+        chunk = rows.filter(F.col("chunk") == g)
+        drivers = chunk.select("driver_id").distinct()
+        prior = state.join(drivers, "driver_id", "left_semi").withColumn("chunk", F.lit(g))
+        updated = (chunk.unionByName(prior, allowMissingColumns=True).groupBy("chunk")
+                   .applyInPandas(run_chunk, STATE_SCHEMA))
+        # Written after every chunk, or each later chunk would compute all earlier ones again.
+        state = state.join(drivers, "driver_id", "left_anti").unionByName(updated).checkpoint()
     return state

@@ -72,3 +72,11 @@ def test_finish_model_beats_baseline_without_seeing_test_labels(spark):
     again = prediction.predict_finish(scrambled, quali, races, max_iter=10)
     diff = preds.join(again.withColumnRenamed("predicted_position", "p2"), ["race_id", "driver_id"])
     assert diff.filter(F.abs(F.col("predicted_position") - F.col("p2")) > 1e-9).count() == 0
+
+
+def test_later_chunks_and_readers_do_not_rate_earlier_races_again(spark, capsys):
+    fact = spark.createDataFrame([(r, d, d) for r in range(1, 5) for d in (1, 2)],
+                                 "race_id long, driver_id long, position_order int")
+    races = fact.select("race_id").distinct().selectExpr("race_id", "date_add(DATE'2020-01-01', CAST(race_id AS int)) AS date")
+    ratings.elo_ratings(fact, races, chunk_rows=2).explain()
+    assert "InPandas" not in capsys.readouterr().out
