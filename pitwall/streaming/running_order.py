@@ -1,51 +1,46 @@
 """Live running order from a stream of lap rows.
 
-State per car and race is the set of laps seen so far (one race's laps at most), kept
-by ``applyInPandasWithState`` in the checkpointed state store. Repeated laps count
-once, with their smallest position and smallest non-null time, so the result does not
-depend on arrival order, and late laps simply join the set.
+State per car and race is the set of distinct laps seen so far (one race's laps at
+most), kept by a streaming aggregation in the checkpointed state store. Repeated laps
+count once, with their smallest position and smallest non-null time, so the result does
+not depend on arrival order, and late laps simply join the set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUTPUT_SCHEMA = ("race_id long, driver_id long, last_lap int, position int, "
-                 "laps_completed long, elapsed_ms long")
-STATE_SCHEMA = "laps array<int>, positions array<int>, ms array<long>"
 KEYS = ["race_id", "driver_id"]
 
 
+def _totals(seen: Column) -> Column:
+    """Number of distinct laps, their summed times, and whether a lap has no time."""
+    # Sorted this way, the first entry of each lap holds its smallest time, if it has one.
+    by_lap = F.array_sort(F.transform(seen, lambda s: F.struct(
+        s["lap"].alias("lap"), s["milliseconds"].isNull().alias("untimed"), s["milliseconds"].alias("ms"))))
+
+    def state(lap, laps, ms, untimed):
+        return F.struct(lap.cast("int").alias("lap"), laps.cast("long").alias("laps"),
+                        ms.cast("long").alias("ms"), untimed.alias("untimed"))
+
+    return F.aggregate(
+        by_lap, state(F.lit(None), F.lit(0), F.lit(0), F.lit(False)),
+        lambda total, s: F.when(total["lap"] == s["lap"], total).otherwise(state(
+            s["lap"], total["laps"] + 1, total["ms"] + F.coalesce(s["ms"], F.lit(0)),
+            total["untimed"] | s["untimed"])))
+
+
 def running_order(laps: DataFrame) -> DataFrame:
     """Updated (race_id, driver_id) rows: latest lap, position there, laps completed
     and elapsed time (null while any counted lap has no time). Rows with a null lap
     are ignored."""
-    # Defined here so that it is shipped to the Python workers by value.
-    def merge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b[["lap", "position", "milliseconds"]] for b in batches]
-        if state.exists:
-            laps, positions, ms = state.get
-            parts.append(pd.DataFrame({"lap": list(laps), "position": list(positions),
-                                       "milliseconds": [None if m is None else m for m in ms]}))
-        rows = pd.concat(parts, ignore_index=True)
-        rows["milliseconds"] = pd.to_numeric(rows["milliseconds"], errors="coerce")
-        per_lap = rows.groupby("lap", sort=True).agg(position=("position", "min"),
-                                                     milliseconds=("milliseconds", "min"))
-        laps = [int(x) for x in per_lap.index]
-        positions = [None if pd.isna(p) else int(p) for p in per_lap["position"]]
-        ms = [None if pd.isna(m) else int(m) for m in per_lap["milliseconds"]]
-        state.update((laps, positions, ms))
-        elapsed = None if any(m is None for m in ms) else sum(ms)
-        yield pd.DataFrame({
-            "race_id": [key[0]], "driver_id": [key[1]], "last_lap": [laps[-1]],
-            "position": [positions[-1]], "laps_completed": [len(laps)], "elapsed_ms": [elapsed],
-        }).astype({"elapsed_ms": "Int64", "position": "Int64"})
-
-    rows = laps.filter(F.col("lap").isNotNull()).select(*KEYS, "lap", "position", "milliseconds")
-    return rows.groupBy(*KEYS).applyInPandasWithState(
-        merge, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    cars = laps.filter(F.col("lap").isNotNull()).groupBy(*KEYS).agg(
+        F.collect_set(F.struct("lap", "position", "milliseconds")).alias("seen"))
+    last = F.array_max("seen")["lap"]
+    return cars.select(*KEYS, last.alias("last_lap"), "seen", _totals(F.col("seen")).alias("total")).select(
+        *KEYS, "last_lap",
+        F.array_min(F.transform(F.filter("seen", lambda s: s["lap"] == F.col("last_lap")),
+                                lambda s: s["position"])).alias("position"),
+        F.col("total.laps").alias("laps_completed"),
+        F.when(~F.col("total.untimed"), F.col("total.ms")).alias("elapsed_ms"))
