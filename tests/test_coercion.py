@@ -5,6 +5,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.functions import columns as C
 
@@ -44,3 +45,13 @@ def test_lap_time_and_time_of_day(spark):
     assert got == [83456, 59999, None, None, None]
     times = spark.createDataFrame([("13:10:00",), ("25:61:00",), ("99:99:99",), ("00:00:00",)], "t string")
     assert [r[0] for r in times.select(C.valid_time_of_day(F.col("t"))).collect()] == [True, False, False, True]
+
+
+def test_digits_need_no_decimal(spark):
+    texts = ["7", " -3 ", "7.0", "7e0", "7.5", "x", "", None, "3000000000"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    t = F.col("t")
+    rows = df.select(C.plain_int(t, T.IntegerType()), C.coerce_int(t), C.int_violation(t)).collect()
+    assert [tuple(r) for r in rows] == [
+        (7, 7, False), (-3, -3, False), (None, 7, False), (None, 7, False), (None, None, True), (None, None, False),
+        (None, None, False), (None, None, False), (None, None, True)]
