@@ -88,29 +88,35 @@ class Aligner(dict):
         if len(a_ids) == 1 == len(b_ids) and same_bytes[a_ids[0]] == b_ids[0]:
             return Aligned(1, f"{a_ids[0]}|{b_ids[0]}", array("i", a_ids).tobytes(), b"")
         groups, same, other = [], [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(a_parts[0]), len(b_parts[0])
+        i = j = 0
+        a, b = a_ids[0], b_ids[0]
+        first, second = str(a), str(b)
+        ahead = len(a_parts[0]) - len(b_parts[0])  # bytes from the end of token j to that of token i
         while True:  # tokens i and j share bytes
-            a, b = a_ids[i], b_ids[j]
             if same_bytes[a] == b:
                 same.append(a)
             else:
                 other.append(a << 32 | b)
-            ahead = end_a - end_b
-            if ahead <= 0:
+            if ahead < 0:
+                i += 1
+                a = a_ids[i]
+                first += f",{a}"
+                ahead += len(a_parts[i])
+            elif ahead > 0:
+                j += 1
+                b = b_ids[j]
+                second += f",{b}"
+                ahead -= len(b_parts[j])
+            else:
+                groups.append(f"{first}|{second}")
                 i += 1
-            if ahead >= 0:
                 j += 1
-            if ahead == 0:
-                groups.append(f"{str(a_ids[first_a:i])[1:-1]}|{str(b_ids[first_b:j])[1:-1]}")
                 if i == len(a_ids):
                     break
-                first_a, first_b = i, j
-            if ahead <= 0:
-                end_a += len(a_parts[i])
-            if ahead >= 0:
-                end_b += len(b_parts[j])
-        return Aligned(len(a_ids), ";".join(groups).replace(" ", ""), array("i", same).tobytes(), array("q", other).tobytes())
+                a, b = a_ids[i], b_ids[j]
+                first, second = str(a), str(b)
+                ahead = len(a_parts[i]) - len(b_parts[j])
+        return Aligned(len(a_ids), ";".join(groups), array("i", same).tobytes(), array("q", other).tobytes())
 
     def learn(self, words: set[str]) -> None:
         """Align new words of a text: after a space, or without one after a carriage return, or a line end."""
@@ -135,8 +141,8 @@ class Aligner(dict):
                 expected = b_ids[: len(self.line_end)] == self.line_end
                 self[word] = self.align(a_ids, b_ids[at:], word.lstrip("\r").encode()) if expected else None
         for word in ending:
-            parts = self[word[:-1]], self["\r" + word[-1]]
-            self[word] = joined(parts) if all(parts) else None
+            x, y = self[word[:-1]], self["\r" + word[-1]]
+            self[word] = Aligned(x.n_a + y.n_a, f"{x.groups};{y.groups}", x.same + y.same, x.other + y.other) if x and y else None
 
     def texts(self, texts: list[str | None]) -> Iterator[Aligned | None]:
         """Align whole texts after a space; None for a null or empty one, or if tokens don't give back its bytes."""
