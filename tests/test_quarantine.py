@@ -3,6 +3,9 @@
 import csv
 import os
 
+from pyspark.sql import functions as F
+
+from fixture import with_order
 from pitwall.plans import quarantine, warehouse
 from pitwall.sources.tables import SPECS
 
@@ -57,3 +60,16 @@ def test_bad_rows_are_set_aside_and_cascade(spark, scratch):
     write(folder, "seasons", [(2020, "u1"), (2021, "u2")])
     quarantine.load_with_quarantine(spark, folder, root)
     assert stored_ids(spark, root, "races") == [10, 11]
+
+
+def test_only_rows_with_repeated_keys_are_moved(spark, scratch, capsys):
+    """Made-up rows: a key that comes once needs no shuffle of its row, whatever the size of the file."""
+    with_order(spark.range(1000).withColumn("lap", F.col("id") % 7)).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    quarantine.first_rows(rows, ["id"], f"{scratch}/once").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    first = quarantine.first_rows(rows, ["lap"], f"{scratch}/often")
+    assert sorted(r["id"] for r in first.collect()) == list(range(7))
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
